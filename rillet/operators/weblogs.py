@@ -118,8 +118,7 @@ def top_by_hits(rows: DataFrame, period: Column, period_name: str, item: str, k:
 def error_rate(rows: DataFrame, host: str = "host", time: str = "event_time") -> DataFrame:
     """Requests, server errors (status 500 and up) and their ratio per host and minute."""
     errors = F.sum(F.when(F.col("response") >= F.lit(500), 1).otherwise(0)).cast("long")
-    return (rows.where(F.col(time).isNotNull())
-            .groupBy(host, F.date_trunc("minute", time).alias("minute"))
+    return (rows.groupBy(host, F.date_trunc("minute", time).alias("minute"))
             .agg(F.count("*").alias("requests"), errors.alias("errors"))
             .withColumn("error_rate", F.col("errors") / F.col("requests")))
 
@@ -132,7 +131,7 @@ def bytes_quantiles(rows: DataFrame, host: str = "host", time: str = "event_time
     error is at most n / 10,000.
     """
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
-    return (rows.where(F.col("bytes").isNotNull() & F.col(time).isNotNull())
+    return (rows.where(F.col("bytes").isNotNull())
             .groupBy(host, F.to_date(time).alias("day"))
             .agg(F.count("*").alias("n"), q.alias("_q"))
             .select(host, "day", "n", *[F.col("_q")[i].cast("double").alias(n)

@@ -99,3 +99,123 @@ def publish_routed_by_country(spark: SparkSession, root: str) -> DataFrame:
     located = with_country(lines.withColumn("ip_number", ipv4_number(F.col("ip"))), "ip_number",
                            read_table(spark, root, "ip_ranges"))
     return rec.routed_by_country(located, LOG_TOPIC)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RECORDS_SQL = """
+rec AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset",
+         timezone('UTC', "timestamp") AS ts
+  FROM log_records
+)"""
+
+DEPARTMENT_TRAFFIC_TUMBLING_SQL = f"""
+WITH {_RECORDS_SQL},
+v AS (
+  SELECT string_split(string_split(decode(value), ' ')[7], '/') AS seg, ts FROM rec
+)
+SELECT make_timestamp((epoch_us(ts) // 20000000) * 20000000) AS window_start,
+       make_timestamp((epoch_us(ts) // 20000000) * 20000000 + 20000000) AS window_end,
+       seg[3] AS department_name, count(*) AS count
+FROM v WHERE seg[2] = 'department' GROUP BY ALL
+"""
+
+REPLAY_TOPIC_FROM_EARLIEST_SQL = f"""
+WITH {_RECORDS_SQL}
+SELECT topic, "partition", "offset", ts AS "timestamp", decode(key) AS key_text, decode(value) AS value_text,
+       'Received message: (' || coalesce(decode(key), 'null') || ', ' || decode(value) || ') from '
+         || "partition"::VARCHAR || ' at offset ' || "offset"::VARCHAR AS description
+FROM rec
+"""
+
+REPLAY_SINGLE_PARTITION_SQL = f"""
+WITH {_RECORDS_SQL}
+SELECT "offset", ts AS "timestamp", decode(key) AS key_text, decode(value) AS value_text,
+       row_number() OVER (ORDER BY "offset") AS position
+FROM rec WHERE topic = 'web_access' AND "partition" = 2
+"""
+
+POLL_BATCH_SUMMARY_SQL = f"""
+WITH {_RECORDS_SQL}
+SELECT topic, "partition", count(*) AS records, max("offset") AS last_offset,
+       decode(arg_max(value, "offset")) AS last_value
+FROM rec GROUP BY ALL
+"""
+
+PRODUCE_CONSUME_AUDIT_SQL = f"""
+WITH {_RECORDS_SQL},
+p AS (
+  SELECT host, string_split(value, ' ')[4] AS t FROM access_lines
+),
+c AS (
+  SELECT decode(key) AS host, string_split(decode(value), ' ')[4] AS t FROM rec
+),
+both_sides AS (
+  SELECT host, t, 1 AS produced, 0 AS consumed FROM p
+  UNION ALL
+  SELECT host, t, 0, 1 FROM c
+)
+SELECT host,
+       date_trunc('minute', try_strptime(CASE WHEN t LIKE '[%' THEN t[2:] ELSE t END, '%d/%b/%Y:%H:%M:%S')) AS minute,
+       sum(produced)::BIGINT AS produced, sum(consumed)::BIGINT AS consumed,
+       (sum(produced) - sum(consumed))::BIGINT AS missing
+FROM both_sides GROUP BY ALL
+"""
+
+DROP_REDELIVERED_RECORDS_SQL = """
+WITH first AS (
+  SELECT key, value, arg_min(struct_pack(p := "partition", o := "offset", t := "timestamp"),
+                             ("timestamp", "partition", "offset")) AS r
+  FROM log_records GROUP BY key, value
+)
+SELECT r.p AS "partition", r.o AS "offset", timezone('UTC', r.t) AS "timestamp",
+       decode(key) AS key_text, decode(value) AS value_text
+FROM first
+"""
+
+PUBLISH_UNKEYED_LINES_SQL = """
+SELECT 'web_access' AS topic, NULL::VARCHAR AS key, value FROM access_lines
+"""
+
+PUBLISH_LINES_KEYED_BY_IP_SQL = """
+SELECT 'web_access' AS topic, split_part(value, ' ', 1) AS key, value FROM access_lines
+"""
+
+PUBLISH_ROUTED_BY_COUNTRY_SQL = """
+WITH l AS (
+  SELECT value, split_part(value, ' ', 1) AS ip FROM access_lines
+),
+n AS (
+  SELECT value, ip,
+         CASE WHEN regexp_full_match(ip, '(\\d{1,3})\\.(\\d{1,3})\\.(\\d{1,3})\\.(\\d{1,3})')
+               AND list_max(list_transform(string_split(ip, '.'), lambda x: x::BIGINT)) <= 255
+              THEN string_split(ip, '.')[1]::BIGINT * 16777216 + string_split(ip, '.')[2]::BIGINT * 65536
+                   + string_split(ip, '.')[3]::BIGINT * 256 + string_split(ip, '.')[4]::BIGINT END AS ip_number
+  FROM l
+),
+g AS (
+  SELECT n.value, n.ip, r.iso_code FROM n LEFT JOIN ip_ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_end
+)
+SELECT CASE WHEN iso_code IS NULL THEN 'web_access_invalid' ELSE 'web_access' END AS topic,
+       CASE WHEN iso_code IS NULL THEN NULL
+            WHEN iso_code = 'US' THEN 2
+            ELSE (31 * unicode(iso_code[1]) + unicode(iso_code[2])) % 2 END::INTEGER AS "partition",
+       CASE WHEN iso_code IS NULL THEN NULL ELSE ip END AS key,
+       value
+FROM g
+"""
+
+TOPIC_COMPACTION_LATEST_PER_KEY_SQL = """
+WITH rec AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") * FROM device_records WHERE key IS NOT NULL
+),
+latest AS (
+  SELECT topic, "partition", decode(key) AS key_text,
+         arg_max(struct_pack(o := "offset", t := "timestamp", v := value), "offset") AS r
+  FROM rec GROUP BY ALL
+)
+SELECT topic, "partition", key_text, r.o AS "offset", timezone('UTC', r.t) AS "timestamp",
+       decode(r.v) AS value_text
+FROM latest WHERE r.v IS NOT NULL
+"""

@@ -140,14 +140,12 @@ def host_error_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
 
 def top_clients_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The ten busiest client addresses of each UTC day."""
-    rows = _parsed(spark, root).where(F.col("event_time").isNotNull())
-    return weblogs.top_by_hits(rows, F.to_date("event_time"), "day", "clientip", 10)
+    return weblogs.top_by_hits(_parsed(spark, root), F.to_date("event_time"), "day", "clientip", 10)
 
 
 def top_paths_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """The ten most requested paths of each hour."""
-    rows = _parsed(spark, root).where(F.col("event_time").isNotNull())
-    return weblogs.top_by_hits(rows, F.date_trunc("hour", "event_time"), "hour", "request", 10)
+    return weblogs.top_by_hits(_parsed(spark, root), F.date_trunc("hour", "event_time"), "hour", "request", 10)
 
 
 def crawler_traffic_share(spark: SparkSession, root: str) -> DataFrame:
@@ -180,3 +178,249 @@ def consolidate_host_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Every host's lines in one feed tagged with their origin; duplicates are kept."""
     lines = _lines(spark, root)
     return lines.select(F.col("host").alias("origin"), *LINE_KEY, "value")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent formulations of the jobs above, over views named like the tables. They try the
+# combined pattern and then the common one as two separate matches, and cut sliding windows
+# arithmetically, so they check the Spark plans rather than repeat them.
+
+_TIME_RE = r"(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})"
+_COMMON_RE = r'(?s)^([^ ]+) ([^ ]+) ([^ ]+) \[' + _TIME_RE + r'\] "([^ ]+) ([^ ]+) HTTP/([^ ]+)" (\d+) (\d+|-)'
+COMBINED_LOG_RE = _COMMON_RE + r' "([^"]*)" "([^"]*)"(?: (.*))?$'
+COMMON_LOG_RE = _COMMON_RE + r"(?: (.*))?$"
+_FIELDS = "['clientip','ident','auth','log_time','verb','request','httpversion','resp','bytes_text'"
+
+PARSED_LINES_SQL = f"""
+m AS (
+  SELECT a.*,
+         regexp_full_match(value, '{COMBINED_LOG_RE}') AS is_combined,
+         regexp_full_match(value, '{COMMON_LOG_RE}') AS is_common
+  FROM access_lines a
+),
+g AS (
+  SELECT m.*,
+         CASE WHEN is_combined THEN regexp_extract(value, '{COMBINED_LOG_RE}', {_FIELDS},'referrer','agent','rest'])
+              WHEN is_common THEN struct_insert(regexp_extract(value, '{COMMON_LOG_RE}', {_FIELDS},'rest']),
+                                                referrer := NULL::VARCHAR, agent := NULL::VARCHAR)
+         END AS f
+  FROM m
+),
+parsed_all AS (
+  SELECT host, file_name, line_no, value,
+         coalesce(is_combined OR is_common, false) AS parsed,
+         f.clientip, f.ident, f.auth, f.log_time,
+         timezone('UTC', try_strptime(f.log_time, '%d/%b/%Y:%H:%M:%S %z')) AS event_time,
+         f.verb, f.request, f.httpversion,
+         TRY_CAST(f.resp AS INTEGER) AS response,
+         CASE WHEN f.bytes_text = '-' THEN NULL ELSE TRY_CAST(f.bytes_text AS BIGINT) END AS bytes,
+         CASE WHEN is_combined THEN f.referrer END AS referrer,
+         CASE WHEN is_combined THEN f.agent END AS agent,
+         NULLIF(ltrim(f.rest, ' '), '') AS extra_fields
+  FROM g
+),
+parsed AS (SELECT * FROM parsed_all WHERE parsed)"""
+
+_VISITS_SQL = """
+tok AS (
+  SELECT string_split(value, ' ') AS t FROM access_lines
+),
+visits AS (
+  SELECT string_split(t[7], '/')[3] AS department_name,
+         try_strptime(CASE WHEN t[4] LIKE '[%' THEN t[4][2:] ELSE t[4] END, '%d/%b/%Y:%H:%M:%S') AS visit_time
+  FROM tok
+  WHERE string_split(t[7], '/')[2] = 'department'
+)"""
+
+DEPARTMENT_TRAFFIC_SLIDING_SQL = f"""
+WITH {_VISITS_SQL},
+starts AS (
+  SELECT department_name,
+         (epoch_us(visit_time) // 20000000) * 20000000 - k * 20000000 AS start_us
+  FROM visits, (VALUES (0), (1), (2)) AS s(k)
+  WHERE visit_time IS NOT NULL
+)
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 60000000) AS window_end,
+       department_name, count(*) AS department_count
+FROM starts GROUP BY ALL
+"""
+
+PARSE_ACCESS_LOG_SQL = f"""
+WITH {PARSED_LINES_SQL}
+SELECT file_name, line_no, parsed, clientip, ident, auth, log_time, event_time, verb, request, httpversion,
+       response, bytes, referrer, agent, extra_fields
+FROM parsed_all
+"""
+
+IP_COUNTRY_LOOKUP_SQL = """
+WITH c AS (
+  SELECT split_part(value, ' ', 1) AS clientip, count(*) AS lines FROM access_lines
+  WHERE split_part(value, ' ', 1) <> '' GROUP BY 1
+),
+n AS (
+  SELECT clientip, lines,
+         CASE WHEN regexp_full_match(clientip, '(\\d{1,3})\\.(\\d{1,3})\\.(\\d{1,3})\\.(\\d{1,3})')
+               AND list_max(list_transform(string_split(clientip, '.'), lambda x: x::BIGINT)) <= 255
+              THEN string_split(clientip, '.')[1]::BIGINT * 16777216 + string_split(clientip, '.')[2]::BIGINT * 65536
+                   + string_split(clientip, '.')[3]::BIGINT * 256 + string_split(clientip, '.')[4]::BIGINT END AS ip_number
+  FROM c
+)
+SELECT n.clientip, n.ip_number, r.ip_start IS NOT NULL AS found, r.iso_code, r.country_name, n.lines
+FROM n LEFT JOIN ip_ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_end
+"""
+
+_UA_SQL = """
+ua_match AS (
+  SELECT a.agent, r.target, r.rule_no, r.label, r.pattern
+  FROM (SELECT DISTINCT agent FROM parsed WHERE agent IS NOT NULL) a
+  JOIN ua_rules r ON regexp_matches(a.agent, r.pattern)
+),
+ua_win AS (
+  SELECT agent, target, arg_min(label, rule_no) AS label, arg_min(pattern, rule_no) AS pattern
+  FROM ua_match GROUP BY agent, target
+),
+ua AS (
+  SELECT a.agent,
+         coalesce(b.label, 'Other') AS browser,
+         NULLIF(regexp_extract(a.agent, b.pattern, 1), '') AS browser_major,
+         coalesce(o.label, 'Other') AS os,
+         coalesce(d.label, 'Other') AS device
+  FROM (SELECT DISTINCT agent FROM parsed WHERE agent IS NOT NULL) a
+  LEFT JOIN ua_win b ON b.agent = a.agent AND b.target = 'browser'
+  LEFT JOIN ua_win o ON o.agent = a.agent AND o.target = 'os'
+  LEFT JOIN ua_win d ON d.agent = a.agent AND d.target = 'device'
+)"""
+
+_LOCATED_SQL = """
+located AS (
+  SELECT p.*, r.iso_code, r.country_name, r.ip_start IS NOT NULL AS found
+  FROM (
+    SELECT parsed.*,
+           CASE WHEN regexp_full_match(clientip, '(\\d{1,3})\\.(\\d{1,3})\\.(\\d{1,3})\\.(\\d{1,3})')
+                 AND list_max(list_transform(string_split(clientip, '.'), lambda x: x::BIGINT)) <= 255
+                THEN string_split(clientip, '.')[1]::BIGINT * 16777216 + string_split(clientip, '.')[2]::BIGINT * 65536
+                     + string_split(clientip, '.')[3]::BIGINT * 256 + string_split(clientip, '.')[4]::BIGINT END AS ip_number
+    FROM parsed) p
+  LEFT JOIN ip_ranges r ON p.ip_number BETWEEN r.ip_start AND r.ip_end
+)"""
+
+USER_AGENT_CLASSIFICATION_SQL = f"""
+WITH {PARSED_LINES_SQL}, {_UA_SQL}
+SELECT ua.agent, browser, browser_major, os, device, h.hits
+FROM ua JOIN (SELECT agent, count(*) AS hits FROM parsed WHERE agent IS NOT NULL GROUP BY agent) h USING (agent)
+"""
+
+ACCESS_LOG_ENRICHMENT_SQL = f"""
+WITH {PARSED_LINES_SQL}, {_UA_SQL}, {_LOCATED_SQL}
+SELECT l.file_name, l.line_no, l.clientip, l.event_time, l.verb, l.request, l.response, l.bytes,
+       strftime(date_trunc('minute', l.event_time), '%Y-%m-%dT%H:%M:00.000Z') AS rounded_timestamp,
+       l.iso_code, l.country_name,
+       coalesce(ua.browser, 'Other') AS browser, coalesce(ua.os, 'Other') AS os, coalesce(ua.device, 'Other') AS device
+FROM located l LEFT JOIN ua ON ua.agent = l.agent
+"""
+
+LOG_TO_COUNTRY_COUNTS_SQL = f"""
+WITH {PARSED_LINES_SQL}, {_LOCATED_SQL}
+SELECT strftime(date_trunc('minute', event_time), '%Y-%m-%dT%H:%M:00.000Z') AS rounded_timestamp,
+       coalesce(country_name, 'ALIEN') AS country, count(*) AS visits
+FROM located GROUP BY ALL
+"""
+
+_SESSIONS_SQL = """
+ordered AS (
+  SELECT clientip, event_time, request, file_name, line_no,
+         CASE WHEN lag(event_time) OVER w IS NULL
+                OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new_session
+  FROM parsed WHERE event_time IS NOT NULL
+  WINDOW w AS (PARTITION BY clientip ORDER BY event_time, file_name, line_no)
+),
+numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY clientip ORDER BY event_time, file_name, line_no
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM ordered
+)"""
+
+VISITOR_SESSIONS_SQL = f"""
+WITH {PARSED_LINES_SQL}, {_SESSIONS_SQL}
+SELECT clientip, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS hits,
+       count(DISTINCT request) AS distinct_requests
+FROM numbered GROUP BY clientip, session_no
+"""
+
+PAGE_TRANSITION_COUNTS_SQL = f"""
+WITH {PARSED_LINES_SQL}, {_SESSIONS_SQL},
+pairs AS (
+  SELECT lag(request) OVER (PARTITION BY clientip, session_no ORDER BY event_time, file_name, line_no) AS from_request,
+         request AS to_request
+  FROM numbered
+)
+SELECT from_request, to_request, count(*) AS transitions FROM pairs WHERE from_request IS NOT NULL GROUP BY ALL
+"""
+
+DISTINCT_VISITORS_PER_DEPARTMENT_DAY_SQL = f"""
+WITH {PARSED_LINES_SQL}
+SELECT event_time::DATE AS day, string_split(request, '/')[3] AS department_name,
+       count(*) AS visits, count(DISTINCT clientip) AS visitors
+FROM parsed WHERE string_split(request, '/')[2] = 'department' GROUP BY ALL
+"""
+
+HOST_ERROR_RATE_PER_MINUTE_SQL = f"""
+WITH {PARSED_LINES_SQL}
+SELECT host, date_trunc('minute', event_time) AS minute, count(*) AS requests,
+       count(*) FILTER (WHERE response >= 500) AS errors,
+       (count(*) FILTER (WHERE response >= 500))::DOUBLE / count(*) AS error_rate
+FROM parsed GROUP BY ALL
+"""
+
+TOP_CLIENTS_PER_DAY_SQL = f"""
+WITH {PARSED_LINES_SQL},
+c AS (SELECT event_time::DATE AS day, clientip, count(*) AS hits FROM parsed GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY hits DESC, clientip) AS rank FROM c)
+SELECT day, rank::INTEGER AS rank, clientip, hits FROM r WHERE rank <= 10
+"""
+
+TOP_PATHS_PER_HOUR_SQL = f"""
+WITH {PARSED_LINES_SQL},
+c AS (SELECT date_trunc('hour', event_time) AS hour, request, count(*) AS hits FROM parsed GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY hits DESC, request) AS rank FROM c)
+SELECT hour, rank::INTEGER AS rank, request, hits FROM r WHERE rank <= 10
+"""
+
+CRAWLER_TRAFFIC_SHARE_SQL = f"""
+WITH {PARSED_LINES_SQL}, {_UA_SQL}
+SELECT p.event_time::DATE AS day, count(*) AS total_lines,
+       count(*) FILTER (WHERE ua.browser = 'Crawler') AS crawler_lines,
+       (count(*) FILTER (WHERE ua.browser = 'Crawler'))::DOUBLE / count(*) AS share
+FROM parsed p LEFT JOIN ua ON ua.agent = p.agent GROUP BY ALL
+"""
+
+ANOMALOUS_TRAFFIC_MINUTES_SQL = f"""
+WITH {_VISITS_SQL},
+per_minute AS (
+  SELECT department_name, date_trunc('minute', visit_time) AS minute, count(*) AS visits
+  FROM visits WHERE visit_time IS NOT NULL GROUP BY ALL
+),
+stats AS (
+  SELECT *, avg(visits) OVER (PARTITION BY department_name) AS dept_mean,
+         stddev_pop(visits) OVER (PARTITION BY department_name) AS dept_sd
+  FROM per_minute
+)
+SELECT department_name, minute, visits, dept_mean, dept_sd FROM stats WHERE visits > dept_mean + 3 * dept_sd
+"""
+
+LATE_WRITTEN_LINES_SQL = f"""
+WITH {PARSED_LINES_SQL},
+h AS (
+  SELECT host, file_name, event_time,
+         CASE WHEN regexp_full_match(split_part(file_name, '.', -1), '\\d{{10}}') AND file_name LIKE '%.%'
+              THEN try_strptime(split_part(file_name, '.', -1), '%Y%m%d%H') END AS file_hour
+  FROM parsed
+)
+SELECT host, file_name, count(*) AS late_lines,
+       max((epoch_us(file_hour) - epoch_us(event_time)) / 1e6) AS max_lateness_seconds
+FROM h WHERE file_hour IS NOT NULL AND event_time < file_hour GROUP BY ALL
+"""
+
+CONSOLIDATE_HOST_FEEDS_SQL = """
+SELECT host AS origin, file_name, line_no, value FROM access_lines
+"""
