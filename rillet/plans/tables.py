@@ -135,3 +135,178 @@ def ohlcv_numbered_load(spark: SparkSession, root: str) -> DataFrame:
     numbered = global_row_number(rows, ["file_name", "line_no"], "row_no")
     return cells.to_cells(numbered, F.col("row_no").cast("string"), OHLCV_FAMILY,
                           {q: F.col(q) for q in stocks.OHLCV_QUALIFIERS})
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CURRENT_SQL = """
+ranked AS (
+  SELECT DISTINCT ON (seq) * FROM cell_changes
+),
+last AS (
+  SELECT row_key, family, qualifier, arg_max(op, seq) AS op, arg_max(value, seq) AS value, max(seq) AS seq
+  FROM ranked GROUP BY row_key, family, qualifier
+),
+current AS (SELECT row_key, family, qualifier, value, seq FROM last WHERE op = 'put')"""
+
+CELL_CHANGES_APPLY_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT * FROM current
+"""
+
+CELL_VERSIONS_NEWEST_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) * FROM cell_changes),
+d AS (
+  SELECT row_key, family, qualifier, max(seq) AS last_delete FROM c WHERE op = 'delete' GROUP BY ALL
+),
+live AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c.row_key, c.family, c.qualifier ORDER BY c.seq DESC) AS version
+  FROM c LEFT JOIN d USING (row_key, family, qualifier)
+  WHERE c.op = 'put' AND (d.last_delete IS NULL OR c.seq > d.last_delete)
+)
+SELECT row_key, family, qualifier, version::INTEGER AS version, seq, value FROM live WHERE version <= 3
+"""
+
+CELL_ROWS_VIEW_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT row_key, map_from_entries(list((family || ':' || qualifier, value))) AS cells, count(*)::INTEGER AS n_cells
+FROM current GROUP BY row_key
+"""
+
+SCAN_FIRST_ROWS_SQL = f"""
+WITH {_CURRENT_SQL},
+k AS (SELECT row_key, row_number() OVER (ORDER BY row_key) AS row_rank FROM (SELECT DISTINCT row_key FROM current))
+SELECT k.row_rank::INTEGER AS row_rank, c.row_key, c.family, c.qualifier, c.value
+FROM current c JOIN k USING (row_key) WHERE k.row_rank <= 10
+"""
+
+GET_ROWS_BY_KEY_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT row_key, family, qualifier, value FROM current
+WHERE row_key IN ('0', '1', '10', 'config:global', 'no-such-row')
+"""
+
+SCAN_KEY_RANGE_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT row_key, family, qualifier, value FROM current WHERE row_key >= '10' AND row_key < '2'
+"""
+
+SCAN_COLUMNS_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT row_key, family, qualifier, value FROM current
+WHERE (family, qualifier) IN (('cf1', 'c1'), ('cf2', 'raw:oracle'), ('meta', 'or'))
+"""
+
+SCAN_QUALIFIER_PREFIX_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT row_key, family, qualifier, value FROM current WHERE starts_with(qualifier, 'or')
+"""
+
+SCAN_QUALIFIER_RANGE_VALUE_FILTER_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT row_key, family, qualifier, value FROM current
+WHERE qualifier >= 'c1' AND qualifier < 'c2' AND starts_with(value, 'v1')
+"""
+
+CELLS_AS_OF_SEQ_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) * FROM cell_changes WHERE seq <= 100000),
+last AS (
+  SELECT row_key, family, qualifier, arg_max(op, seq) AS op, arg_max(value, seq) AS value, max(seq) AS seq
+  FROM c GROUP BY ALL
+)
+SELECT row_key, family, qualifier, value, seq FROM last WHERE op = 'put'
+"""
+
+_EOD_SQL = """
+f AS (
+  SELECT file_name, line_no, value,
+         list_transform(string_split(value, ','),
+                        lambda x: CASE WHEN length(x) >= 2 AND x[1] = '"' AND x[-1] = '"'
+                                       THEN replace(x[2:-2], '""', '"') ELSE x END) AS p
+  FROM stock_eod_lines
+),
+checked AS (
+  SELECT *, CASE WHEN value = '' THEN 'blank'
+                 WHEN len(p) <> 7 THEN 'field_count'
+                 WHEN NOT regexp_full_match(p[2], '[0-9]{8}') THEN 'bad_date' END AS reason
+  FROM f
+),
+days AS (
+  SELECT p[1] AS ticker, p[2] AS trade_date,
+         arg_max(p, (file_name, line_no)) AS w
+  FROM checked WHERE reason IS NULL GROUP BY 1, 2
+),
+cells AS (
+  SELECT ticker, trade_date, unnest(['op', 'hp', 'lp', 'cp', 'v']) AS q, unnest(w[3:7]) AS value FROM days
+),
+prices AS (
+  SELECT ticker, trade_date, TRY_CAST(w[3] AS DECIMAL(18, 4)) AS "open", TRY_CAST(w[4] AS DECIMAL(18, 4)) AS high,
+         TRY_CAST(w[5] AS DECIMAL(18, 4)) AS low, TRY_CAST(w[6] AS DECIMAL(18, 4)) AS "close",
+         CASE WHEN regexp_full_match(w[7], '[+-]?[0-9]+') THEN TRY_CAST(w[7] AS BIGINT) END AS volume
+  FROM days
+),
+valid AS (
+  SELECT * FROM prices
+  WHERE "open" IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND "close" IS NOT NULL AND volume IS NOT NULL
+)"""
+
+STOCK_THIN_LOAD_SQL = f"""
+WITH {_EOD_SQL}
+SELECT trade_date || ':' || ticker AS row_key, 'sd' AS family, q AS qualifier, value FROM cells
+"""
+
+STOCK_WIDE_LOAD_SQL = f"""
+WITH {_EOD_SQL}
+SELECT trade_date[1:6] || ',' || ticker AS row_key, 'sd' AS family, trade_date || ',' || q AS qualifier, value
+FROM cells
+"""
+
+STOCK_WIDE_ROWS_SQL = f"""
+WITH {_EOD_SQL}
+SELECT trade_date[1:6] || ',' || ticker AS row_key,
+       map_from_entries(list((trade_date || ',' || q, value))) AS cells, count(*)::INTEGER AS n_cells,
+       min(trade_date) AS first_day, max(trade_date) AS last_day
+FROM cells GROUP BY 1
+"""
+
+STOCK_EOD_REJECTS_SQL = f"""
+WITH {_EOD_SQL}
+SELECT file_name, line_no, value, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+STOCK_MONTHLY_SUMMARY_SQL = f"""
+WITH {_EOD_SQL}
+SELECT ticker, trade_date[1:6] AS month, min(trade_date) AS first_date, max(trade_date) AS last_date,
+       arg_min("open", trade_date) AS "open", max(high) AS high, min(low) AS low,
+       arg_max("close", trade_date) AS "close", sum(volume)::BIGINT AS volume, count(*)::INTEGER AS trading_days
+FROM valid GROUP BY ALL
+"""
+
+STOCK_DAILY_CHANGE_SQL = f"""
+WITH {_EOD_SQL},
+l AS (SELECT ticker, trade_date, "close", lag("close") OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_close
+      FROM valid)
+SELECT ticker, trade_date, "close", prev_close, ("close" - prev_close)::DECIMAL(18, 4) AS change,
+       CASE WHEN prev_close <> 0 THEN ("close" - prev_close)::DOUBLE / prev_close::DOUBLE END AS pct_change
+FROM l
+"""
+
+STOCK_MOVING_AVERAGE_20D_SQL = f"""
+WITH {_EOD_SQL}
+SELECT ticker, trade_date, "close",
+       avg("close"::DOUBLE) OVER w AS ma20, (count(*) OVER w)::INTEGER AS n_days
+FROM valid
+WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+OHLCV_NUMBERED_LOAD_SQL = """
+WITH f AS (
+  SELECT file_name, line_no, string_split(value, ',') AS p FROM ohlcv_lines
+),
+kept AS (
+  SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS n FROM f WHERE p[1] <> 'Date' AND len(p) = 6
+)
+SELECT n::VARCHAR AS row_key, 'data' AS family,
+       unnest(['date', 'open', 'high', 'low', 'close', 'volume']) AS qualifier, unnest(p) AS value
+FROM kept
+"""

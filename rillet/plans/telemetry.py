@@ -79,3 +79,157 @@ def device_temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def device_reading_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Silences of more than 30 minutes between consecutive readings of a device."""
     return devices.reading_gaps(devices.known_devices(_winners(spark, root)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_EVENTS_SQL = """
+rec AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", decode(value) AS value_text
+  FROM enriched_events
+),
+doc AS (
+  SELECT *, CASE WHEN json_valid(value_text) AND json_type(value_text::JSON) = 'OBJECT' THEN value_text::JSON END AS j
+  FROM rec
+),
+checked AS (
+  SELECT *,
+         CASE WHEN j IS NULL THEN 'not_json'
+              WHEN coalesce(json_type(j, '$.geoip'), '') <> 'OBJECT' THEN 'no_geoip'
+              WHEN coalesce(json_type(j, '$.rounded_timestamp'), '') <> 'VARCHAR' THEN 'no_minute' END AS reason
+  FROM doc
+),
+events AS (
+  SELECT j ->> '$.rounded_timestamp' AS rounded_timestamp,
+         CASE WHEN json_type(j, '$.geoip.country_name') = 'VARCHAR' THEN j ->> '$.geoip.country_name'
+              ELSE 'ALIEN' END AS country
+  FROM checked WHERE reason IS NULL
+)"""
+
+COUNTRY_MINUTE_COUNTS_SQL = f"""
+WITH {_EVENTS_SQL}
+SELECT rounded_timestamp, country, count(*) AS visits FROM events GROUP BY ALL
+"""
+
+COUNTRY_COUNT_REJECTS_SQL = f"""
+WITH {_EVENTS_SQL}
+SELECT topic, "partition", "offset", value_text, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+COUNTRY_COUNT_ROWS_SQL = f"""
+WITH {_EVENTS_SQL},
+c AS (SELECT rounded_timestamp, country, count(*) AS visits FROM events GROUP BY ALL)
+SELECT rounded_timestamp AS row_key, map_from_entries(list((country, visits::VARCHAR))) AS cells,
+       count(*)::INTEGER AS n_countries
+FROM c GROUP BY rounded_timestamp
+"""
+
+_READINGS_SQL = """
+rec AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+         try(decode(value)) AS text
+  FROM device_records
+),
+doc AS (
+  SELECT *, CASE WHEN text IS NOT NULL AND json_valid(text) AND json_type(text::JSON) = 'OBJECT'
+                 THEN text::JSON END AS j
+  FROM rec
+),
+typed AS (
+  SELECT *, json_type(j, '$.data.temperature') AS temp_type, json_type(j, '$.data.time') AS time_type,
+         TRY_CAST(trunc((j ->> '$.data.temperature')::DOUBLE) AS INTEGER) AS temp_int
+  FROM doc
+),
+checked AS (
+  SELECT *,
+         CASE WHEN j IS NULL THEN 'not_json'
+              WHEN coalesce(json_type(j, '$.data'), '') <> 'OBJECT' THEN 'no_data'
+              WHEN coalesce(json_type(j, '$.data.location'), '') <> 'OBJECT' THEN 'no_location'
+              WHEN temp_type IS NULL OR temp_type = 'NULL' THEN 'no_temperature'
+              WHEN temp_type NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') OR temp_int IS NULL THEN 'bad_temperature'
+              WHEN time_type IS NULL OR time_type = 'NULL' THEN 'no_time'
+              WHEN time_type <> 'VARCHAR' OR NOT regexp_full_match(j ->> '$.data.time', '[0-9]{1,18}') THEN 'bad_time'
+         END AS reason
+  FROM typed
+),
+readings AS (
+  SELECT "partition", "offset", "timestamp",
+         CASE WHEN json_type(j, '$.data.deviceId') = 'VARCHAR' THEN j ->> '$.data.deviceId' ELSE 'Weird' END AS device_id,
+         j ->> '$.data.time' AS time_text,
+         temp_int AS temperature,
+         (j ->> '$.data.temperature')::DOUBLE AS temperature_raw,
+         CASE WHEN coalesce(json_type(j, '$.data.location.latitude'), 'NULL') = 'NULL' THEN 'Weird'
+              WHEN json_type(j, '$.data.location.latitude') = 'VARCHAR' THEN j ->> '$.data.location.latitude'
+              ELSE (j -> '$.data.location.latitude')::VARCHAR END AS latitude,
+         CASE WHEN coalesce(json_type(j, '$.data.location.longitude'), 'NULL') = 'NULL' THEN 'Weird'
+              WHEN json_type(j, '$.data.location.longitude') = 'VARCHAR' THEN j ->> '$.data.location.longitude'
+              ELSE (j -> '$.data.location.longitude')::VARCHAR END AS longitude,
+         make_timestamp((j ->> '$.data.time')::BIGINT * 1000) AS reading_time
+  FROM checked WHERE reason IS NULL
+),
+flat AS (
+  SELECT "partition", "offset", "timestamp", device_id || '-' || time_text AS row_key, device_id AS "deviceID",
+         temperature, temperature_raw, latitude, longitude,
+         strftime(reading_time, '%Y-%m-%dT%H:%M:%S.%gZ') AS "time", reading_time
+  FROM readings
+),
+latest AS (
+  SELECT row_key, arg_max(flat, ("timestamp", "partition", "offset")) AS r FROM flat GROUP BY row_key
+),
+winners AS (
+  SELECT r.* FROM latest
+),
+known AS (SELECT * FROM winners WHERE "deviceID" <> 'Weird')"""
+
+DEVICE_UPSERT_LATEST_SQL = f"""
+WITH {_READINGS_SQL}
+SELECT row_key, "deviceID", temperature, latitude, longitude, "time" FROM winners
+"""
+
+DEVICE_INSERT_IF_ABSENT_SQL = f"""
+WITH {_READINGS_SQL},
+first AS (SELECT row_key, arg_min(flat, ("timestamp", "partition", "offset")) AS r FROM flat GROUP BY row_key)
+SELECT r.row_key, r."deviceID", r.temperature, r.latitude, r.longitude, r."time" FROM first
+"""
+
+DEVICE_READING_HISTORY_SQL = f"""
+WITH {_READINGS_SQL}
+SELECT "partition", "offset", row_key, "deviceID", temperature, temperature_raw, latitude, longitude, "time",
+       reading_time, timezone('UTC', "timestamp") AS record_time
+FROM flat
+"""
+
+DEVICE_MINUTE_STATS_SQL = f"""
+WITH {_READINGS_SQL}
+SELECT "deviceID", date_trunc('minute', reading_time) AS minute, count(*) AS readings,
+       min(temperature_raw) AS min_temp, max(temperature_raw) AS max_temp, avg(temperature_raw) AS avg_temp
+FROM known GROUP BY ALL
+"""
+
+DEVICE_LATEST_STATE_SQL = f"""
+WITH {_READINGS_SQL},
+l AS (SELECT "deviceID", arg_max(known, (reading_time, row_key)) AS r FROM known GROUP BY ALL)
+SELECT "deviceID", r.reading_time, r.temperature_raw, r.latitude, r.longitude FROM l
+"""
+
+DEVICE_TEMPERATURE_ANOMALIES_SQL = f"""
+WITH {_READINGS_SQL},
+s AS (
+  SELECT *, avg(temperature_raw) OVER (PARTITION BY "deviceID") AS device_mean,
+         stddev_pop(temperature_raw) OVER (PARTITION BY "deviceID") AS device_sd
+  FROM known
+)
+SELECT row_key, "deviceID", reading_time, temperature_raw, device_mean, device_sd
+FROM s WHERE device_sd > 0 AND abs(temperature_raw - device_mean) > 3 * device_sd
+"""
+
+DEVICE_READING_GAPS_SQL = f"""
+WITH {_READINGS_SQL},
+o AS (
+  SELECT "deviceID", lag(reading_time) OVER (PARTITION BY "deviceID" ORDER BY reading_time) AS gap_start,
+         reading_time AS gap_end
+  FROM known
+)
+SELECT "deviceID", gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM o WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 1800000000
+"""
