@@ -144,10 +144,10 @@ ranked AS (
   SELECT DISTINCT ON (seq) * FROM cell_changes
 ),
 last AS (
-  SELECT row_key, family, qualifier, arg_max(op, seq) AS op, arg_max(value, seq) AS value, max(seq) AS seq
+  SELECT row_key, family, qualifier, arg_max(struct_pack(op := op, value := value, seq := seq), seq) AS c
   FROM ranked GROUP BY row_key, family, qualifier
 ),
-current AS (SELECT row_key, family, qualifier, value, seq FROM last WHERE op = 'put')"""
+current AS (SELECT row_key, family, qualifier, c.value AS value, c.seq AS seq FROM last WHERE c.op = 'put')"""
 
 CELL_CHANGES_APPLY_SQL = f"""
 WITH {_CURRENT_SQL}
@@ -211,10 +211,10 @@ WHERE qualifier >= 'c1' AND qualifier < 'c2' AND starts_with(value, 'v1')
 CELLS_AS_OF_SEQ_SQL = """
 WITH c AS (SELECT DISTINCT ON (seq) * FROM cell_changes WHERE seq <= 100000),
 last AS (
-  SELECT row_key, family, qualifier, arg_max(op, seq) AS op, arg_max(value, seq) AS value, max(seq) AS seq
+  SELECT row_key, family, qualifier, arg_max(struct_pack(op := op, value := value, seq := seq), seq) AS w
   FROM c GROUP BY ALL
 )
-SELECT row_key, family, qualifier, value, seq FROM last WHERE op = 'put'
+SELECT row_key, family, qualifier, w.value AS value, w.seq AS seq FROM last WHERE w.op = 'put'
 """
 
 _EOD_SQL = """
