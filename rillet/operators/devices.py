@@ -72,21 +72,31 @@ def rejected(flat: DataFrame) -> DataFrame:
     return flat.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value_text", "reason")
 
 
-def _pick(readings: DataFrame, latest: bool) -> DataFrame:
-    fields = [c for c in readings.columns if c != "row_key"]
-    order = F.struct(*RECORD_ORDER)
-    chosen = (F.max_by if latest else F.min_by)(F.struct(*fields), order)
-    return readings.groupBy("row_key").agg(chosen.alias("r")).select("row_key", "r.*")
+PICKED_COLUMNS = ["deviceID", "temperature", "temperature_raw", "latitude", "longitude", "time", "reading_time"]
 
 
-def upsert_latest(readings: DataFrame) -> DataFrame:
+def _pick(flat: DataFrame, latest: bool) -> DataFrame:
+    """One accepted reading per row key, by record order.
+
+    Takes all flattened records, rejects included: a rejected record has no ordering, so
+    ``max_by``/``min_by`` never pick it, and the NULL-key group of rejects yields NULL and is
+    dropped after the aggregate. Filtering rejects first would let Catalyst copy the whole
+    validation expression into a pushed-down filter and parse every document twice.
+    """
+    order = F.when(F.col("reason").isNull(), F.struct(*RECORD_ORDER))
+    chosen = (F.max_by if latest else F.min_by)(F.struct(*PICKED_COLUMNS), order)
+    picked = flat.groupBy("row_key").agg(chosen.alias("r"))
+    return picked.where(F.col("r").isNotNull()).select("row_key", "r.*")
+
+
+def upsert_latest(flat: DataFrame) -> DataFrame:
     """One reading per row key: the delivery with the greatest (timestamp, partition, offset) wins."""
-    return _pick(readings, latest=True)
+    return _pick(flat, latest=True)
 
 
-def insert_if_absent(readings: DataFrame) -> DataFrame:
+def insert_if_absent(flat: DataFrame) -> DataFrame:
     """One reading per row key: the first delivery is kept and later ones ignored."""
-    return _pick(readings, latest=False)
+    return _pick(flat, latest=False)
 
 
 def known_devices(winners: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from rillet.operators import countries, devices
 from rillet.session import prepare
-from rillet.sources.tables import read_records
+from rillet.sources.tables import distinct_records, read_table
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
+    """Each record once, classified. Records are deduplicated after parsing: filters on
+    ``reason`` then stay above the aggregate, so every value is parsed once, before the shuffle."""
     prepare(spark)
-    return countries.classify_events(read_records(spark, root, "enriched_events"))
+    return distinct_records(countries.classify_events(read_table(spark, root, "enriched_events")))
 
 
 def country_minute_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -31,12 +33,18 @@ def country_count_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _flat(spark: SparkSession, root: str) -> DataFrame:
+    """Flattened records, repeated copies included: keyed picks are unaffected by copies."""
     prepare(spark)
-    return devices.flatten_readings(read_records(spark, root, "device_records"))
+    return devices.flatten_readings(read_table(spark, root, "device_records"))
+
+
+def _flat_once(spark: SparkSession, root: str) -> DataFrame:
+    """Each record once, flattened; deduplicated after parsing, as ``_events``."""
+    return distinct_records(_flat(spark, root))
 
 
 def _winners(spark: SparkSession, root: str) -> DataFrame:
-    return devices.upsert_latest(devices.accepted(_flat(spark, root)))
+    return devices.upsert_latest(_flat(spark, root))
 
 
 def device_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -46,17 +54,17 @@ def device_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def device_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """Flat device readings where the first delivery of a key is kept and later ones ignored."""
-    return devices.insert_if_absent(devices.accepted(_flat(spark, root))).select(*devices.READING_COLUMNS)
+    return devices.insert_if_absent(_flat(spark, root)).select(*devices.READING_COLUMNS)
 
 
 def device_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Device records that cannot be stored, with the first reason found."""
-    return devices.rejected(_flat(spark, root))
+    return devices.rejected(_flat_once(spark, root))
 
 
 def device_reading_history(spark: SparkSession, root: str) -> DataFrame:
     """Every accepted reading as one flat row, nothing replaced."""
-    return devices.accepted(_flat(spark, root)).select(
+    return devices.accepted(_flat_once(spark, root)).select(
         "partition", "offset", "row_key", "deviceID", "temperature", "temperature_raw", "latitude", "longitude",
         "time", "reading_time", F.col("timestamp").alias("record_time"))
 
