@@ -87,9 +87,24 @@ def line_minute(line: Column) -> Column:
 
 # ---------------------------------------------------------------- publishing shapes
 
-def unkeyed(lines: DataFrame, topic: str, value: str = "value") -> DataFrame:
+def unkeyed(lines: DataFrame, topic: str, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Sink records with a NULL key: the producer spreads them over the topic's partitions."""
-    return lines.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), F.col(value).alias("value"))
+    return lines.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"),
+                        F.col(value).alias("value"), *(keep or []))
+
+
+def with_origin_headers(recs: DataFrame, origin: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Move origin columns into Kafka record ``headers`` (name, UTF-8 bytes)."""
+    headers = F.array(*[F.struct(F.lit(c).alias("key"), F.encode(F.col(c).cast("string"), "UTF-8").alias("value"))
+                        for c in origin])
+    return recs.select(*[c for c in recs.columns if c not in origin], headers.alias("headers"))
+
+
+def origin_from_headers(recs: DataFrame, origin: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Origin columns read back from record ``headers``."""
+    entries = F.map_from_entries(F.col("headers"))
+    cols = [F.decode(entries[c], "UTF-8").alias(c) for c in origin]
+    return recs.select("*", *cols)
 
 
 def keyed_by_client(lines: DataFrame, topic: str, value: str = "value") -> DataFrame:
