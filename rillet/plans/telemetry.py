@@ -241,3 +241,10 @@ o AS (
 SELECT "deviceID", gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
 FROM o WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 1800000000
 """
+
+
+def device_location_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Devices grouped into k clusters by their mean reported location (k-means until centres settle)."""
+    from rillet.operators.clusters import cluster_devices, device_locations
+    readings = devices.known_devices(devices.accepted(_flat_once(spark, root)))
+    return cluster_devices(device_locations(readings), k=k)
