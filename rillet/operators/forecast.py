@@ -1,17 +1,18 @@
 """Hourly visit forecasts per department from past traffic.
 
-The model is a decayed seasonal average: the forecast for an hour is the weighted mean of
-the visits at the same hour of day over the last ``history_days`` days, day ``d`` back
-weighted ``decay ** (d - 1)``. Hours without visits count as zero, which the fixed
-denominator (the sum of all weights) takes care of without building a dense hour grid. All
-of it is grouped aggregation; departments are never gathered in one task.
+The model is multiplicative: a department's level (its decayed mean of visits per day over
+the last ``history_days`` days, day ``d`` back weighted ``decay ** d``) times the share of a
+day's visits that falls in each hour of the day, pooled over all departments. Pooling the
+daily shape keeps it stable for departments with few visits per hour; hours without visits
+count as zero through the fixed denominators, so no dense hour grid is built. It is all
+grouped aggregation, and the only joined side (24 shares) is bounded.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,22 +29,21 @@ def seasonal_forecast(hourly: DataFrame, cutoff: datetime, horizon_hours: int =
     the ``history_days`` days before it. One row per department seen in that history and hour:
     ``department_name, forecast_hour, forecast_visits``."""
     start = cutoff - timedelta(days=history_days)
-    weights = sum(decay ** d for d in range(history_days))
+    weight_sum = sum(decay ** d for d in range(history_days))
     past = hourly.where((F.col("hour") >= F.lit(start)) & (F.col("hour") < F.lit(cutoff)))
     days_back = F.floor((F.unix_seconds(F.lit(cutoff)) - F.unix_seconds("hour")) / F.lit(86400)).cast("int")
-    weight = F.pow(F.lit(decay), days_back)
-    profile = (past.groupBy("department_name", F.hour("hour").alias("hour_of_day"))
-               .agg((F.sum(F.col("visits") * weight) / F.lit(weights)).alias("forecast_visits")))
-    departments = past.select("department_name").distinct()
-    steps = departments.select(
-        "department_name",
-        F.explode(F.sequence(F.lit(0), F.lit(horizon_hours - 1))).alias("step"))
-    ahead = steps.select("department_name",
+    weighted = past.withColumn("w_visits", F.col("visits") * F.pow(F.lit(decay), days_back))
+    levels = (weighted.groupBy("department_name")
+              .agg((F.sum("w_visits") / F.lit(weight_sum)).alias("per_day")))
+    by_hour = weighted.groupBy(F.hour("hour").alias("hour_of_day")).agg(F.sum("w_visits").alias("w"))
+    shares = by_hour.select("hour_of_day", (F.col("w") / F.sum("w").over(Window.partitionBy())).alias("share"))
+    steps = levels.select("department_name", "per_day",
+                          F.explode(F.sequence(F.lit(0), F.lit(horizon_hours - 1))).alias("step"))
+    ahead = steps.select("department_name", "per_day",
                          (F.lit(cutoff) + F.make_dt_interval(hours=F.col("step"))).alias("forecast_hour"))
-    return (ahead.join(profile, (ahead["department_name"].eqNullSafe(profile["department_name"]))
-                       & (F.hour(ahead["forecast_hour"]) == profile["hour_of_day"]), "left")
-            .select(ahead["department_name"], "forecast_hour",
-                    F.coalesce(profile["forecast_visits"], F.lit(0.0)).alias("forecast_visits")))
+    joined = ahead.join(F.broadcast(shares), F.hour(ahead["forecast_hour"]) == shares["hour_of_day"], "left")
+    return joined.select("department_name", "forecast_hour",
+                         (F.col("per_day") * F.coalesce(F.col("share"), F.lit(0.0))).alias("forecast_visits"))
 
 
 def next_hour_after(hourly: DataFrame) -> datetime:
