@@ -50,28 +50,41 @@ def _sink(writer: DataStreamWriter, sink: str, path: str | None) -> DataStreamWr
 
 # ---------------------------------------------------------------- department traffic
 
+def _changed_rows_writer(counts: DataFrame, sink: str, changes_path: str | None) -> DataStreamWriter:
+    """Update-mode writer: to a sink by name, or, with ``changes_path``, each trigger's changed
+    totals under ``changes_path/batch_id=<id>`` (retry-safe and restartable)."""
+    writer = counts.writeStream.outputMode("update")
+    if changes_path:
+        return writer.foreachBatch(lambda batch, batch_id: write_batch(batch, changes_path, batch_id))
+    return _sink(writer, sink, None)
+
+
 def department_traffic(lines: DataFrame, checkpoint: str, sink: str = "console", trigger: str = DEPARTMENT_TRIGGER,
-                       available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
+                       available_now: bool = False, query_name: str | None = None,
+                       changes_path: str | None = None) -> StreamingQuery:
     """Sliding 60 s / 20 s department counts on log time, emitting changed totals (update mode).
 
     No watermark: late lines always count, as in the batch job, and window state is kept.
     Use ``watermarked_department_counts`` to bound it.
     """
     counts = traffic.sliding_counts(traffic.department_visits(lines))
-    writer = _sink(counts.writeStream.outputMode("update"), sink, None)
-    return _start(writer, checkpoint, trigger, available_now, query_name)
+    return _start(_changed_rows_writer(counts, sink, changes_path), checkpoint, trigger, available_now, query_name)
+
+
+def latest_totals(spark, changes_path: str, keys: list[str], total: str) -> DataFrame:
+    """The latest emitted total per key from stored update-mode output (totals only grow)."""
+    return spark.read.parquet(changes_path).groupBy(*keys).agg(F.max(total).alias(total))
 
 
 def tumbling_department_traffic(topic_records: DataFrame, checkpoint: str, sink: str = "console",
                                 trigger: str = DEPARTMENT_TRIGGER, available_now: bool = False,
-                                query_name: str | None = None) -> StreamingQuery:
+                                query_name: str | None = None, changes_path: str | None = None) -> StreamingQuery:
     """20 s tumbling department counts on the record timestamp, in update mode. Repeated rows
     of one record are dropped with streaming state keyed by (topic, partition, offset)."""
     once = topic_records.dropDuplicates(RECORD_KEY)
     lines = once.select(decode_utf8("value").alias("value"), "timestamp")
     counts = traffic.tumbling_counts(traffic.department_visits(lines, time=F.col("timestamp")))
-    writer = _sink(counts.writeStream.outputMode("update"), sink, None)
-    return _start(writer, checkpoint, trigger, available_now, query_name)
+    return _start(_changed_rows_writer(counts, sink, changes_path), checkpoint, trigger, available_now, query_name)
 
 
 def watermarked_department_counts(lines: DataFrame, path: str, checkpoint: str, lateness: str = "10 minutes",
