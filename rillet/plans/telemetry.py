@@ -248,3 +248,38 @@ def device_location_clusters(spark: SparkSession, root: str, k: int = 4) -> Data
     from rillet.operators.clusters import cluster_devices, device_locations
     readings = devices.known_devices(devices.accepted(_flat_once(spark, root)))
     return cluster_devices(device_locations(readings), k=k)
+
+
+DEVICE_FAMILY = "data"
+COUNTER_FAMILY = "metrics"
+
+
+def device_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The device table as stored: the winning reading of each row key as text cells of family
+    ``data`` (qualifiers ``deviceID``, ``temperature``, ``latitude``, ``longitude``, ``time``)."""
+    from rillet.operators.cells import to_cells
+    winners = _winners(spark, root)
+    return to_cells(winners, F.col("row_key"), DEVICE_FAMILY,
+                    {q: F.col(q) for q in ("deviceID", "temperature", "latitude", "longitude", "time")})
+
+
+def country_count_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The country counter table as stored cells: row = minute, family ``metrics``,
+    qualifier = country, value = the count as decimal text."""
+    counts = country_minute_counts(spark, root)
+    return counts.select(F.col("rounded_timestamp").alias("row_key"), F.lit(COUNTER_FAMILY).alias("family"),
+                         F.col("country").alias("qualifier"), F.col("visits").cast("string").alias("value"))
+
+
+DEVICE_CELLS_SQL = f"""
+WITH {_READINGS_SQL}
+SELECT row_key, 'data' AS family, unnest(['deviceID', 'temperature', 'latitude', 'longitude', 'time']) AS qualifier,
+       unnest(["deviceID", temperature::VARCHAR, latitude, longitude, "time"]) AS value
+FROM winners
+"""
+
+COUNTRY_COUNT_CELLS_SQL = f"""
+WITH {_EVENTS_SQL}
+SELECT rounded_timestamp AS row_key, 'metrics' AS family, country AS qualifier, count(*)::VARCHAR AS value
+FROM events GROUP BY rounded_timestamp, country
+"""
