@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.accesslog import access_log_fields
 from rillet.functions.time import minute_stamp, seconds_between
+from rillet.session import materialize
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -38,45 +39,44 @@ def with_minute_stamp(df: DataFrame, time: str = "event_time", name: str = "roun
 
 # ---------------------------------------------------------------- sessions and transitions
 
-def client_minutes(rows: DataFrame, client: str = "clientip", time: str = "event_time",
-                   request: str = "request", order: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Per (client, minute): first and last time, hits, and first and last request in row order.
-
-    Row order is ``(time, *order)``. Rows without a time are left out.
-    """
-    key = F.struct(F.col(time), *[F.col(c) for c in order])
-    return (rows.where(F.col(time).isNotNull())
-            .groupBy(client, F.date_trunc("minute", time).alias("minute"))
-            .agg(F.min(time).alias("first_t"), F.max(time).alias("last_t"), F.count("*").alias("hits"),
-                 F.min_by(request, key).alias("first_request"), F.max_by(request, key).alias("last_request")))
-
-
 def minute_sessions(minutes: DataFrame, client: str = "clientip", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """The minute table plus ``session_start`` and, within a session, the previous minute's last request.
+    """A (client, minute) table with ``first_t`` and ``last_t``, plus ``session_start`` and, when
+    ``last_request`` is present, ``prev_request``: the previous minute's last request within
+    the same session.
 
     A session ends where the next row is more than ``gap_seconds`` later; exactly the gap
-    continues it.
+    continues it. The window runs over minutes, at most 1,440 per client and day.
     """
     w = Window.partitionBy(client).orderBy("minute")
     prev_last = F.lag("last_t").over(w)
     new_session = prev_last.isNull() | (seconds_between(F.col("first_t"), prev_last) > F.lit(float(gap_seconds)))
-    flagged = minutes.select("*", new_session.alias("_new"), F.lag("last_request").over(w).alias("_prev_request"))
+    extra = [F.lag("last_request").over(w).alias("_prev_request")] if "last_request" in minutes.columns else []
+    flagged = minutes.select("*", new_session.alias("_new"), *extra)
     numbered = flagged.withColumn(
         "_session_no", F.sum(F.col("_new").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     ws = Window.partitionBy(client, "_session_no")
-    return numbered.select(
-        "*", F.min("first_t").over(ws).alias("session_start"),
-        F.when(~F.col("_new"), F.col("_prev_request")).alias("prev_request"))
+    prev = [F.when(~F.col("_new"), F.col("_prev_request")).alias("prev_request")] if extra else []
+    return numbered.select("*", F.min("first_t").over(ws).alias("session_start"), *prev)
 
 
 def sessions(rows: DataFrame, client: str = "clientip", time: str = "event_time", request: str = "request",
              gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per session: client, session_start, session_end, hits, distinct_requests."""
-    mins = minute_sessions(client_minutes(rows, client, time, request), client, gap_seconds)
+    """One row per session: client, session_start, session_end, hits, distinct_requests.
+
+    Rows are reduced once per (client, minute, request) and that reduction is written once;
+    both the minute table and the distinct-request counts read it.
+    """
+    per_request = materialize(
+        rows.where(F.col(time).isNotNull())
+        .groupBy(client, F.date_trunc("minute", time).alias("minute"), request)
+        .agg(F.min(time).alias("first_t"), F.max(time).alias("last_t"), F.count("*").alias("hits")),
+        "session-requests")
+    minutes = (per_request.groupBy(client, "minute")
+               .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.sum("hits").alias("hits")))
+    mins = minute_sessions(minutes, client, gap_seconds)
     summary = (mins.groupBy(client, "session_start")
                .agg(F.max("last_t").alias("session_end"), F.sum("hits").alias("hits")))
-    distinct_requests = (rows.where(F.col(time).isNotNull())
-                         .select(client, F.date_trunc("minute", time).alias("minute"), request).distinct()
+    distinct_requests = (per_request.select(client, "minute", request)
                          .join(mins.select(client, "minute", "session_start"), [client, "minute"])
                          .groupBy(client, "session_start")
                          .agg(F.count_distinct(request).alias("distinct_requests")))
@@ -87,15 +87,31 @@ def sessions(rows: DataFrame, client: str = "clientip", time: str = "event_time"
 def page_transitions(rows: DataFrame, client: str = "clientip", time: str = "event_time",
                      request: str = "request", order: tuple[str, ...] = ("file_name", "line_no"),
                      gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Counts of (from_request, to_request) over consecutive rows of every session."""
-    timed = rows.where(F.col(time).isNotNull()).withColumn("minute", F.date_trunc("minute", time))
+    """Counts of (from_request, to_request) over consecutive rows of every session.
+
+    One ordered window per (client, minute) gives the transitions inside each minute and each
+    minute's first and last request; transitions across minutes join a minute's first request
+    to the previous minute's last one when both lie in the same session. The three branches
+    read the windowed rows through one shared shuffle.
+    """
+    # The key filters are explicit so that every branch below has the same shuffle input
+    # (otherwise the join adds inferred filters to its branches only, and nothing is shared).
+    timed = (rows.withColumn("minute", F.date_trunc("minute", time))
+             .where(F.col(time).isNotNull() & F.col(client).isNotNull() & F.col("minute").isNotNull()))
     w = Window.partitionBy(client, "minute").orderBy(time, *order)
-    inside = (timed.select(F.lag(request).over(w).alias("from_request"), F.col(request).alias("to_request"))
-              .where(F.col("from_request").isNotNull()))
-    mins = minute_sessions(client_minutes(rows, client, time, request, order), client, gap_seconds)
+    windowed = timed.select(client, "minute", F.col(time).alias("_t"), F.col(request).alias("_r"),
+                            F.lag(request).over(w).alias("_prev"), F.lead(request).over(w).alias("_next"))
+    # Every row has a request, so a NULL lag or lead marks a minute's first or last row. Tests
+    # on lag and lead (not on a row number) keep the branches identical below the shuffle.
+    inside = (windowed.where(F.col("_prev").isNotNull())
+              .select(F.col("_prev").alias("from_request"), F.col("_r").alias("to_request")))
+    firsts = windowed.where(F.col("_prev").isNull()).select(
+        client, "minute", F.col("_t").alias("first_t"), F.col("_r").alias("first_request"))
+    lasts = windowed.where(F.col("_next").isNull()).select(
+        client, "minute", F.col("_t").alias("last_t"), F.col("_r").alias("last_request"))
+    mins = minute_sessions(firsts.join(lasts, [client, "minute"]), client, gap_seconds)
     across = (mins.where(F.col("prev_request").isNotNull())
               .select(F.col("prev_request").alias("from_request"), F.col("first_request").alias("to_request")))
-    # Every row has a request, so a NULL lag marks the first row of a minute only.
     return (inside.unionByName(across).groupBy("from_request", "to_request")
             .agg(F.count("*").alias("transitions")))
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results: times are read and written in UTC,
 # unparseable dates become NULL instead of raising, and JSON objects with a repeated
@@ -76,3 +76,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=False)
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a new folder of the work root and read it back.
+
+    For an intermediate that several branches of one plan read: the branches would each
+    recompute it (Catalyst prunes their columns differently, so no exchange is shared). This
+    also cuts the lineage, so a lost executor does not replay the work before it.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
