@@ -44,6 +44,14 @@ def iso_millis(ts: Column) -> Column:
     return F.date_format(ts, ISO_MILLIS_FORMAT)
 
 
+def epoch_to_iso(epoch: Column, unit: str = "ms") -> Column:
+    """Epoch text or number in milliseconds (``unit='ms'``) or seconds (``unit='s'``) as
+    ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC; NULL when it is not a whole number or out of range."""
+    n = epoch.try_cast("long")
+    ms = n if unit == "ms" else F.try_multiply(n, F.lit(1000))
+    return iso_millis(epoch_millis_to_timestamp(ms))
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, as a double with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

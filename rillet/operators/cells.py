@@ -53,6 +53,11 @@ def cell_versions(changes: DataFrame, n: int = 3) -> DataFrame:
     return kept.select(*CELL, F.col("_rank").cast("int").alias("version"), "seq", "value")
 
 
+def delete_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
+    """A snapshot of cells without the deleted ones (``deletes`` lists row_key, family, qualifier)."""
+    return cells.join(deletes.select(*CELL).distinct(), CELL, "left_anti")
+
+
 def column_name(family: Column | str = "family", qualifier: Column | str = "qualifier") -> Column:
     f = F.col(family) if isinstance(family, str) else family
     q = F.col(qualifier) if isinstance(qualifier, str) else qualifier

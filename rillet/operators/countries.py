@@ -57,3 +57,11 @@ def counts_as_rows(counts: DataFrame) -> DataFrame:
     return (counts.groupBy(F.col("rounded_timestamp").alias("row_key"))
             .agg(F.map_from_entries(entries).alias("cells"))
             .withColumn("n_countries", F.size("cells")))
+
+
+def merge_counts(stored: DataFrame, delta: DataFrame, keys: tuple[str, ...] = ("rounded_timestamp", "country"),
+                 count: str = "visits") -> DataFrame:
+    """Stored totals plus a batch's counts: a key missing from ``stored`` takes the delta, an
+    existing one becomes old + delta, the others are kept. One union and one grouped sum."""
+    both = stored.select(*keys, count).unionByName(delta.select(*keys, count))
+    return both.groupBy(*keys).agg(F.sum(count).alias(count))

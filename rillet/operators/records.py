@@ -85,6 +85,18 @@ def line_minute(line: Column) -> Column:
     return F.date_trunc("minute", log_time(token(line, " ", 3)))
 
 
+def consolidate(feeds: dict[str, DataFrame], origin: str = "origin") -> DataFrame:
+    """Merge local feeds into one aggregate feed tagged with each feed's name; duplicates stay.
+
+    Works on batch and streaming DataFrames alike (a union of streams is a stream).
+    """
+    tagged = [df.select(F.lit(name).alias(origin), "*") for name, df in feeds.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 # ---------------------------------------------------------------- publishing shapes
 
 def unkeyed(lines: DataFrame, topic: str, value: str = "value", keep: list[str] | None = None) -> DataFrame:

@@ -50,10 +50,12 @@ def _sink(writer: DataStreamWriter, sink: str, path: str | None) -> DataStreamWr
 
 # ---------------------------------------------------------------- department traffic
 
-def _changed_rows_writer(counts: DataFrame, sink: str, changes_path: str | None) -> DataStreamWriter:
-    """Update-mode writer: to a sink by name, or, with ``changes_path``, each trigger's changed
-    totals under ``changes_path/batch_id=<id>`` (retry-safe and restartable)."""
-    writer = counts.writeStream.outputMode("update")
+def _changed_rows_writer(counts: DataFrame, sink: str, changes_path: str | None,
+                         output_mode: str = "update") -> DataStreamWriter:
+    """Writer of changed totals (``update``) or of the whole result (``complete``): to a sink by
+    name, or, with ``changes_path``, each trigger's rows under ``changes_path/batch_id=<id>``
+    (retry-safe and restartable)."""
+    writer = counts.writeStream.outputMode(output_mode)
     if changes_path:
         return writer.foreachBatch(lambda batch, batch_id: write_batch(batch, changes_path, batch_id))
     return _sink(writer, sink, None)
@@ -61,14 +63,16 @@ def _changed_rows_writer(counts: DataFrame, sink: str, changes_path: str | None)
 
 def department_traffic(lines: DataFrame, checkpoint: str, sink: str = "console", trigger: str = DEPARTMENT_TRIGGER,
                        available_now: bool = False, query_name: str | None = None,
-                       changes_path: str | None = None) -> StreamingQuery:
-    """Sliding 60 s / 20 s department counts on log time, emitting changed totals (update mode).
+                       changes_path: str | None = None, output_mode: str = "update") -> StreamingQuery:
+    """Sliding 60 s / 20 s department counts on log time, emitting changed totals (update mode)
+    or, with ``output_mode='complete'``, every window on each trigger.
 
     No watermark: late lines always count, as in the batch job, and window state is kept.
     Use ``watermarked_department_counts`` to bound it.
     """
     counts = traffic.sliding_counts(traffic.department_visits(lines))
-    return _start(_changed_rows_writer(counts, sink, changes_path), checkpoint, trigger, available_now, query_name)
+    return _start(_changed_rows_writer(counts, sink, changes_path, output_mode), checkpoint, trigger, available_now,
+                  query_name)
 
 
 def latest_totals(spark, changes_path: str, keys: list[str], total: str) -> DataFrame:
