@@ -89,27 +89,21 @@ def page_transitions(rows: DataFrame, client: str = "clientip", time: str = "eve
                      gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Counts of (from_request, to_request) over consecutive rows of every session.
 
-    One ordered window per (client, minute) gives the transitions inside each minute and each
-    minute's first and last request; transitions across minutes join a minute's first request
-    to the previous minute's last one when both lie in the same session. The three branches
-    read the windowed rows through one shared shuffle.
+    An ordered window per (client, minute) gives the transitions inside each minute. A
+    per-minute aggregate gives each minute's first and last request; transitions across
+    minutes join a minute's first request to the previous minute's last one when both lie
+    in the same session.
     """
-    # The key filters are explicit so that every branch below has the same shuffle input
-    # (otherwise the join adds inferred filters to its branches only, and nothing is shared).
-    timed = (rows.withColumn("minute", F.date_trunc("minute", time))
-             .where(F.col(time).isNotNull() & F.col(client).isNotNull() & F.col("minute").isNotNull()))
+    timed = rows.where(F.col(time).isNotNull()).withColumn("minute", F.date_trunc("minute", time))
     w = Window.partitionBy(client, "minute").orderBy(time, *order)
-    windowed = timed.select(client, "minute", F.col(time).alias("_t"), F.col(request).alias("_r"),
-                            F.lag(request).over(w).alias("_prev"), F.lead(request).over(w).alias("_next"))
-    # Every row has a request, so a NULL lag or lead marks a minute's first or last row. Tests
-    # on lag and lead (not on a row number) keep the branches identical below the shuffle.
-    inside = (windowed.where(F.col("_prev").isNotNull())
-              .select(F.col("_prev").alias("from_request"), F.col("_r").alias("to_request")))
-    firsts = windowed.where(F.col("_prev").isNull()).select(
-        client, "minute", F.col("_t").alias("first_t"), F.col("_r").alias("first_request"))
-    lasts = windowed.where(F.col("_next").isNull()).select(
-        client, "minute", F.col("_t").alias("last_t"), F.col("_r").alias("last_request"))
-    mins = minute_sessions(firsts.join(lasts, [client, "minute"]), client, gap_seconds)
+    # Every row has a request, so a NULL lag marks the first row of a minute only.
+    inside = (timed.select(F.lag(request).over(w).alias("from_request"), F.col(request).alias("to_request"))
+              .where(F.col("from_request").isNotNull()))
+    key = F.struct(F.col(time), *[F.col(c) for c in order])
+    minutes = (timed.groupBy(client, "minute")
+               .agg(F.min(time).alias("first_t"), F.max(time).alias("last_t"),
+                    F.min_by(request, key).alias("first_request"), F.max_by(request, key).alias("last_request")))
+    mins = minute_sessions(minutes, client, gap_seconds)
     across = (mins.where(F.col("prev_request").isNotNull())
               .select(F.col("prev_request").alias("from_request"), F.col("first_request").alias("to_request")))
     return (inside.unionByName(across).groupBy("from_request", "to_request")
