@@ -35,7 +35,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "rillet") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "rillet",
+                  extra_conf: dict[str, str] | None = None) -> SparkSession:
     """A session for local runs and tests: UI off, small shuffle count, UTC."""
     builder = (
         SparkSession.builder.master(master)
@@ -45,7 +46,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in {**DEFAULT_CONF, **REQUIRED_CONF}.items():
+    for key, value in {**DEFAULT_CONF, **REQUIRED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -20,7 +20,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="rillet-tests")
+    scratch = tempfile.mkdtemp(prefix="rillet-test-session-")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="rillet-tests",
+                            extra_conf={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rillet-test-"))
     yield session

@@ -123,3 +123,34 @@ def test_watermarked_counts_emit_closed_windows_only(spark, sf001):
             for r in weblogs.department_traffic_sliding(spark, root).collect()}
     assert closed and len(closed) < len(full)
     assert all(full[k] == v for k, v in closed.items())
+
+
+def test_whole_log_flow_stream_equals_batch(spark, sf001):
+    from rillet.operators.useragent import load_rules
+    from rillet.streaming.sinks import TableTopicSink
+
+    folder = _split(spark, sf001, "access_lines", 3, "file_name")
+    table = CounterTable(tempfile.mkdtemp(prefix="rillet-counters-"))
+    topic = TableTopicSink(tempfile.mkdtemp(prefix="rillet-topic-"))
+    rejects = tempfile.mkdtemp(prefix="rillet-rejects-")
+    lines = stream_folder(spark, folder, ACCESS_LINE_SCHEMA, max_files_per_trigger=1)
+    rules = load_rules(read_table(spark, sf001, "ua_rules"))
+    pipelines.run_to_end(lambda: pipelines.log_country_counters(
+        lines, read_table(spark, sf001, "ip_ranges"), rules, table, tempfile.mkdtemp(prefix="rillet-ckpt-"),
+        topic_sink=topic, rejects_path=rejects, available_now=True))
+    assert_same_rows(table.totals(spark).collect(), weblogs.log_to_country_counts(spark, sf001).collect(), "counts")
+    published = spark.read.parquet(topic.path)
+    assert published.count() == read_table(spark, sf001, "access_lines").count()
+    parsed = weblogs.parse_access_log(spark, sf001)
+    assert spark.read.parquet(rejects).count() == parsed.where("not parsed").count()
+
+
+def test_drop_redelivered_stream_keeps_each_message_once(spark, sf001):
+    folder = _split(spark, sf001, "log_records", 3)
+    target = tempfile.mkdtemp(prefix="rillet-dedup-")
+    records = stream_folder(spark, folder, TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
+    pipelines.run_to_end(lambda: pipelines.drop_redelivered(records, target, tempfile.mkdtemp(prefix="rillet-ckpt-"),
+                                                            available_now=True))
+    got = Counter((r.key_text, r.value_text) for r in spark.read.parquet(target).collect())
+    batch = Counter((r.key_text, r.value_text) for r in topics.drop_redelivered_records(spark, sf001).collect())
+    assert got == batch
