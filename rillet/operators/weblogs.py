@@ -94,7 +94,11 @@ def page_transitions(rows: DataFrame, client: str = "clientip", time: str = "eve
     minutes join a minute's first request to the previous minute's last one when both lie
     in the same session.
     """
-    timed = rows.where(F.col(time).isNotNull()).withColumn("minute", F.date_trunc("minute", time))
+    # Both branches below read the parsed rows; they are written once as a narrow table so the
+    # raw lines are scanned and parsed a single time.
+    timed = materialize(rows.where(F.col(time).isNotNull())
+                        .select(client, time, request, *order, F.date_trunc("minute", time).alias("minute")),
+                        "transition-rows")
     w = Window.partitionBy(client, "minute").orderBy(time, *order)
     # Every row has a request, so a NULL lag marks the first row of a minute only.
     inside = (timed.select(F.lag(request).over(w).alias("from_request"), F.col(request).alias("to_request"))
@@ -134,11 +138,11 @@ def error_rate(rows: DataFrame, host: str = "host", time: str = "event_time") ->
 
 
 def bytes_quantiles(rows: DataFrame, host: str = "host", time: str = "event_time",
-                    accuracy: int = 10_000) -> DataFrame:
+                    accuracy: int = 1_000) -> DataFrame:
     """n and approximate 50th, 90th and 99th percentiles of response bytes per host and day.
 
-    ``percentile_approx`` keeps a bounded sketch per group; with ``accuracy`` 10,000 the rank
-    error is at most n / 10,000.
+    ``percentile_approx`` keeps a bounded sketch per group; with ``accuracy`` 1,000 the rank
+    error is at most n / 1,000, a tenth of the 1% allowed.
     """
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
     return (rows.where(F.col("bytes").isNotNull())

@@ -73,7 +73,8 @@ def ingest_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse_access_log(lines, keep=["key", "timestamp"]).where(F.col("parsed") & F.col("event_time").isNotNull())
     delays = parsed.select(decode_utf8("key").alias("host"), F.date_trunc("hour", "timestamp").alias("hour"),
                            seconds_between(F.col("timestamp"), F.col("event_time")).alias("delay"))
-    q = F.percentile_approx("delay", [0.5, 0.99], 10_000)
+    # Rank error at most records / 1,000, a tenth of the 1% allowed.
+    q = F.percentile_approx("delay", [0.5, 0.99], 1_000)
     return (delays.groupBy("host", "hour")
             .agg(F.count("*").alias("records"), F.max("delay").alias("max_delay"), q.alias("_q"))
             .select("host", "hour", "records", "max_delay",
