@@ -53,5 +53,20 @@ def test_bytes_quantiles_within_rank_error(spark, sf001):
 
 
 def test_ingest_delays_within_rank_error(spark, sf001):
+    from rillet.functions.text import decode_utf8
+    from rillet.operators.weblogs import parse_access_log
+    from rillet.sources.tables import read_records
+
+    recs = read_records(spark, sf001, "log_records").select(
+        decode_utf8("key").alias("host"), "timestamp", decode_utf8("value").alias("value"))
+    parsed = parse_access_log(recs, keep=["host", "timestamp"]).where("parsed and event_time is not null")
+    groups = defaultdict(list)
+    for r in parsed.select("host", "timestamp", "event_time").collect():
+        hour = r.timestamp.replace(minute=0, second=0, microsecond=0)
+        groups[(r.host, hour)].append((r.timestamp - r.event_time).total_seconds())
     got = topics.ingest_delay_quantiles(spark, sf001).collect()
-    assert got and all(r.records > 0 and r.p50_delay <= r.p99_delay <= r.max_delay for r in got)
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r.host, r.hour)]
+        assert r.records == len(values) and abs(r.max_delay - max(values)) < 1e-6
+        assert _rank_ok(values, r.p50_delay, 0.5) and _rank_ok(values, r.p99_delay, 0.99)

@@ -154,3 +154,26 @@ def test_drop_redelivered_stream_keeps_each_message_once(spark, sf001):
     got = Counter((r.key_text, r.value_text) for r in spark.read.parquet(target).collect())
     batch = Counter((r.key_text, r.value_text) for r in topics.drop_redelivered_records(spark, sf001).collect())
     assert got == batch
+
+
+def test_country_counters_after_crash_between_write_and_commit(spark, sf001):
+    folder = _split(spark, sf001, "enriched_events", 3)
+    table = CounterTable(tempfile.mkdtemp(prefix="rillet-counters-"))
+    checkpoint = tempfile.mkdtemp(prefix="rillet-ckpt-")
+
+    def run():
+        records = stream_folder(spark, folder, TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
+        pipelines.run_to_end(lambda: pipelines.country_counters(records, table, checkpoint, available_now=True))
+
+    run()
+    # Simulate a crash after the last batch wrote its counts but before Spark recorded the
+    # batch as committed: the restarted query runs that batch again under the same id.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    run()
+    expected = telemetry.country_minute_counts(spark, sf001).collect()
+    assert_same_rows(table.totals(spark).collect(), expected, "after restart")
