@@ -127,7 +127,7 @@ def log_country_counters(lines: DataFrame, ranges: DataFrame, rules: list, table
                          trigger: str = COUNTRY_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """The whole flow: new log lines are parsed and enriched, published as JSON documents,
     counted per minute and country into ``table``, and unparsed lines quarantined."""
-    enriched = enriched_json(enrich(lines, ranges, rules, broadcast_ranges=True))
+    enriched = enriched_json(enrich(lines, ranges, rules))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -149,7 +149,7 @@ def publish_enriched(lines: DataFrame, ranges: DataFrame, rules: list, servers:
                      topic: str = "web_access_enriched", trigger: str | None = None,
                      available_now: bool = False) -> StreamingQuery:
     """Enrich new log lines and publish each as a JSON document with a NULL key."""
-    docs = enriched_json(enrich(lines, ranges, rules, broadcast_ranges=True))
+    docs = enriched_json(enrich(lines, ranges, rules))
     out = records.unkeyed(docs.withColumnRenamed("value", "line"), topic, value="json")
     writer = out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
     return _start(writer, checkpoint, trigger, available_now)
