@@ -13,10 +13,13 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def parse_object(text: Column) -> Column:
-    """The text as a VARIANT when it is one JSON object (nothing after it); else NULL."""
-    v = F.try_parse_json(text)
+    """The text as a VARIANT when it is one JSON object (nothing after it); else NULL.
+
+    Text that starts with ``{`` and parses is an object; the closing-brace check rejects text
+    trailing after it, which the parser itself would ignore.
+    """
     single = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    return F.when(single & F.schema_of_variant(v).startswith("OBJECT"), v)
+    return F.when(single, F.try_parse_json(text))
 
 
 def at(v: Column, path: str) -> Column:
