@@ -37,6 +37,29 @@ _GROUPS = 13
 _SEP = "\u0001"
 _REPLACEMENT = _SEP.join(f"${i}" for i in range(1, _GROUPS + 1))
 
+# Growing prefixes of the common format, and the reason given when a line fails to reach each.
+_PREFIX_CHECKS = [
+    ("bad_time", "(?s)^" + _FIELD + " " + _FIELD + " " + _FIELD
+     + r" \[\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\]"),
+    ("bad_request", ' "' + _FIELD + " " + _FIELD + " HTTP/" + _FIELD + '"'),
+    ("bad_status", r" \d+ (?:\d+|-)"),
+]
+
+
+def parse_failure_reason(value: Column | str) -> Column:
+    """Why a line matches neither log format: ``empty``, ``bad_time`` (the three leading fields
+    and the bracketed time), ``bad_request`` (the quoted request), ``bad_status`` (status and
+    bytes) or ``bad_tail`` (text after them not separated by a space); NULL for a line that parses.
+    """
+    v = as_col(value)
+    chain = F.when(v == F.lit(""), F.lit("empty"))
+    prefix = ""
+    for reason, part in _PREFIX_CHECKS:
+        prefix += part
+        chain = chain.when(~v.rlike(prefix), F.lit(reason))
+    return F.when(~F.coalesce(v.rlike(ACCESS_LOG_PATTERN), F.lit(False)), chain.otherwise(F.lit("bad_tail")))
+
+
 def access_log_fields(value: Column | str) -> Column:
     """A struct of the line's fields; every field NULL when the line matches neither format.
 

@@ -104,6 +104,12 @@ def stock_wide_rows(spark: SparkSession, root: str) -> DataFrame:
     return stocks.wide_rows(stocks.wide_cells(_days(spark, root)))
 
 
+def stock_thin_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The date:ticker price table read back as rows: each trading day with its five cells."""
+    thin = stocks.thin_cells(_days(spark, root))
+    return cells.rows_view(thin, name=F.col("qualifier")).select("row_key", "cells", F.col("n_cells").cast("int"))
+
+
 def stock_eod_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Price lines the loaders refuse, with the reason."""
     return stocks.rejects(_eod(spark, root))
@@ -310,3 +316,9 @@ SELECT n::VARCHAR AS row_key, 'data' AS family,
        unnest(['date', 'open', 'high', 'low', 'close', 'volume']) AS qualifier, unnest(p) AS value
 FROM kept
 """
+
+STOCK_THIN_ROWS_SQL = f"""
+WITH {_EOD_SQL}
+SELECT trade_date || ':' || ticker AS row_key, map_from_entries(list((q, value))) AS cells, count(*)::INTEGER AS n_cells
+FROM cells GROUP BY 1
+"""

@@ -174,6 +174,13 @@ def late_written_lines(spark: SparkSession, root: str) -> DataFrame:
     return weblogs.late_lines(_parsed(spark, root))
 
 
+def access_log_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that match neither log format, with the first part of the format they fail."""
+    from rillet.functions.accesslog import parse_failure_reason
+    lines = _lines(spark, root).select(*LINE_KEY, "value", parse_failure_reason("value").alias("reason"))
+    return lines.where(F.col("reason").isNotNull())
+
+
 def consolidate_host_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Every host's lines in one feed tagged with their origin; duplicates are kept."""
     lines = _lines(spark, root)
@@ -432,3 +439,20 @@ def department_traffic_forecast(spark: SparkSession, root: str, horizon_hours: i
     from rillet.operators.forecast import hourly_visits, next_hour_after, seasonal_forecast
     hourly = hourly_visits(traffic.department_visits(_lines(spark, root)))
     return seasonal_forecast(hourly, next_hour_after(hourly), horizon_hours=horizon_hours)
+
+_PREFIX_SQL = {
+    "time": r"(?s)^([^ ]+) ([^ ]+) ([^ ]+) \[\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\]",
+}
+_REQUEST_RE = _PREFIX_SQL["time"] + r' "([^ ]+) ([^ ]+) HTTP/([^ ]+)"'
+_STATUS_RE = _REQUEST_RE + r" \d+ (?:\d+|-)"
+
+ACCESS_LOG_REJECTS_SQL = f"""
+WITH {PARSED_LINES_SQL}
+SELECT file_name, line_no, value,
+       CASE WHEN value = '' THEN 'empty'
+            WHEN NOT regexp_matches(value, '{_PREFIX_SQL["time"]}') THEN 'bad_time'
+            WHEN NOT regexp_matches(value, '{_REQUEST_RE}') THEN 'bad_request'
+            WHEN NOT regexp_matches(value, '{_STATUS_RE}') THEN 'bad_status'
+            ELSE 'bad_tail' END AS reason
+FROM parsed_all WHERE NOT parsed
+"""
