@@ -434,8 +434,8 @@ SELECT host AS origin, file_name, line_no, value FROM access_lines
 
 
 def department_traffic_forecast(spark: SparkSession, root: str, horizon_hours: int = 24) -> DataFrame:
-    """Visits per department for each of the next hours after the data ends, from a decayed
-    seasonal average of the same hour of day over the previous week."""
+    """Visits per department for each of the next hours after the data ends: the department's
+    decayed daily level over the previous week times the pooled share of each hour of the day."""
     from rillet.operators.forecast import hourly_visits, next_hour_after, seasonal_forecast
     hourly = hourly_visits(traffic.department_visits(_lines(spark, root)))
     return seasonal_forecast(hourly, next_hour_after(hourly), horizon_hours=horizon_hours)
