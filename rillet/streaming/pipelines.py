@@ -27,6 +27,22 @@ ARCHIVE_ROLL_SECONDS = 60
 ARCHIVE_MAX_ROWS = 100
 
 
+def dedup_records(records: DataFrame, dedup: str | None) -> DataFrame:
+    """Drop repeated rows of one record (topic, partition, offset) across micro-batches.
+
+    ``None``: no state; right for a Kafka subscription, which never delivers one offset twice
+    within a query (replayed batches are made harmless by the writers). ``"exact"``: keep every
+    record key seen, for archived topic tables that hold repeated rows; state grows with the
+    records. A delay such as ``"2 hours"``: forget keys once the record timestamp watermark
+    passes them, bounding state; copies arriving later than that count again.
+    """
+    if dedup is None:
+        return records
+    if dedup == "exact":
+        return records.dropDuplicates(RECORD_KEY)
+    return records.withWatermark("timestamp", dedup).dropDuplicatesWithinWatermark(RECORD_KEY)
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, trigger: str | None, available_now: bool,
            query_name: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -82,10 +98,11 @@ def latest_totals(spark, changes_path: str, keys: list[str], total: str) -> Data
 
 def tumbling_department_traffic(topic_records: DataFrame, checkpoint: str, sink: str = "console",
                                 trigger: str = DEPARTMENT_TRIGGER, available_now: bool = False,
-                                query_name: str | None = None, changes_path: str | None = None) -> StreamingQuery:
+                                query_name: str | None = None, changes_path: str | None = None,
+                                dedup: str | None = "exact") -> StreamingQuery:
     """20 s tumbling department counts on the record timestamp, in update mode. Repeated rows
-    of one record are dropped with streaming state keyed by (topic, partition, offset)."""
-    once = topic_records.dropDuplicates(RECORD_KEY)
+    of one record are dropped as ``dedup_records`` describes."""
+    once = dedup_records(topic_records, dedup)
     lines = once.select(decode_utf8("value").alias("value"), "timestamp")
     counts = traffic.tumbling_counts(traffic.department_visits(lines, time=F.col("timestamp")))
     return _start(_changed_rows_writer(counts, sink, changes_path), checkpoint, trigger, available_now, query_name)
@@ -103,14 +120,15 @@ def watermarked_department_counts(lines: DataFrame, path: str, checkpoint: str,
 # ---------------------------------------------------------------- country counters
 
 def country_counters(topic_records: DataFrame, table: CounterTable, checkpoint: str, rejects_path: str | None = None,
-                     trigger: str = COUNTRY_TRIGGER, available_now: bool = False) -> StreamingQuery:
+                     trigger: str = COUNTRY_TRIGGER, available_now: bool = False,
+                     dedup: str | None = "exact") -> StreamingQuery:
     """Running visits per (minute, country) from the enriched-event topic.
 
-    A record's repeated rows are dropped with streaming state on (topic, partition, offset);
-    each batch's counts are stored under its batch id, so a replayed batch is not counted
-    twice. Rejected records go to ``rejects_path``.
+    A record's repeated rows are dropped as ``dedup_records`` describes; each batch's counts
+    are stored under its batch id, so a replayed batch is not counted twice. Rejected records
+    go to ``rejects_path``.
     """
-    classified = countries.classify_events(topic_records).dropDuplicates(RECORD_KEY)
+    classified = dedup_records(countries.classify_events(topic_records), dedup)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

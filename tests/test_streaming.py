@@ -177,3 +177,12 @@ def test_country_counters_after_crash_between_write_and_commit(spark, sf001):
     run()
     expected = telemetry.country_minute_counts(spark, sf001).collect()
     assert_same_rows(table.totals(spark).collect(), expected, "after restart")
+
+
+def test_country_counters_with_bounded_dedup_state(spark, sf001):
+    folder = _split(spark, sf001, "enriched_events", 3)
+    table = CounterTable(tempfile.mkdtemp(prefix="rillet-counters-"))
+    records = stream_folder(spark, folder, TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
+    pipelines.run_to_end(lambda: pipelines.country_counters(records, table, tempfile.mkdtemp(prefix="rillet-ckpt-"),
+                                                            available_now=True, dedup="30 days"))
+    assert_same_rows(table.totals(spark).collect(), telemetry.country_minute_counts(spark, sf001).collect(), "bounded")
