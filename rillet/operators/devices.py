@@ -51,7 +51,7 @@ def flatten_readings(records: DataFrame) -> DataFrame:
     device = J.at(doc, "$.data.deviceId")
     device_id = F.when(J.is_string(device), J.as_string(device)).otherwise(F.lit(MISSING_TEXT))
     reading_time = epoch_millis_to_timestamp(time_text.try_cast("long"))
-    keep = [c for c in records.columns]
+    keep = list(records.columns)
     return staged.select(
         *keep, "value_text", "reason",
         F.when(ok, F.concat(device_id, F.lit("-"), time_text)).alias("row_key"),

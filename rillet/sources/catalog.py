@@ -54,7 +54,10 @@ def describe(spark: SparkSession, table: str) -> DataFrame:
 
 
 def truncate(spark: SparkSession, table: str) -> None:
-    spark.sql(f"TRUNCATE TABLE {_quote(table)}")
+    """Remove every row but keep the table. ``TRUNCATE`` refuses tables at an external location,
+    so this overwrites the table with no rows, which works for both kinds."""
+    schema = spark.table(table).schema
+    spark.createDataFrame([], schema).write.insertInto(table, overwrite=True)
 
 
 def drop(spark: SparkSession, table: str) -> None:
