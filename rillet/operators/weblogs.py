@@ -67,10 +67,9 @@ def sessions(rows: DataFrame, client: str = "clientip", time: str = "event_time"
     both the minute table and the distinct-request counts read it.
     """
     per_request = materialize(
-        rows.where(F.col(time).isNotNull())
-        .groupBy(client, F.date_trunc("minute", time).alias("minute"), request)
+        rows.groupBy(client, F.date_trunc("minute", time).alias("minute"), request)
         .agg(F.min(time).alias("first_t"), F.max(time).alias("last_t"), F.count("*").alias("hits")),
-        "session-requests")
+        "session-requests").where(F.col("minute").isNotNull())
     minutes = (per_request.groupBy(client, "minute")
                .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.sum("hits").alias("hits")))
     mins = minute_sessions(minutes, client, gap_seconds)
@@ -96,9 +95,8 @@ def page_transitions(rows: DataFrame, client: str = "clientip", time: str = "eve
     """
     # Both branches below read the parsed rows; they are written once as a narrow table so the
     # raw lines are scanned and parsed a single time.
-    timed = materialize(rows.where(F.col(time).isNotNull())
-                        .select(client, time, request, *order, F.date_trunc("minute", time).alias("minute")),
-                        "transition-rows")
+    timed = materialize(rows.select(client, time, request, *order, F.date_trunc("minute", time).alias("minute")),
+                        "transition-rows").where(F.col(time).isNotNull())
     w = Window.partitionBy(client, "minute").orderBy(time, *order)
     # Every row has a request, so a NULL lag marks the first row of a minute only.
     inside = (timed.select(F.lag(request).over(w).alias("from_request"), F.col(request).alias("to_request"))
@@ -145,9 +143,10 @@ def bytes_quantiles(rows: DataFrame, host: str = "host", time: str = "event_time
     error is at most n / 1,000, a tenth of the 1% allowed.
     """
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
-    return (rows.where(F.col("bytes").isNotNull())
-            .groupBy(host, F.to_date(time).alias("day"))
-            .agg(F.count("*").alias("n"), q.alias("_q"))
+    # NULL bytes are skipped by both aggregates; groups without any are dropped afterwards.
+    return (rows.groupBy(host, F.to_date(time).alias("day"))
+            .agg(F.count("bytes").alias("n"), q.alias("_q"))
+            .where(F.col("n") > 0)
             .select(host, "day", "n", *[F.col("_q")[i].cast("double").alias(n)
                                          for i, n in enumerate(["p50", "p90", "p99"])]))
 
@@ -161,8 +160,11 @@ def late_lines(rows: DataFrame, file_name: str = "file_name", host: str = "host"
     suffix = F.substring_index(F.col(file_name), ".", -1)
     hour = F.when(F.col(file_name).contains(".") & suffix.rlike(r"^\d{10}$"),
                   F.try_to_timestamp(suffix, F.lit("yyyyMMddHH")))
-    late = rows.select(host, file_name, time, hour.alias("file_hour")).where(
-        F.col("file_hour").isNotNull() & (F.col(time) < F.col("file_hour")))
-    return (late.groupBy(host, file_name)
-            .agg(F.count("*").alias("late_lines"),
-                 F.max(seconds_between(F.col("file_hour"), F.col(time))).alias("max_lateness_seconds")))
+    staged = rows.select(host, file_name, time, hour.alias("file_hour"))
+    is_late = F.coalesce(F.col(time) < F.col("file_hour"), F.lit(False))
+    lag = F.when(is_late, seconds_between(F.col("file_hour"), F.col(time)))
+    # Files without late lines are dropped after aggregating, not by a filter on the parsed
+    # time, which the optimizer would push below the parsing and evaluate twice.
+    return (staged.groupBy(host, file_name)
+            .agg(F.count(lag).alias("late_lines"), F.max(lag).alias("max_lateness_seconds"))
+            .where(F.col("late_lines") > 0))

@@ -70,13 +70,17 @@ def drop_redelivered_records(spark: SparkSession, root: str) -> DataFrame:
 def ingest_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per host and hour of arrival: records, the largest delay and approximate delay percentiles."""
     lines = _records(spark, root).select("key", "timestamp", decode_utf8("value").alias("value"))
-    parsed = parse_access_log(lines, keep=["key", "timestamp"]).where(F.col("parsed") & F.col("event_time").isNotNull())
+    parsed = parse_access_log(lines, keep=["key", "timestamp"])
+    # Unparsed lines get a NULL delay, which every aggregate skips; hours with none are dropped
+    # afterwards rather than by a filter the optimizer would push below the parsing.
+    delay = F.when(F.col("parsed"), seconds_between(F.col("timestamp"), F.col("event_time")))
     delays = parsed.select(decode_utf8("key").alias("host"), F.date_trunc("hour", "timestamp").alias("hour"),
-                           seconds_between(F.col("timestamp"), F.col("event_time")).alias("delay"))
+                           delay.alias("delay"))
     # Rank error at most records / 1,000, a tenth of the 1% allowed.
     q = F.percentile_approx("delay", [0.5, 0.99], 1_000)
     return (delays.groupBy("host", "hour")
-            .agg(F.count("*").alias("records"), F.max("delay").alias("max_delay"), q.alias("_q"))
+            .agg(F.count("delay").alias("records"), F.max("delay").alias("max_delay"), q.alias("_q"))
+            .where(F.col("records") > 0)
             .select("host", "hour", "records", "max_delay",
                     F.col("_q")[0].alias("p50_delay"), F.col("_q")[1].alias("p99_delay")))
 

@@ -58,8 +58,11 @@ def user_agent_classification(spark: SparkSession, root: str) -> DataFrame:
     Lines are first counted per agent, so the rule chain runs once per distinct agent.
     """
     rules = load_rules(read_table(spark, root, "ua_rules"))
-    agents = (_parsed(spark, root).where(F.col("agent").isNotNull())
-              .groupBy("agent").agg(F.count("*").alias("hits")))
+    # Lines without an agent are dropped after grouping, by an aggregate the optimizer cannot
+    # push below the parsing (a filter on ``agent`` would run the log pattern a second time).
+    agents = (_parsed(spark, root).groupBy("agent")
+              .agg(F.count("*").alias("hits"), F.count("agent").alias("_with_agent"))
+              .where(F.col("_with_agent") > 0))
     a = F.col("agent")
     return agents.select("agent", classify(a, rules, "browser").alias("browser"),
                          browser_major(a, rules).alias("browser_major"),
@@ -108,10 +111,16 @@ def page_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_visitors_per_department_day(spark: SparkSession, root: str) -> DataFrame:
     """Visits and distinct client addresses per department and UTC day."""
-    rows = _parsed(spark, root).where(traffic.is_department_path("request"))
-    return (rows.groupBy(F.to_date("event_time").alias("day"),
-                         traffic.department_of("request").alias("department_name"))
-            .agg(F.count("*").alias("visits"), F.count_distinct("clientip").alias("visitors")))
+    # Other requests fall into the NULL-name group with no visits and no visitors, and their
+    # groups are dropped after aggregating; filtering first would parse every line twice.
+    is_dept = traffic.is_department_path("request")
+    rows = _parsed(spark, root).select(
+        F.to_date("event_time").alias("day"),
+        F.when(is_dept, traffic.department_of("request")).alias("department_name"),
+        is_dept.alias("_dept"), F.when(is_dept, F.col("clientip")).alias("_client"))
+    return (rows.groupBy("day", "department_name")
+            .agg(F.sum(F.col("_dept").cast("long")).alias("visits"), F.count_distinct("_client").alias("visitors"))
+            .where(F.col("visits") > 0))
 
 
 def approx_distinct_visitors_per_country_hour(spark: SparkSession, root: str) -> DataFrame:
