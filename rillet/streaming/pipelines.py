@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -55,12 +56,10 @@ def _start(writer: DataStreamWriter, checkpoint: str, trigger: str | None, avail
     return writer.start()
 
 
-def _sink(writer: DataStreamWriter, sink: str, path: str | None) -> DataStreamWriter:
+def _sink(writer: DataStreamWriter, sink: str) -> DataStreamWriter:
     writer = writer.format(sink)
     if sink == "console":
         writer = writer.option("truncate", "false")
-    if path:
-        writer = writer.option("path", path)
     return writer
 
 
@@ -74,7 +73,7 @@ def _changed_rows_writer(counts: DataFrame, sink: str, changes_path: str | None,
     writer = counts.writeStream.outputMode(output_mode)
     if changes_path:
         return writer.foreachBatch(lambda batch, batch_id: write_batch(batch, changes_path, batch_id))
-    return _sink(writer, sink, None)
+    return _sink(writer, sink)
 
 
 def department_traffic(lines: DataFrame, checkpoint: str, sink: str = "console", trigger: str = DEPARTMENT_TRIGGER,
@@ -207,9 +206,10 @@ def device_upserts(topic_records: DataFrame, table: str, readings_path: str, che
 
 
 def _earlier_keys(spark, path: str, batch_id: int) -> DataFrame | None:
+    """Row keys stored by earlier batches; None before the first batch has written."""
     try:
         stored = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
     return stored.where(F.col("batch_id") < F.lit(batch_id)).select("row_key").distinct()
 
