@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rillet.operators import traffic
 from rillet.plans import streams, telemetry, topics, weblogs
 from rillet.sources.catalog import ensure_table
 from rillet.sources.tables import ACCESS_LINE_SCHEMA, TOPIC_RECORD_SCHEMA, read_table, stream_folder
@@ -186,3 +187,31 @@ def test_country_counters_with_bounded_dedup_state(spark, sf001):
     pipelines.run_to_end(lambda: pipelines.country_counters(records, table, tempfile.mkdtemp(prefix="rillet-ckpt-"),
                                                             available_now=True, dedup="30 days"))
     assert_same_rows(table.totals(spark).collect(), telemetry.country_minute_counts(spark, sf001).collect(), "bounded")
+
+
+def test_rotated_text_files_stream_equals_batch(spark, sf001):
+    from rillet.sources.text import follow_logs, read_lines
+
+    source = read_table(spark, sf001, "access_lines")
+    logs = tempfile.mkdtemp(prefix="rillet-logs-")
+    for host in [r.host for r in source.select("host").distinct().collect()][:3]:
+        values = [r.value for r in source.where(F.col("host") == host).orderBy("file_name", "line_no").collect()]
+        with open(os.path.join(logs, f"{host}.log"), "w", encoding="utf-8", newline="\n") as f:
+            f.write("".join(v + "\n" for v in values))
+    batch_lines = read_lines(spark, logs)
+    assert batch_lines.count() == sum(1 for _ in open_all(logs))
+    changes = tempfile.mkdtemp(prefix="rillet-changes-")
+    pipelines.run_to_end(lambda: pipelines.department_traffic(
+        follow_logs(spark, logs, max_files_per_trigger=1), tempfile.mkdtemp(prefix="rillet-ckpt-"),
+        changes_path=changes, available_now=True))
+    got = {(r.window_start, r.department_name): r.department_count
+           for r in pipelines.latest_totals(spark, changes, ["window_start", "department_name"],
+                                            "department_count").collect()}
+    expected = traffic.sliding_counts(traffic.department_visits(batch_lines)).collect()
+    assert got == {(r.window_start, r.department_name): r.department_count for r in expected}
+
+
+def open_all(folder):
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8", newline="\n") as f:
+            yield from f.read().split("\n")[:-1]
