@@ -215,3 +215,20 @@ def open_all(folder):
     for name in sorted(os.listdir(folder)):
         with open(os.path.join(folder, name), encoding="utf-8", newline="\n") as f:
             yield from f.read().split("\n")[:-1]
+
+
+def test_streaming_command_line(spark, sf001):
+    from rillet.streaming.__main__ import _parser, start
+
+    run = tempfile.mkdtemp(prefix="rillet-cli-")
+    logs = os.path.join(run, "logs")
+    os.makedirs(logs)
+    values = [r.value for r in read_table(spark, sf001, "access_lines").limit(500).collect()]
+    with open(os.path.join(logs, "a.log"), "w", encoding="utf-8", newline="\n") as f:
+        f.write("".join(v + "\n" for v in values))
+    args = _parser().parse_args(["--available-now", "archive", "--logs", logs,
+                                 "--archive", os.path.join(run, "archive"), "--checkpoint", os.path.join(run, "ckpt")])
+    query = start(args, spark)
+    query.awaitTermination()
+    archived = spark.read.option("lineSep", "\n").text(os.path.join(run, "archive")).collect()
+    assert Counter(r.value for r in archived) == Counter(values)
