@@ -18,6 +18,21 @@ from pyspark.sql import functions as F
 from rillet.session import work_root
 
 _ID_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_PARTITIONS = 100_000
+
+
+def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Range partitions for ``df``: Catalyst's size estimate over ``target_bytes``, and at least
+    the session's shuffle partition count. Range partitions are not resized adaptively, so
+    they are sized up front."""
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, min(MAX_PARTITIONS, -(-size // target_bytes)))
 
 
 def global_row_number(df: DataFrame, order: list[str], name: str = "row_number",
@@ -25,7 +40,7 @@ def global_row_number(df: DataFrame, order: list[str], name: str = "row_number",
     """``df`` plus ``name``: 1 to N in ``order`` (ties broken arbitrarily but consistently)."""
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partition_count(df)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_rn_id", F.monotonically_increasing_id())
               .checkpoint(eager=True))
