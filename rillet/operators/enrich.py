@@ -25,9 +25,12 @@ def enrich(lines: DataFrame, ranges: DataFrame, rules: list, value: str = "value
     """
     parsed = parse_access_log(lines, value, keep=[c for c in lines.columns])
     agent = F.col("agent")
+    # Not wrapped in a test on ``parsed``: inside a conditional branch Spark would not share the
+    # parsed agent between the rules and would extract it once per rule. A NULL agent (unparsed
+    # or common-format line) classifies as Other.
     classified = parsed.select(
         "*",
-        *[F.when(F.col("parsed"), classify(agent, rules, t)).alias(t) for t in ("browser", "os", "device")],
+        *[classify(agent, rules, t).alias(t) for t in ("browser", "os", "device")],
         minute_stamp("event_time").alias("rounded_timestamp"),
         ipv4_number(F.col("clientip")).alias("ip_number"))
     return with_country(classified, "ip_number", ranges, broadcast=broadcast_ranges)

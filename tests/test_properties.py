@@ -92,3 +92,23 @@ def test_department_rule_matches_python(spark, lines):
     got = Counter(r.department_name for r in traffic.department_visits(df).collect())
     expected = Counter(d[0] for d in map(_python_department, lines) if d)
     assert got == expected
+
+
+_agent_part = st.sampled_from(["Mozilla/5.0 ", "(Windows NT 10.0; Win64)", "Chrome/120.0 ", "Edg/118 ", "OPR/103 ",
+                               "Firefox/122.0", "Version/17.1 Mobile/15E148 Safari/604.1", "curl/8.4.0",
+                               "python-httpx/0.27", "ShopSearchBot/2.1", "iPhone OS 17_2", "Android 13 Mobile",
+                               "Mac OS X 10_15", "X11; Linux", "HealthProbe/1", " ", "Edg", "Windows NT 10x0"])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(_agent_part, max_size=5).map("".join), min_size=1, max_size=40))
+def test_rule_prefilter_agrees_with_regex(spark, sf001, agents):
+    from rillet.operators.useragent import load_rules, matches
+    rules = load_rules(read_table(spark, sf001, "ua_rules"))
+    df = spark.createDataFrame([(a,) for a in agents], "agent string")
+    cols = []
+    for _, _, pattern, _ in rules:
+        cols += [matches(F.col("agent"), pattern), F.col("agent").rlike(pattern)]
+    for row in df.select(*cols).collect():
+        values = list(row)
+        assert values[0::2] == values[1::2]
