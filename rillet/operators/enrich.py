@@ -24,16 +24,16 @@ def enrich(lines: DataFrame, ranges: DataFrame, rules: list, value: str = "value
     the whole enrichment runs in one scan stage without a shuffle.
     """
     parsed = parse_access_log(lines, value, keep=[c for c in lines.columns])
+    with_number = parsed.withColumn("ip_number", ipv4_number(F.col("clientip")))
+    located = with_country(with_number, "ip_number", ranges, broadcast=broadcast_ranges)
+    # Classified after the join (measured faster than before it), and not wrapped in a test on
+    # ``parsed``: inside a conditional branch Spark would not share the parsed agent between
+    # the rules. A NULL agent (unparsed or common-format line) classifies as Other.
     agent = F.col("agent")
-    # Not wrapped in a test on ``parsed``: inside a conditional branch Spark would not share the
-    # parsed agent between the rules and would extract it once per rule. A NULL agent (unparsed
-    # or common-format line) classifies as Other.
-    classified = parsed.select(
+    return located.select(
         "*",
         *[classify(agent, rules, t).alias(t) for t in ("browser", "os", "device")],
-        minute_stamp("event_time").alias("rounded_timestamp"),
-        ipv4_number(F.col("clientip")).alias("ip_number"))
-    return with_country(classified, "ip_number", ranges, broadcast=broadcast_ranges)
+        minute_stamp("event_time").alias("rounded_timestamp"))
 
 
 def enriched_json(enriched: DataFrame, value: str = "value") -> DataFrame:
