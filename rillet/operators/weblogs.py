@@ -73,14 +73,10 @@ def sessions(rows: DataFrame, client: str = "clientip", time: str = "event_time"
     minutes = (per_request.groupBy(client, "minute")
                .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.sum("hits").alias("hits")))
     mins = minute_sessions(minutes, client, gap_seconds)
-    summary = (mins.groupBy(client, "session_start")
-               .agg(F.max("last_t").alias("session_end"), F.sum("hits").alias("hits")))
-    distinct_requests = (per_request.select(client, "minute", request)
-                         .join(mins.select(client, "minute", "session_start"), [client, "minute"])
-                         .groupBy(client, "session_start")
-                         .agg(F.count_distinct(request).alias("distinct_requests")))
-    return summary.join(distinct_requests, [client, "session_start"]).select(
-        client, "session_start", "session_end", "hits", "distinct_requests")
+    placed = per_request.join(mins.select(client, "minute", "session_start"), [client, "minute"])
+    return (placed.groupBy(client, "session_start")
+            .agg(F.max("last_t").alias("session_end"), F.sum("hits").alias("hits"),
+                 F.count_distinct(request).alias("distinct_requests")))
 
 
 def page_transitions(rows: DataFrame, client: str = "clientip", time: str = "event_time",
