@@ -38,3 +38,24 @@ def test_row_key_filters_reach_the_scan(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(weblogs.top_clients_per_day(spark, sf001))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_enrichment_has_no_shuffle(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(weblogs.access_log_enrichment(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("job", [weblogs.department_traffic_sliding, tables.cell_changes_apply,
+                                 telemetry.device_upsert_latest, topics.topic_compaction_latest_per_key],
+                         ids=lambda j: j.__name__)
+def test_aggregates_combine_before_the_shuffle(spark, sf001, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "partial_" in plan
