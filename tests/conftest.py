@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
 
 from rillet.session import build_session
 
+# Collected timestamps become Python datetimes in the process's local zone; the jobs work in
+# UTC, so the test process does too.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ["access_lines", "ip_ranges", "ua_rules", "log_records", "enriched_events", "device_records",
           "stock_eod_lines", "ohlcv_lines", "cell_changes"]
 
