@@ -7,7 +7,8 @@ Common format::
 Combined format adds `` "REFERRER" "AGENT"``. Either may be followed by a space and any rest
 (response time, upstream and so on). Combined is tried first. One regular expression with an
 optional combined part does both tries: the engine attempts the combined part before
-skipping it, which is the same order.
+skipping it, which is the same order. Patterns end in ``\\z``: Java's ``$`` would also accept a
+line that ends in a line terminator such as a carriage return.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ ACCESS_LOG_PATTERN = (
     + ' "' + _FIELD + " " + _FIELD + " HTTP/" + _FIELD + '"'                # 5 verb, 6 request, 7 version
     + r" (\d+) (\d+|-)"                                                     # 8 response, 9 bytes
     + '( "([^"]*)" "([^"]*)")?'                                             # 10 combined part: 11 referrer, 12 agent
-    + "(?: (.*))?$"                                                         # 13 rest
+    + r"(?: (.*))?\z"                                                       # 13 rest
 )
 _GROUPS = 13
 # Separator for pulling every group out with a single regex pass. A line holding it falls

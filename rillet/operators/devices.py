@@ -44,7 +44,7 @@ def flatten_readings(records: DataFrame) -> DataFrame:
               .when(J.is_missing_or_null(temp), F.lit("no_temperature"))
               .when(~J.is_number(temp) | temp_int.isNull(), F.lit("bad_temperature"))
               .when(J.is_missing_or_null(time), F.lit("no_time"))
-              .when(~J.is_string(time) | ~F.coalesce(time_text.rlike(r"^[0-9]{1,18}$"), F.lit(False)),
+              .when(~J.is_string(time) | ~F.coalesce(time_text.rlike(r"^[0-9]{1,18}\z"), F.lit(False)),
                     F.lit("bad_time")))
     staged = staged.withColumn("reason", reason)
     ok = F.col("reason").isNull()

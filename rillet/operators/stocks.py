@@ -43,7 +43,7 @@ def read_eod(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     reason = (F.when(F.col("value") == F.lit(""), F.lit("blank"))
               .when(F.size(f) != F.lit(7), F.lit("field_count"))
-              .when(~F.coalesce(F.get(f, 1).rlike(r"^[0-9]{8}$"), F.lit(False)), F.lit("bad_date")))
+              .when(~F.coalesce(F.get(f, 1).rlike(r"^[0-9]{8}\z"), F.lit(False)), F.lit("bad_date")))
     staged = lines.select("*", csv_fields("value").alias("_f"))
     return staged.select(*lines.columns, reason.alias("reason"),
                          *[F.get(f, i).alias(n) for i, n in enumerate(EOD_FIELDS)])
@@ -90,7 +90,7 @@ def daily_prices(days: DataFrame) -> DataFrame:
     A day where any of the five is not numeric is skipped."""
     typed = days.select("ticker", "trade_date",
                         *[F.col(c).try_cast(PRICE).alias(c) for c in ("open", "high", "low", "close")],
-                        F.when(F.col("volume").rlike(r"^[+-]?[0-9]+$"), F.col("volume").try_cast("long")).alias("volume"))
+                        F.when(F.col("volume").rlike(r"^[+-]?[0-9]+\z"), F.col("volume").try_cast("long")).alias("volume"))
     return typed.dropna(subset=["open", "high", "low", "close", "volume"])
 
 

@@ -154,7 +154,7 @@ def late_lines(rows: DataFrame, file_name: str = "file_name", host: str = "host"
     are skipped.
     """
     suffix = F.substring_index(F.col(file_name), ".", -1)
-    hour = F.when(F.col(file_name).contains(".") & suffix.rlike(r"^\d{10}$"),
+    hour = F.when(F.col(file_name).contains(".") & suffix.rlike(r"^\d{10}\z"),
                   F.try_to_timestamp(suffix, F.lit("yyyyMMddHH")))
     staged = rows.select(host, file_name, time, hour.alias("file_hour"))
     is_late = F.coalesce(F.col(time) < F.col("file_hour"), F.lit(False))

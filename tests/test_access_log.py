@@ -42,6 +42,13 @@ def test_combined_common_and_rest(spark):
         assert not rows[i].parsed and rows[i].clientip is None and rows[i].event_time is None
 
 
+def test_line_ending_in_carriage_return(spark):
+    # A trailing carriage return is not a space, so only the common format with a rest fits.
+    rows = _parse(spark, [COMBINED + "\r", "192.0.2.8 - - [01/Jan/2024:00:01:05 +0000] \"GET / HTTP/1.1\" 200 5\r"])
+    assert rows[0].parsed and rows[0].agent is None and rows[0].extra_fields == '"-" "Mozilla/5.0"\r'
+    assert not rows[1].parsed
+
+
 @pytest.mark.parametrize("path,expected", [
     ("/department/golf/products", ("golf",)),
     ("/department", (None,)),
