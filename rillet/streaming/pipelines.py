@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rillet.functions.accesslog import parse_failure_reason
 from rillet.functions.text import decode_utf8
 from rillet.operators import countries, devices, records, traffic
 from rillet.operators.enrich import enrich, enriched_json
@@ -143,7 +144,8 @@ def log_country_counters(lines: DataFrame, ranges: DataFrame, rules: list, table
                          topic_sink=None, rejects_path: str | None = None, topic: str = "web_access_enriched",
                          trigger: str = COUNTRY_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """The whole flow: new log lines are parsed and enriched, published as JSON documents,
-    counted per minute and country into ``table``, and unparsed lines quarantined."""
+    counted per minute and country into ``table``, and unparsed lines quarantined with the
+    first part of the format they fail."""
     enriched = enriched_json(enrich(lines, ranges, rules))
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -156,7 +158,8 @@ def log_country_counters(lines: DataFrame, ranges: DataFrame, rules: list, table
                   .agg(F.count("*").alias("visits")))
         table.add_batch(counts, batch_id)
         if rejects_path:
-            write_batch(batch.where(~F.col("parsed")).select(*[c for c in lines.columns]), rejects_path, batch_id)
+            unparsed = batch.where(~F.col("parsed")).select(*[c for c in lines.columns])
+            write_batch(unparsed.withColumn("reason", parse_failure_reason("value")), rejects_path, batch_id)
         batch.unpersist()
 
     return _start(enriched.writeStream.foreachBatch(store), checkpoint, trigger, available_now)

@@ -142,8 +142,9 @@ def test_whole_log_flow_stream_equals_batch(spark, sf001):
     assert_same_rows(table.totals(spark).collect(), weblogs.log_to_country_counts(spark, sf001).collect(), "counts")
     published = spark.read.parquet(topic.path)
     assert published.count() == read_table(spark, sf001, "access_lines").count()
-    parsed = weblogs.parse_access_log(spark, sf001)
-    assert spark.read.parquet(rejects).count() == parsed.where("not parsed").count()
+    quarantined = spark.read.parquet(rejects)
+    expected = Counter((r.file_name, r.line_no, r.reason) for r in weblogs.access_log_rejects(spark, sf001).collect())
+    assert Counter((r.file_name, r.line_no, r.reason) for r in quarantined.collect()) == expected
 
 
 def test_drop_redelivered_stream_keeps_each_message_once(spark, sf001):
