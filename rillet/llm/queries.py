@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import near_duplicates as sketching
-from rillet.llm import packing, quality
+from rillet.llm import byte_tokens, packing, quality, token_files
 from rillet.llm import quality_rules as rules
+from rillet.session import new_run_dir
 from rillet.sources.tables import read_table
 
 
@@ -62,3 +63,26 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
     return pieces.mapInArrow(run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+
+
+def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents' ids to token files and list the documents as read back from them."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, sf_dir, "documents"), path, tokenizer("word_bpe_49k.json"), end_id=1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids").to_pylist()
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), pa.array([len(x) // 4 for x in ids], pa.int64()),
+                                              pa.array(map(crc32, ids), pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return token_files.read_token_files(spark, path).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def byte_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's byte-level ids and of the bytes decoded from them."""
+    ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
+    tokens = byte_tokens.decode_ids(byte_tokens.encode_texts(read_table(spark, sf_dir, "documents"), ranks), ranks)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                         F.sha2("bytes", 256).alias("decoded_sha256"))
