@@ -29,6 +29,8 @@ from rillet.llm.words import shingle_set
 from rillet.session import materialize
 
 REGISTERS = 256
+# Registers for documents that are compared with many others; twice as exact as the usual ones.
+FINE_REGISTERS = 1024
 BANDS = 32
 BAND_ROWS = 4
 # Nodes of a bucket that meet in one task at a time.
@@ -40,16 +42,19 @@ TOP = 65535
 # without reading its sets.
 MARGIN = 4.0
 
-_SEEDS = np.random.default_rng(20240304).integers(1, 2**63, (2, REGISTERS), np.uint64)
+_SEEDS = np.random.default_rng(20240304).integers(1, 2**63, (2, FINE_REGISTERS), np.uint64)
 _XOR, _ODD = _SEEDS[0][:, None], _SEEDS[1][:, None] | np.uint64(1)
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """The sketch of a non-empty set, as ``REGISTERS`` unsigned 16-bit numbers."""
-    least = np.full(REGISTERS, 2**64 - 1, np.uint64)
+def registers(shingles: np.ndarray, count: int = REGISTERS) -> np.ndarray:
+    """The sketch of a non-empty set, as ``count`` unsigned 16-bit numbers.
+
+    A shorter sketch of the same set is the beginning of a longer one.
+    """
+    least = np.full(count, 2**64 - 1, np.uint64)
     for at in range(0, len(shingles), 2048):
         part = shingles[None, at:at + 2048]
-        np.minimum(least, ((part ^ _XOR) * _ODD).min(axis=1), out=least)
+        np.minimum(least, ((part ^ _XOR[:count]) * _ODD[:count]).min(axis=1), out=least)
     exponential = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64)
     return np.clip(np.floor(1 - np.log(exponential / SCALE) / np.log(BASE)) + TOP // 4, 0, TOP).astype("<u2")
 
@@ -82,7 +87,7 @@ def set_key(shingles: np.ndarray) -> bytes | None:
     return blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
 
-def sketch_documents(docs: DataFrame, words: int = 5) -> DataFrame:
+def sketch_documents(docs: DataFrame, words: int = 5, count: int = REGISTERS) -> DataFrame:
     """``doc_id, n_shingles, node, sketch`` per row; node and sketch are null for an empty set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +96,7 @@ def sketch_documents(docs: DataFrame, words: int = 5) -> DataFrame:
                 shingles = shingle_set(text.as_py(), words)
                 sizes.append(len(shingles))
                 nodes.append(set_key(shingles))
-                sketches.append(registers(shingles).tobytes() if len(shingles) else None)
+                sketches.append(registers(shingles, count).tobytes() if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(sketches, pa.binary())],
                 names=["doc_id", "n_shingles", "node", "sketch"])
@@ -148,14 +153,17 @@ def likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
 def across_components(placed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Likely pairs ``a, b, a_id, b_id`` of nodes that share a bucket but not a component.
 
+    ``nodes`` holds fine sketches: among many half-similar copies they leave few pairs in doubt.
+
     A bucket of more than ``BLOCK`` nodes is dealt out as pairs of blocks. A pair that shares
     several bands is looked at in the first of them only.
     """
-    margin = MARGIN * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+    rough, margin = (MARGIN * (threshold * (1 - threshold) / n) ** 0.5 for n in (REGISTERS, FINE_REGISTERS))
 
     def compare(rows: pa.Table) -> tuple[list[int], list[int]]:
         size = rows["n_shingles"].to_numpy().astype(float)
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), "<u2").reshape(-1, REGISTERS)
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), "<u2").reshape(-1, FINE_REGISTERS)
+        start = np.ascontiguousarray(sketch[:, :REGISTERS])
         part = np.unique(np.array(rows["component"].to_pylist(), object), return_inverse=True)[1]
         block, band = rows["block"].to_numpy(), rows["band"][0].as_py()
         within = rows["low"][0] == rows["high"][0]
@@ -166,8 +174,8 @@ def across_components(placed: DataFrame, nodes: DataFrame, threshold: float) ->
             if not within:
                 fits &= block[other] != block[i]
             other = other[fits]
-            same = sketch[other] == sketch[i]
-            close = same.mean(axis=1) >= threshold - 2 * margin
+            same = start[other] == start[i]
+            close = same.mean(axis=1) >= threshold - rough
             other, same = other[close], same[close]
             first = same[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
             other = other[first == band]
@@ -264,7 +272,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) -> DataF
         "bucket", "band", "n", "node", F.coalesce("component", "node").alias("component")), "placed-nodes")
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("bucket"))
-    across = across_components(placed.join(mixed, "bucket"), nodes, threshold)
+    apart = placed.join(mixed, "bucket")
+    fine = (sketch_documents(texts, words, FINE_REGISTERS).withColumnRenamed("doc_id", "first_id").dropDuplicates(["node"])
+            .join(apart.select("node").distinct(), "node", "left_semi"))
+    across = across_components(apart, materialize(fine, "fine-sketches"), threshold)
     more = materialize(confirmed(across, texts, percent, words), "further-links")
     known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
     parts = connected_components(known.unionByName(more))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import near_duplicates as sketching
-from rillet.llm import byte_tokens, packing, quality, token_files
+from rillet.llm import byte_tokens, packing, quality, spots, token_files
+from rillet.llm import page_text as article
 from rillet.llm import quality_rules as rules
 from rillet.session import new_run_dir
 from rillet.sources.tables import read_table
@@ -86,3 +87,16 @@ def byte_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                          F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return article.page_text(read_table(spark, sf_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are."""
+    found = spots.compare_with_next(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                        spots.fingerprint(F.col("found")).alias("fingerprint"), spots.fingerprint(F.col("edited_found")).alias("edited_fingerprint"),
+                        "near_edited", "near_next")
