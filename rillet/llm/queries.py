@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import near_duplicates as sketching
-from rillet.llm import byte_tokens, language_model, packing, quality, spots, token_files
+from rillet.llm import byte_tokens, language_model, licenses, packing, quality, spots, token_files
 from rillet.llm import page_text as article
 from rillet.llm import quality_rules as rules
 from rillet.session import new_run_dir
@@ -106,3 +106,8 @@ def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely every document is under a model of four fifths of them."""
     docs = read_table(spark, sf_dir, "documents").withColumn("training", F.coalesce(fold() != 1, F.lit(True)))
     return language_model.score_texts(docs).select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licenses.find_licenses(read_table(spark, sf_dir, "documents"))
