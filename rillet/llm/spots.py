@@ -24,8 +24,9 @@ def signatures(text: Column) -> Column:
     letters and digits has none."""
     plain = F.concat(F.lit(f" {ANCHORS[0]} "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     plain = F.regexp_replace(plain, " +", " ")
-    marked = F.regexp_replace(plain, f" (?:(?:{'|'.join(ANCHORS)}) )+", " |")
-    chains = F.regexp_extract_all(marked, F.lit(rf"\|(?=([^ |]+(?: \|?[^ |]+){{0,{CHAIN - 1}}}))"), F.lit(1))
+    # One match for each anchor: a repeated group would recurse once for each of thousands in a row.
+    marked = F.regexp_replace(plain, f"(?<= )(?:{'|'.join(ANCHORS)}) ", "|")
+    chains = F.regexp_extract_all(marked, F.lit(rf"\|(?=([^ |]+(?: \|*[^ |]+){{0,{CHAIN - 1}}}))"), F.lit(1))
     return F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.hash(F.translate(chain, "|", "")))))
 
 
