@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.tokens import PieceEncoder
+from rillet.llm.tokens import shared_encoder
 from rillet.session import materialize
 
 COLUMNS = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary, unfinished boolean"
@@ -115,7 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
     is not full. ``tokenizer_path`` must exist on every worker.
     """
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         end = np.array([end_id], encoder.dtype)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
@@ -140,7 +140,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
     sequences = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, COLUMNS), "packed")
     rests = sequences.where("unfinished")
     found = rests.agg(F.countDistinct("sequence_id").alias("n"), F.max("sequence_id")).first()
-    width = PieceEncoder(tokenizer_path).dtype.itemsize
+    width = shared_encoder(tokenizer_path).dtype.itemsize
     again = (rests.withColumn("width", F.lit(width)).repartition(-(-found.n // RESTS) or 1, F.col("sequence_id"))
              .mapInArrow(pack_rests, COLUMNS))
     return sequences.where("NOT unfinished").unionByName(again).drop("unfinished")

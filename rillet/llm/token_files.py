@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.tokens import PieceEncoder
+from rillet.llm.tokens import shared_encoder
 from rillet.session import materialize
 
 SCALE = 20  # frequencies add up to 2 ** SCALE
@@ -88,7 +88,7 @@ def decode_block(states: np.ndarray, places: np.ndarray, stream: np.ndarray, cou
 def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian, two bytes each) with ``end_id`` after each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
@@ -124,7 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     A null or empty text is ``end_id`` alone. Rows that repeat a doc_id follow one another.
     """
-    spark, width = docs.sparkSession, PieceEncoder(tokenizer_path).dtype.itemsize
+    spark, width = docs.sparkSession, shared_encoder(tokenizer_path).dtype.itemsize
     tokens = materialize(tokenise(docs, tokenizer_path, end_id), "token-ids")
     count_ids(tokens, width).write.parquet(f"{path}/frequencies")
     table = _table(spark, path)

@@ -1,21 +1,23 @@
 """Token ids of whole texts from a tokenizer file, with the ids of recent pieces remembered.
 
-A text is cut before every space that a non-space character follows. Byte-level and word-end
-vocabularies alike start a new token there, so the pieces' ids, joined, are the text's ids. Most
-pieces are words seen before, which makes this several times faster than encoding whole texts.
+A text is cut before the last white space ahead of a word, and between a letter or digit and the
+punctuation after it. Byte-level and word-end vocabularies alike start a new token there, so the
+pieces' ids, joined, are the text's ids. Most pieces are words seen before, which makes this several
+times faster than encoding whole texts.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from functools import cache
 from itertools import chain
 
 import numpy as np
 
-_CUT = re.compile(r" (?=\S)")
+_CUT = re.compile(r"(?=[ \n]\S)|(?<=[^\W_])(?=[.,:;!?|*#$%&])")
 # Pieces to remember at most; the memory is emptied when it holds more.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
 
 class PieceEncoder:
@@ -37,8 +39,12 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         cut = [_CUT.split(text or "") for text in texts]
-        starts = self._encode([pieces[0] for pieces in cut])
-        new = list(set(chain.from_iterable(pieces[1:] for pieces in cut)) - self.known.keys())
-        self.known.update(zip(new, self._encode([" " + piece for piece in new]), strict=True))
-        return [np.frombuffer(start + b"".join(map(self.known.__getitem__, pieces[1:])), self.dtype)
-                for start, pieces in zip(starts, cut, strict=True)]
+        new = list(set(chain.from_iterable(cut)) - self.known.keys())
+        self.known.update(zip(new, self._encode(new), strict=True))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.dtype) for pieces in cut]
+
+
+@cache
+def shared_encoder(path: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker process, so that later tasks know its pieces."""
+    return PieceEncoder(path)
