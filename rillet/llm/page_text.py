@@ -37,8 +37,9 @@ ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|form|header|login|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|respond|search|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-# Share of a host's article text that the article's container holds at least.
-MOST = 0.95
+# Share of a host's article text that the article's container holds at least. Headings count more
+# than their length, for a short one above a long text belongs to the article.
+MOST, HEADING = 0.95, 20
 
 
 def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
@@ -83,8 +84,9 @@ def element_counts(html: str | None) -> Iterator[tuple[str, int, int]]:
     for path, aside, text in blocks(html or ""):
         if not aside:
             count[path] += bool(path) and not text
+            weight = len(text) * (HEADING if re.search(r"/h[1-3](?:\[[^/]*)?$", path) else 1)
             for around in _above(path) if text else ():
-                chars[around] += len(text)
+                chars[around] += weight
     return ((path, count[path], chars[path]) for path in count)
 
 

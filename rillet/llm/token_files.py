@@ -24,8 +24,8 @@ from rillet.session import materialize
 
 SCALE = 20  # frequencies add up to 2 ** SCALE
 LOW = np.uint64(2**31)  # states stay between LOW and 2 ** 63, and move 32 bits at a time
-SEGMENTS, LANES = 16, 32
-BLOCK_IDS = 2**17
+SEGMENTS, LANES = 64, 32
+BLOCK_IDS = 2**19
 TEXTS = 256
 _32, _SCALE = np.uint64(32), np.uint64(SCALE)
 BLOCK_COLUMNS = ("part long, first long, doc_ids array<long>, lengths array<long>, checksum long, "
