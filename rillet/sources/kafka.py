@@ -11,7 +11,6 @@ import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 
 def subscribe(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
@@ -19,13 +18,12 @@ def subscribe(spark: SparkSession, servers: str, topic: str, starting_offsets: s
     """Follow every partition of ``topic`` as a stream.
 
     ``starting_offsets`` applies only to a query without a checkpoint; a restarted query
-    resumes from the offsets saved in its checkpoint.
+    resumes from the offsets saved in its checkpoint, and stops if records were deleted meanwhile.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
@@ -79,10 +77,3 @@ def write_batch(records: DataFrame, servers: str) -> None:
     (records.write.format("kafka")
      .option("kafka.bootstrap.servers", servers)
      .save())
-
-
-def write_stream(records: DataFrame, servers: str, checkpoint: str) -> DataStreamWriter:
-    """A streaming writer of sink records; start it with ``.start()``."""
-    return (records.writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("checkpointLocation", checkpoint))

@@ -55,12 +55,13 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table folder read as a file stream; new Parquet files are picked up as they land.
 
-    Spark cannot stream a single file, so the folder is read with a glob filter on the name.
+    A table is one file or a folder of them. Spark streams a single file only when a pattern names
+    it, so the last letter of the path is one.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(os.path.join(root, f"{name}.parque[t]"))
 
 
 def stream_folder(spark: SparkSession, path: str, schema: T.StructType,

@@ -233,3 +233,12 @@ def test_streaming_command_line(spark, sf001):
     query.awaitTermination()
     archived = spark.read.option("lineSep", "\n").text(os.path.join(run, "archive")).collect()
     assert Counter(r.value for r in archived) == Counter(values)
+
+
+def test_streams_read_tables_of_several_files(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "access_lines")
+    lines.repartition(4).write.parquet(str(tmp_path / "access_lines.parquet"))
+    assert streams.archive_rolled_text(spark, str(tmp_path)).count() == lines.count()
+    assert streams.fan_out_archive_and_topic(spark, str(tmp_path)).count() == 2 * lines.count()
+    departments = [{r.department_name for r in streams.watermarked_department_counts(spark, root).collect()} for root in (sf001, str(tmp_path))]
+    assert departments[0] == departments[1]
