@@ -15,11 +15,12 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 def parse_object(text: Column) -> Column:
     """The text as a VARIANT when it is one JSON object (nothing after it); else NULL.
 
-    Text that starts with ``{`` and parses is an object; the closing-brace check rejects text
-    trailing after it, which the parser itself would ignore.
+    The parser ignores what follows a complete value. So the text is parsed as the first of two
+    list elements: the second is in its place only if the first is all of the text.
     """
-    single = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    return F.when(single, F.try_parse_json(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    single = text.rlike(r"^\s*\{") & (F.try_variant_get(pair, "$[1]", "string") == "end")
+    return F.when(single, F.variant_get(pair, "$[0]", "variant"))
 
 
 def at(v: Column, path: str) -> Column:
@@ -61,7 +62,3 @@ def as_text(v: Column) -> Column:
 
 def as_double(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
-
-
-def as_decimal(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "decimal(38,9)")

@@ -37,7 +37,7 @@ def flatten_readings(records: DataFrame) -> DataFrame:
     temp = J.at(doc, "$.data.temperature")
     time = J.at(doc, "$.data.time")
     time_text = J.as_string(time)
-    temp_int = J.as_decimal(temp).try_cast("int")
+    temp_int = J.as_double(temp).try_cast("int")
     reason = (F.when(doc.isNull(), F.lit("not_json"))
               .when(~J.is_object(data), F.lit("no_data"))
               .when(~J.is_object(location), F.lit("no_location"))

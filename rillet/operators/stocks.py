@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from rillet.operators.cells import to_cells
 
-# Comma followed by an even number of double quotes up to the end: a separator outside quotes.
-CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it: wholly in double quotes, or else up to the next comma.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 EOD_FIELDS = ["ticker", "trade_date", "open", "high", "low", "close", "volume"]
 # Cell qualifiers of the five daily values, in field order.
 EOD_QUALIFIERS = {"op": "open", "hp": "high", "lp": "low", "cp": "close", "v": "volume"}
@@ -25,10 +25,10 @@ PRICE = "decimal(18,4)"
 
 
 def csv_fields(value: Column | str) -> Column:
-    """The line's CSV fields: split on commas outside quotes; a field wholly in double quotes
-    loses them (a doubled quote inside stands for one). No trimming."""
+    """The line's CSV fields. A field wholly in double quotes may hold commas and loses the quotes (a
+    doubled quote inside stands for one); any other quote is an ordinary character. No trimming."""
     v = F.col(value) if isinstance(value, str) else value
-    parts = F.split(v, CSV_SPLIT, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), v), F.lit(CSV_FIELD), F.lit(1))
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')

@@ -33,9 +33,9 @@ def test_delete_cells_on_snapshot(spark):
 
 
 def test_epoch_units_and_minute_floor(spark):
-    df = spark.createDataFrame([("1509793235",), ("x",), ("999999999999999999",)], "t string")
+    df = spark.createDataFrame([("1234567890",), ("x",), ("999999999999999999",)], "t string")
     got = df.select(epoch_to_iso(F.col("t")).alias("ms"), epoch_to_iso(F.col("t"), "s").alias("s")).collect()
-    assert (got[0].ms, got[0].s) == ("1970-01-18T11:23:13.235Z", "2017-11-04T11:00:35.000Z")
+    assert (got[0].ms, got[0].s) == ("1970-01-15T06:56:07.890Z", "2009-02-13T23:31:30.000Z")
     assert got[1].ms is None and got[2].s is None
     ts = spark.createDataFrame([("2024-03-04 10:59:59.999",)], "t string").select(F.to_timestamp("t").alias("t"))
     assert ts.select(minute_stamp("t")).first()[0] == "2024-03-04T10:59:00.000Z"

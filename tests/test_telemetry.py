@@ -15,7 +15,7 @@ from rillet.plans import telemetry
 
 # Made-up device documents, one per validation outcome.
 DOCS = [
-    b'{"data":{"deviceId":"d","temperature":3.9,"location":{"latitude":"1.50","longitude":2},"time":"1509793235"}}',
+    b'{"data":{"deviceId":"d","temperature":3.9,"location":{"latitude":"1.50","longitude":2},"time":"1234567890"}}',
     b'{"data":{"temperature":-3.9,"location":{},"time":"17"}}',
     b'{"data":{"deviceId":"d","temperature":"3.9","location":{},"time":"1"}}',
     b'{"data":{"deviceId":"d","temperature":3e10,"location":{},"time":"1"}}',
@@ -45,7 +45,7 @@ def test_device_reasons_and_fields(spark):
     assert [flat[i].reason for i in range(len(DOCS))] == EXPECTED_REASONS
     a = flat[0]
     assert (a.row_key, a.deviceID, a.temperature, a.latitude, a.longitude, a.time) == (
-        "d-1509793235", "d", 3, "1.50", "2", "1970-01-18T11:23:13.235Z")
+        "d-1234567890", "d", 3, "1.50", "2", "1970-01-15T06:56:07.890Z")
     b = flat[1]
     assert (b.deviceID, b.temperature, b.latitude, b.longitude) == ("Weird", -3, "Weird", "Weird")
     assert flat[11].value_text == "�" + '{"data":{}}'
