@@ -29,10 +29,6 @@ def decode_utf8(b: Column | str) -> Column:
     return F.make_valid_utf8(as_col(b).cast("string"))
 
 
-def null_if_empty(s: Column) -> Column:
-    return F.when(s != F.lit(""), s)
-
-
 def compose_key(*parts: Column | str, sep: str = "") -> Column:
     """Concatenate key parts with ``sep``; a NULL part makes the whole key NULL.
 

@@ -2,7 +2,7 @@
 
 Each device is one point: the mean latitude and longitude of its readings whose coordinates
 read as numbers within range. k-means (k-means|| start) iterates until no centre moves more
-than ``tol`` or ``max_iter`` rounds have run; every round is a distributed pass.
+than ``tol``; every round is a distributed pass. Devices without such a reading have no cluster.
 """
 
 from __future__ import annotations
@@ -12,31 +12,34 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.session import materialize
+
 
 def device_locations(readings: DataFrame) -> DataFrame:
-    """Mean reported position per device, from readings with valid coordinates."""
+    """Mean reported position per device, from readings with valid coordinates; NULL without any."""
     lat = F.col("latitude").try_cast("double")
     lon = F.col("longitude").try_cast("double")
     valid = lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
-    return (readings.where(valid).groupBy("deviceID")
-            .agg(F.avg(lat).alias("latitude"), F.avg(lon).alias("longitude"), F.count("*").alias("readings")))
+    return (readings.groupBy("deviceID")
+            .agg(F.avg(F.when(valid, lat)).alias("latitude"), F.avg(F.when(valid, lon)).alias("longitude"),
+                 F.count(F.when(valid, 1)).alias("readings")))
 
 
-def cluster_devices(points: DataFrame, k: int = 4, max_iter: int = 50, tol: float = 1e-4, seed: int = 7) -> DataFrame:
+def cluster_devices(points: DataFrame, k: int = 4, tol: float = 1e-4, seed: int = 7) -> DataFrame:
     """``points`` plus ``cluster`` and its centre (``center_latitude``, ``center_longitude``)."""
-    assembled = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
-    n = points.count()
-    model = KMeans(k=max(1, min(k, n)), maxIter=max_iter, tol=tol, seed=seed,
+    points = materialize(points, "device-positions")
+    placed = points.where("latitude IS NOT NULL")
+    n = placed.count()
+    nowhere = points.where("latitude IS NULL").selectExpr(
+        "*", "CAST(NULL AS int) cluster", "CAST(NULL AS double) center_latitude", "CAST(NULL AS double) center_longitude")
+    if not n:
+        return nowhere
+    assembled = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(placed)
+    model = KMeans(k=max(2, min(k, n)), maxIter=2**31 - 1, tol=tol, seed=seed,
                    featuresCol="features", predictionCol="cluster").fit(assembled)
     centres = points.sparkSession.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "cluster int, center_latitude double, center_longitude double")
     labelled = model.transform(assembled).drop("features")
     return labelled.join(F.broadcast(centres), "cluster").select(
-        *points.columns, "cluster", "center_latitude", "center_longitude")
-
-
-def centre_distance(points: DataFrame) -> DataFrame:
-    """Distance of each device from its cluster centre, for judging the clustering."""
-    return points.withColumn("distance", F.sqrt(F.pow(F.col("latitude") - F.col("center_latitude"), 2)
-                                                 + F.pow(F.col("longitude") - F.col("center_longitude"), 2)))
+        *points.columns, "cluster", "center_latitude", "center_longitude").unionByName(nowhere)

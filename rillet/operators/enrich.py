@@ -15,8 +15,7 @@ from rillet.operators.weblogs import parse_access_log
 PARSE_FAILURE_TAG = "_parsefailure"
 
 
-def enrich(lines: DataFrame, ranges: DataFrame, rules: list, value: str = "value",
-           broadcast_ranges: bool | None = None) -> DataFrame:
+def enrich(lines: DataFrame, ranges: DataFrame, rules: list, value: str = "value") -> DataFrame:
     """Every line, parsed, with ``iso_code``, ``country_name``, ``found``, ``browser``, ``os``,
     ``device`` and ``rounded_timestamp``. Lines that do not parse keep ``parsed`` false.
 
@@ -25,7 +24,7 @@ def enrich(lines: DataFrame, ranges: DataFrame, rules: list, value: str = "value
     """
     parsed = parse_access_log(lines, value, keep=[c for c in lines.columns])
     with_number = parsed.withColumn("ip_number", ipv4_number(F.col("clientip")))
-    located = with_country(with_number, "ip_number", ranges, broadcast=broadcast_ranges)
+    located = with_country(with_number, "ip_number", ranges)
     # Classified after the join (measured faster than before it), and not wrapped in a test on
     # ``parsed``: inside a conditional branch Spark would not share the parsed agent between
     # the rules. A NULL agent (unparsed or common-format line) classifies as Other.

@@ -1,7 +1,7 @@
 """Hourly visit forecasts per department from past traffic.
 
 The model is multiplicative: a department's level (its decayed mean of visits per day over
-the last ``history_days`` days, day ``d`` back weighted ``decay ** d``) times the share of a
+all days before, day ``d`` back weighted ``decay ** d``) times the share of a
 day's visits that falls in each hour of the day, pooled over all departments. Pooling the
 daily shape keeps it stable for departments with few visits per hour; hours without visits
 count as zero through the fixed denominators, so no dense hour grid is built. It is all
@@ -23,15 +23,16 @@ def hourly_visits(visits: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("visits")))
 
 
-def seasonal_forecast(hourly: DataFrame, cutoff: datetime, horizon_hours: int = 24, history_days: int = 7,
+def seasonal_forecast(hourly: DataFrame, cutoff: datetime, horizon_hours: int = 24,
                       decay: float = 0.8) -> DataFrame:
     """Forecasts for the ``horizon_hours`` hours starting at ``cutoff`` (an hour boundary), from
-    the ``history_days`` days before it. One row per department seen in that history and hour:
+    all traffic before it. One row per department seen in that history and hour:
     ``department_name, forecast_hour, forecast_visits``."""
-    start = cutoff - timedelta(days=history_days)
-    weight_sum = sum(decay ** d for d in range(history_days))
-    past = hourly.where((F.col("hour") >= F.lit(start)) & (F.col("hour") < F.lit(cutoff)))
-    days_back = F.floor((F.unix_seconds(F.lit(cutoff)) - F.unix_seconds("hour")) / F.lit(86400)).cast("int")
+    past = hourly.where(F.col("hour") < F.lit(cutoff))
+    # The hour that begins a whole day before the cutoff is still in the latest day.
+    days_back = F.floor((F.unix_seconds(F.lit(cutoff)) - F.unix_seconds("hour") - 1) / F.lit(86400)).cast("int")
+    days = (past.agg(F.max(days_back)).first()[0] or 0) + 1
+    weight_sum = sum(decay ** d for d in range(days))
     weighted = past.withColumn("w_visits", F.col("visits") * F.pow(F.lit(decay), days_back))
     levels = (weighted.groupBy("department_name")
               .agg((F.sum("w_visits") / F.lit(weight_sum)).alias("per_day")))

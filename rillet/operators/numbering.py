@@ -19,7 +19,6 @@ from rillet.session import work_root
 
 _ID_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_PARTITIONS = 100_000
 
 
 def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -32,7 +31,7 @@ def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return floor
-    return max(floor, min(MAX_PARTITIONS, -(-size // target_bytes)))
+    return max(floor, -(-size // target_bytes))
 
 
 def global_row_number(df: DataFrame, order: list[str], name: str = "row_number",

@@ -13,7 +13,7 @@ from rillet.operators import enrich as enrich_ops
 from rillet.operators import traffic, weblogs
 from rillet.operators.geo import with_country
 from rillet.operators.useragent import browser_major, classify, load_rules
-from rillet.session import prepare
+from rillet.session import materialize, prepare
 from rillet.sources.tables import read_table
 
 LINE_KEY = ["file_name", "line_no"]
@@ -444,9 +444,9 @@ SELECT host AS origin, file_name, line_no, value FROM access_lines
 
 def department_traffic_forecast(spark: SparkSession, root: str, horizon_hours: int = 24) -> DataFrame:
     """Visits per department for each of the next hours after the data ends: the department's
-    decayed daily level over the previous week times the pooled share of each hour of the day."""
+    decayed daily level times the pooled share of each hour of the day."""
     from rillet.operators.forecast import hourly_visits, next_hour_after, seasonal_forecast
-    hourly = hourly_visits(traffic.department_visits(_lines(spark, root)))
+    hourly = materialize(hourly_visits(traffic.department_visits(_lines(spark, root))), "hourly-visits")
     return seasonal_forecast(hourly, next_hour_after(hourly), horizon_hours=horizon_hours)
 
 _PREFIX_SQL = {

@@ -8,7 +8,10 @@ import json
 import math
 from collections import defaultdict
 
+import pytest
+
 from rillet.operators import traffic
+from rillet.operators.clusters import cluster_devices, device_locations
 from rillet.operators.forecast import hourly_visits, seasonal_forecast
 from rillet.plans import telemetry, weblogs
 from rillet.sources.tables import read_table
@@ -44,7 +47,7 @@ def test_forecast_beats_flat_mean_on_held_out_day(spark, sf001):
     held = defaultdict(int)
     for r in hourly.where(f"hour >= '{cutoff}' and hour < '{cutoff + datetime.timedelta(days=1)}'").collect():
         held[(r.department_name, r.hour)] = r.visits
-    forecast = seasonal_forecast(hourly, cutoff, horizon_hours=24, history_days=5).collect()
+    forecast = seasonal_forecast(hourly, cutoff, horizon_hours=24).collect()
     history = hourly.where(f"hour >= '{cutoff - datetime.timedelta(days=5)}' and hour < '{cutoff}'").collect()
     flat = defaultdict(float)
     for r in history:
@@ -55,8 +58,25 @@ def test_forecast_beats_flat_mean_on_held_out_day(spark, sf001):
     assert err_model <= err_flat
 
 
+def test_forecast_counts_traffic_older_than_a_week(spark):
+    cutoff = datetime.datetime(2024, 3, 20)
+    hourly = spark.createDataFrame([("old", datetime.datetime(2024, 3, 10, 5), 8), ("new", datetime.datetime(2024, 3, 19, 5), 8)],
+                                   "department_name string, hour timestamp, visits long")
+    level = defaultdict(float)
+    for row in seasonal_forecast(hourly, cutoff, decay=0.5).collect():
+        level[row.department_name] += row.forecast_visits
+    assert level["old"] == pytest.approx(level["new"] * 0.5 ** 9) and level["old"] > 0
+
+
+def test_devices_without_a_position_have_no_cluster(spark):
+    readings = spark.createDataFrame([("a", "1", "2"), ("a", "3", "4"), ("b", "Weird", "2"), ("c", "95", "1")],
+                                     "deviceID string, latitude string, longitude string")
+    found = {r.deviceID: (r.latitude, r.readings, r.cluster) for r in cluster_devices(device_locations(readings)).collect()}
+    assert found == {"a": (2.0, 2, 0), "b": (None, 0, None), "c": (None, 0, None)}
+
+
 def test_clusters_assign_nearest_centre(spark, sf001):
-    rows = telemetry.device_location_clusters(spark, sf001).collect()
+    rows = [r for r in telemetry.device_location_clusters(spark, sf001).collect() if r.cluster is not None]
     centres = {r.cluster: (r.center_latitude, r.center_longitude) for r in rows}
     for r in rows:
         d = {c: math.dist((r.latitude, r.longitude), xy) for c, xy in centres.items()}
