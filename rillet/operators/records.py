@@ -36,6 +36,23 @@ def partition_replay(records: DataFrame, topic: str, partition: int) -> DataFram
     return global_row_number(decoded(one), ["offset"], "position")
 
 
+def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """How far each group trails every partition of the topics it reads.
+
+    The latest commit of a partition holds, even if an earlier one was higher. A partition is known
+    from a record or from any group's commit. Without a commit a group starts at the earliest record.
+    """
+    place = ["topic", "partition"]
+    latest = commits.groupBy("group_id", *place).agg(
+        F.max_by("committed_offset", F.struct("commit_time", "committed_offset")).alias("committed_offset"))
+    ends = records.groupBy(*place).agg(F.max("offset").alias("newest_offset"), F.min("offset").alias("_oldest"))
+    partitions = ends.select(*place).union(latest.select(*place)).distinct()
+    read = latest.select("group_id", "topic").distinct().join(partitions, "topic")
+    known = read.join(latest, ["group_id", *place], "left").join(ends, place, "left")
+    lag = F.col("newest_offset") + 1 - F.coalesce("committed_offset", "_oldest")
+    return known.select("group_id", *place, "committed_offset", "newest_offset", lag.alias("lag"))
+
+
 def poll_summary(records: DataFrame) -> DataFrame:
     """Per (topic, partition): records read, the highest offset and its value."""
     return (records.groupBy("topic", "partition")

@@ -47,6 +47,13 @@ def scan_first_rows(spark: SparkSession, root: str, limit: int = 10) -> DataFram
     return cells.first_rows(_current(spark, root), limit)
 
 
+def scan_range_first_rows(spark: SparkSession, root: str, start: str = "1", stop: str = "9",
+                          columns: tuple[str, ...] = ("cf1:c1", "cf1:c2", "cf2:c1", "cf2:raw:oracle"), limit: int = 10) -> DataFrame:
+    """The first rows of a key range that have any of the chosen columns, with those cells."""
+    in_range = cells.key_range(_changes(spark, root), start, stop)
+    return cells.first_rows(cells.current_cells(cells.columns(in_range, list(columns))), limit)
+
+
 def get_rows_by_key(spark: SparkSession, root: str,
                     keys: tuple[str, ...] = ("0", "1", "10", "config:global", "no-such-row")) -> DataFrame:
     """All current cells of a list of exact row keys."""
@@ -186,6 +193,13 @@ SELECT k.row_rank::INTEGER AS row_rank, c.row_key, c.family, c.qualifier, c.valu
 FROM current c JOIN k USING (row_key) WHERE k.row_rank <= 10
 """
 
+SCAN_RANGE_FIRST_ROWS_SQL = f"""
+WITH {_CURRENT_SQL},
+c AS (SELECT *, dense_rank() OVER (ORDER BY row_key) AS row_rank FROM current
+      WHERE row_key >= '1' AND row_key < '9' AND family || ':' || qualifier IN ('cf1:c1', 'cf1:c2', 'cf2:c1', 'cf2:raw:oracle'))
+SELECT row_rank::INTEGER AS row_rank, row_key, family, qualifier, value FROM c WHERE row_rank <= 10
+"""
+
 GET_ROWS_BY_KEY_SQL = f"""
 WITH {_CURRENT_SQL}
 SELECT row_key, family, qualifier, value FROM current

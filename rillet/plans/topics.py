@@ -47,13 +47,22 @@ def poll_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     return rec.poll_summary(_records(spark, root))
 
 
+def consumer_lag_per_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Each consumer group's distance from the newest record of every partition it reads."""
+    prepare(spark)
+    topics = [read_table(spark, root, name).select("topic", "partition", "offset") for name in ("log_records", "enriched_events", "device_records")]
+    return rec.consumer_lag(read_table(spark, root, "consumer_offsets"), topics[0].union(topics[1]).union(topics[2]))
+
+
 def topic_compaction_latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     """What log compaction keeps of the device topic: the latest record per key."""
-    return rec.compact(_records(spark, root, "device_records"))
+    prepare(spark)
+    return rec.compact(read_table(spark, root, "device_records"))  # copies of a record cannot change the latest
 
 
 def produce_consume_audit(spark: SparkSession, root: str) -> DataFrame:
     """Lines written to log files against records consumed from the topic, per host and minute."""
+    prepare(spark)
     produced = read_table(spark, root, "access_lines").select(
         "host", rec.line_minute(F.col("value")).alias("minute"))
     consumed = _records(spark, root).select(
@@ -148,6 +157,20 @@ SELECT topic, "partition", count(*) AS records, max("offset") AS last_offset,
 FROM rec GROUP BY ALL
 """
 
+CONSUMER_LAG_PER_PARTITION_SQL = """
+WITH r AS (
+  SELECT topic, "partition", max("offset") AS newest, min("offset") AS oldest
+  FROM (SELECT topic, "partition", "offset" FROM log_records UNION ALL SELECT topic, "partition", "offset" FROM enriched_events
+        UNION ALL SELECT topic, "partition", "offset" FROM device_records) GROUP BY ALL
+),
+c AS (SELECT group_id, topic, "partition", arg_max(committed_offset, commit_time) AS committed FROM consumer_offsets GROUP BY ALL),
+p AS (SELECT topic, "partition" FROM r UNION SELECT topic, "partition" FROM c)
+SELECT g.group_id, topic, "partition", committed AS committed_offset, newest AS newest_offset,
+       newest + 1 - coalesce(committed, oldest) AS lag
+FROM (SELECT DISTINCT group_id, topic FROM c) g JOIN p USING (topic)
+LEFT JOIN c USING (group_id, topic, "partition") LEFT JOIN r USING (topic, "partition")
+"""
+
 PRODUCE_CONSUME_AUDIT_SQL = f"""
 WITH {_RECORDS_SQL},
 p AS (

@@ -57,26 +57,24 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs, from ``spark.checkpoint.dir``.
 
     On a cluster this must name a shared file system. Only a local-mode session without the
-    setting gets a fresh folder of its own, which is then recorded in the session.
+    setting gets a fresh folder of its own, which its Spark context then keeps.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if context.getCheckpointDir():
+            return context.getCheckpointDir()
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and job outputs")
         root = tempfile.mkdtemp(prefix="rillet-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the work root that no earlier run used, for one job's outputs."""
-    root = work_root(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
-    return path
+    """A path under the work root that no earlier run used, for one job's outputs."""
+    return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ["access_lines", "ip_ranges", "ua_rules", "log_records", "enriched_events", "device_records",
-          "stock_eod_lines", "ohlcv_lines", "cell_changes"]
+          "stock_eod_lines", "ohlcv_lines", "cell_changes", "consumer_offsets"]
 
 
 def data_root() -> str:

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 from rillet.operators import cells
 from rillet.operators.numbering import global_row_number
 
-# A made-up put/delete sequence on table rows 1, 2 and 3 of family cf1, with a repeated change.
+# Invented for these tests: changes to a catalogue of books, one of them repeated.
 SEQUENCE = [
-    ("1", "cf1", "c1", 1, "put", "v1"), ("1", "cf1", "c2", 2, "put", "v2"), ("1", "cf1", "c3", 3, "put", "v3"),
-    ("1", "cf1", "c4", 4, "put", "v3"), ("2", "cf1", "y1", 5, "put", "yv1"), ("3", "cf1", "x1", 6, "put", "xv1"),
-    ("3", "cf1", "x2", 7, "put", "xv2"), ("1", "cf1", "c1", 8, "put", "cv1"), ("1", "cf1", "c1", 8, "put", "cv1"),
-    ("1", "cf1", "c1", 9, "delete", None), ("2", "cf1", "gone", 10, "delete", None),
-    ("10", "cf1", "a", 11, "put", ""), ("10", "cf2", "raw:oracle:x", 12, "put", "p"),
-    ("9", "cf1", "a", 13, "put", "old"), ("9", "cf1", "a", 14, "delete", None), ("9", "cf1", "a", 15, "put", "back"),
+    ("12", "cf1", "title", 1, "put", "Blue"), ("5", "cf2", "tag:de", 2, "put", "neu"), ("12", "cf1", "title", 3, "put", "Green"),
+    ("12", "cf1", "pages", 4, "put", "310"), ("5", "cf1", "title", 5, "put", ""), ("5", "cf1", "pages", 6, "delete", None),
+    ("12", "cf1", "title", 3, "put", "Green"), ("5", "cf2", "tag:de", 7, "delete", None), ("5", "cf2", "tag:de", 8, "put", "alt"),
+    ("40", "cf1", "pages", 9, "put", "88"), ("40", "cf1", "pages", 10, "delete", None), ("40", "cf2", "tag:fr", 11, "put", "vu"),
 ]
 SCHEMA = "row_key string, family string, qualifier string, seq long, op string, value string"
 
@@ -25,35 +23,33 @@ def _changes(spark):
 
 def test_apply_changes(spark):
     got = {(r.row_key, r.qualifier): r.value for r in cells.current_cells(_changes(spark)).collect()}
-    assert got == {("1", "c2"): "v2", ("1", "c3"): "v3", ("1", "c4"): "v3", ("2", "y1"): "yv1",
-                   ("3", "x1"): "xv1", ("3", "x2"): "xv2", ("10", "a"): "", ("10", "raw:oracle:x"): "p",
-                   ("9", "a"): "back"}
+    assert got == {("12", "title"): "Green", ("12", "pages"): "310", ("5", "title"): "", ("5", "tag:de"): "alt", ("40", "tag:fr"): "vu"}
 
 
 def test_versions_after_delete(spark):
-    rows = cells.cell_versions(_changes(spark), 3).collect()
-    got = {(r.row_key, r.qualifier, r.version): r.value for r in rows}
-    assert ("1", "c1", 1) not in got
-    assert got[("9", "a", 1)] == "back" and ("9", "a", 2) not in got
+    got = {(r.row_key, r.qualifier, r.version): r.value for r in cells.cell_versions(_changes(spark), 3).collect()}
+    assert (got[("12", "title", 1)], got[("12", "title", 2)]) == ("Green", "Blue") and ("12", "title", 3) not in got
+    assert got[("5", "tag:de", 1)] == "alt" and ("5", "tag:de", 2) not in got
+    assert ("40", "pages", 1) not in got
 
 
 def test_as_of_and_rows_view(spark):
-    before = {(r.row_key, r.qualifier): r.value for r in cells.as_of(_changes(spark), 8).collect()}
-    assert before[("1", "c1")] == "cv1"
+    before = {(r.row_key, r.qualifier): r.value for r in cells.as_of(_changes(spark), 6).collect()}
+    assert before[("5", "tag:de")] == "neu"
     view = {r.row_key: (r.cells, r.n_cells) for r in cells.rows_view(cells.current_cells(_changes(spark))).collect()}
-    assert view["10"] == ({"cf1:a": "", "cf2:raw:oracle:x": "p"}, 2)
+    assert view["5"] == ({"cf1:title": "", "cf2:tag:de": "alt"}, 2)
 
 
 def test_scans_in_byte_order(spark):
     current = cells.current_cells(_changes(spark))
-    assert sorted({r.row_key for r in cells.key_range(current, "10", "2").collect()}) == ["10"]
+    assert sorted({r.row_key for r in cells.key_range(current, "12", "5").collect()}) == ["12", "40"]
     first = cells.first_rows(current, 2).collect()
-    assert sorted({(r.row_rank, r.row_key) for r in first}) == [(1, "1"), (2, "10")]
-    cols = cells.columns(current, ["cf2:raw:oracle:x", "cf1:c2"]).collect()
-    assert sorted((r.row_key, r.qualifier) for r in cols) == [("1", "c2"), ("10", "raw:oracle:x")]
-    assert cells.qualifier_prefix(current, "raw").count() == 1
-    ranged = cells.qualifier_range(current, "c1", "c3", F.col("value").startswith("v")).collect()
-    assert [r.qualifier for r in ranged] == ["c2"]
+    assert sorted({(r.row_rank, r.row_key) for r in first}) == [(1, "12"), (2, "40")]
+    cols = cells.columns(current, ["cf2:tag:de", "cf1:pages"]).collect()
+    assert sorted((r.row_key, r.qualifier) for r in cols) == [("12", "pages"), ("5", "tag:de")]
+    assert cells.qualifier_prefix(current, "tag").count() == 2
+    ranged = cells.qualifier_range(current, "pages", "u", F.col("value").startswith("G")).collect()
+    assert [r.qualifier for r in ranged] == ["title"]
 
 
 def test_global_numbering_across_partitions(spark):
