@@ -29,13 +29,13 @@ def cluster_devices(points: DataFrame, k: int = 4, tol: float = 1e-4, seed: int
     """``points`` plus ``cluster`` and its centre (``center_latitude``, ``center_longitude``)."""
     points = materialize(points, "device-positions")
     placed = points.where("latitude IS NOT NULL")
-    n = placed.count()
     nowhere = points.where("latitude IS NULL").selectExpr(
         "*", "CAST(NULL AS int) cluster", "CAST(NULL AS double) center_latitude", "CAST(NULL AS double) center_longitude")
-    if not n:
-        return nowhere
+    positions = placed.select("latitude", "longitude").distinct().count()
+    if positions < 2:  # k-means needs two; a single position is its own centre
+        return placed.selectExpr("*", "0 cluster", "latitude center_latitude", "longitude center_longitude").unionByName(nowhere)
     assembled = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(placed)
-    model = KMeans(k=max(2, min(k, n)), maxIter=2**31 - 1, tol=tol, seed=seed,
+    model = KMeans(k=max(2, min(k, positions)), maxIter=2**31 - 1, tol=tol, seed=seed,
                    featuresCol="features", predictionCol="cluster").fit(assembled)
     centres = points.sparkSession.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
