@@ -20,15 +20,16 @@ PUT = "put"
 DELETE = "delete"
 
 
-def current_cells(changes: DataFrame) -> DataFrame:
+def current_cells(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The live cells: ``row_key, family, qualifier, value, seq`` of each cell's last change, when a put.
+    ``keep`` names columns that depend on the row key alone; they come first.
 
     ``max_by`` is combined per task before the shuffle, so a much-rewritten cell sends one
     partial result per task, not all of its changes.
     """
-    last = changes.groupBy(*CELL).agg(F.max_by(F.struct("op", "value", "seq"), "seq").alias("c"))
+    last = changes.groupBy(*keep, *CELL).agg(F.max_by(F.struct("op", "value", "seq"), "seq").alias("c"))
     return last.where(F.col("c.op") == F.lit(PUT)).select(
-        *CELL, F.col("c.value").alias("value"), F.col("c.seq").alias("seq"))
+        *keep, *CELL, F.col("c.value").alias("value"), F.col("c.seq").alias("seq"))
 
 
 def as_of(changes: DataFrame, seq: int) -> DataFrame:
@@ -71,15 +72,16 @@ def rows_view(cells: DataFrame, key: str = "row_key", name: Column | None = None
             .withColumn(count_name, F.size("cells")))
 
 
-def first_rows(cells: DataFrame, limit: int = 10) -> DataFrame:
-    """All cells of the first ``limit`` row keys in byte order, with each key's ``row_rank``.
+def first_rows(changes: DataFrame, limit: int = 10) -> DataFrame:
+    """All live cells of the first ``limit`` row keys in byte order, with each key's ``row_rank``.
 
-    The limit counts rows, not cells. The top keys come from a per-task top-k merge, and the
-    (at most ``limit``) chosen keys are broadcast back to the cells.
+    The limit counts rows, not cells. The top keys come from a per-task top-k merge. The (at most
+    ``limit``) chosen keys are broadcast back to the changes, so only those rows' values are aggregated.
     """
-    keys = cells.select("row_key").distinct().orderBy("row_key").limit(limit)
+    keys = current_cells(changes).select("row_key").distinct().orderBy("row_key").limit(limit)
     ranked = keys.withColumn("row_rank", F.row_number().over(Window.orderBy("row_key")).cast("int"))
-    return cells.join(F.broadcast(ranked), "row_key").select("row_rank", *CELL, "value")
+    chosen = changes.join(F.broadcast(ranked), "row_key")
+    return current_cells(chosen, keep=("row_rank",)).select("row_rank", *CELL, "value")
 
 
 def get_rows(cells: DataFrame, keys: list[str]) -> DataFrame:
@@ -122,9 +124,11 @@ def qualifier_range(cells: DataFrame, start: str, stop: str, value_filter: Colum
     return cells.where(cond)
 
 
-def to_cells(df: DataFrame, key: Column, family: str, columns_by_qualifier: dict[str, Column]) -> DataFrame:
-    """Named columns of each row as text cells of one family: ``row_key, family, qualifier, value``."""
+def to_cells(df: DataFrame, key: Column, family: str, columns_by_qualifier: dict[str, Column],
+             keep: tuple[str, ...] = ()) -> DataFrame:
+    """Named columns of each row as text cells of one family: ``row_key, family, qualifier, value``.
+    The columns ``keep`` of a row follow on each of its cells."""
     entries = F.array(*[F.struct(F.lit(q).alias("qualifier"), c.cast("string").alias("value"))
                         for q, c in columns_by_qualifier.items()])
-    return (df.select(key.alias("row_key"), F.inline(entries))
-            .select("row_key", F.lit(family).alias("family"), "qualifier", "value"))
+    return (df.select(key.alias("row_key"), *keep, F.inline(entries))
+            .select("row_key", F.lit(family).alias("family"), "qualifier", "value", *keep))

@@ -44,14 +44,14 @@ def cell_rows_view(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_first_rows(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     """The first ten rows of the table in key byte order, with all their cells."""
-    return cells.first_rows(_current(spark, root), limit)
+    return cells.first_rows(_changes(spark, root), limit)
 
 
 def scan_range_first_rows(spark: SparkSession, root: str, start: str = "1", stop: str = "9",
                           columns: tuple[str, ...] = ("cf1:c1", "cf1:c2", "cf2:c1", "cf2:raw:oracle"), limit: int = 10) -> DataFrame:
     """The first rows of a key range that have any of the chosen columns, with those cells."""
     in_range = cells.key_range(_changes(spark, root), start, stop)
-    return cells.first_rows(cells.current_cells(cells.columns(in_range, list(columns))), limit)
+    return cells.first_rows(cells.columns(in_range, list(columns)), limit)
 
 
 def get_rows_by_key(spark: SparkSession, root: str,

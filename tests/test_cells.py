@@ -43,7 +43,7 @@ def test_as_of_and_rows_view(spark):
 def test_scans_in_byte_order(spark):
     current = cells.current_cells(_changes(spark))
     assert sorted({r.row_key for r in cells.key_range(current, "12", "5").collect()}) == ["12", "40"]
-    first = cells.first_rows(current, 2).collect()
+    first = cells.first_rows(_changes(spark), 2).collect()
     assert sorted({(r.row_rank, r.row_key) for r in first}) == [(1, "12"), (2, "40")]
     cols = cells.columns(current, ["cf2:tag:de", "cf1:pages"]).collect()
     assert sorted((r.row_key, r.qualifier) for r in cols) == [("12", "pages"), ("5", "tag:de")]
