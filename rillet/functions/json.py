@@ -60,5 +60,12 @@ def as_text(v: Column) -> Column:
     return F.when(is_string(v), as_string(v)).otherwise(F.to_json(v))
 
 
+def number_as_written(v: Column, name: str, text: Column) -> Column:
+    """A number's own digits (``12.50``, ``1E2``) from the document's ``text``, where ``name`` is its key."""
+    written = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    equal = F.filter(written, lambda number: number.try_cast("double") == as_double(v))
+    return F.coalesce(F.try_element_at(equal, F.lit(-1)), F.to_json(v))
+
+
 def as_double(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")

@@ -14,20 +14,29 @@ from pyspark.sql import functions as F
 
 from rillet.functions import json as J
 from rillet.functions.time import epoch_millis_to_timestamp, iso_millis, seconds_between
+from rillet.operators.cells import PUT, to_cells
 
 MISSING_TEXT = "Weird"
 READING_COLUMNS = ["row_key", "deviceID", "temperature", "latitude", "longitude", "time"]
 RECORD_ORDER = ["timestamp", "partition", "offset"]
+FAMILY = "data"
+# Columns of the device table: a cell's changes are ordered by their record's place in the topic.
+CHANGE_COLUMNS = ("row_key STRING, family STRING, qualifier STRING, "
+                  "seq STRUCT<timestamp: TIMESTAMP, partition: INT, offset: BIGINT>, op STRING, value STRING")
 
 
-def _text_or_weird(v):
-    return F.when(J.is_missing_or_null(v), F.lit(MISSING_TEXT)).otherwise(J.as_text(v))
+def _coordinate(location, name: str):
+    """Text as given, a number as written; ``Weird`` when missing."""
+    v = J.at(location, f"$.{name}")
+    return (F.when(J.is_missing_or_null(v), F.lit(MISSING_TEXT))
+            .when(J.is_number(v), J.number_as_written(v, name, F.col("value_text"))).otherwise(J.as_text(v)))
 
 
 def flatten_readings(records: DataFrame) -> DataFrame:
     """Records plus ``value_text``, ``reason`` (NULL when accepted) and the flat reading columns:
     ``row_key``, ``deviceID``, ``temperature`` (truncated toward zero), ``temperature_raw``,
-    ``latitude``, ``longitude``, ``time`` (ISO text) and ``reading_time``."""
+    ``latitude``, ``longitude``, ``time`` (ISO text) and ``reading_time``. A time of up to 18 digits is
+    accepted; both time columns are NULL where it lies beyond the year 9999."""
     raw = F.col("value").cast("string")
     staged = records.select("*", F.make_valid_utf8(raw).alias("value_text"), F.is_valid_utf8(raw).alias("_utf8"))
     staged = staged.withColumn("_doc", F.when(F.col("_utf8"), J.parse_object(F.col("value_text"))))
@@ -58,8 +67,8 @@ def flatten_readings(records: DataFrame) -> DataFrame:
         F.when(ok, device_id).alias("deviceID"),
         F.when(ok, temp_int).alias("temperature"),
         F.when(ok, J.as_double(temp)).alias("temperature_raw"),
-        F.when(ok, _text_or_weird(J.at(doc, "$.data.location.latitude"))).alias("latitude"),
-        F.when(ok, _text_or_weird(J.at(doc, "$.data.location.longitude"))).alias("longitude"),
+        F.when(ok, _coordinate(location, "latitude")).alias("latitude"),
+        F.when(ok, _coordinate(location, "longitude")).alias("longitude"),
         F.when(ok, iso_millis(reading_time)).alias("time"),
         F.when(ok, reading_time).alias("reading_time"))
 
@@ -72,6 +81,22 @@ def rejected(flat: DataFrame) -> DataFrame:
     return flat.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value_text", "reason")
 
 
+def as_cells(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Five text cells of family ``data`` for each reading."""
+    return to_cells(readings, F.col("row_key"), FAMILY, {q: F.col(q) for q in READING_COLUMNS[1:]}, keep)
+
+
+def as_changes(readings: DataFrame) -> DataFrame:
+    """Readings with their record's columns as puts to a table of ``CHANGE_COLUMNS``."""
+    return as_cells(readings.withColumn("seq", F.struct(*RECORD_ORDER)), keep=("seq",)).withColumn("op", F.lit(PUT))
+
+
+def first_deliveries(readings: DataFrame) -> DataFrame:
+    """The first record of each row key, with all its columns."""
+    first = readings.groupBy("row_key").agg(F.min_by(F.struct(*readings.columns), F.struct(*RECORD_ORDER)).alias("r"))
+    return first.select("r.*")
+
+
 PICKED_COLUMNS = ["deviceID", "temperature", "temperature_raw", "latitude", "longitude", "time", "reading_time"]
 
 

@@ -250,17 +250,13 @@ def device_location_clusters(spark: SparkSession, root: str, k: int = 4) -> Data
     return cluster_devices(device_locations(readings), k=k)
 
 
-DEVICE_FAMILY = "data"
 COUNTER_FAMILY = "metrics"
 
 
 def device_cells(spark: SparkSession, root: str) -> DataFrame:
     """The device table as stored: the winning reading of each row key as text cells of family
     ``data`` (qualifiers ``deviceID``, ``temperature``, ``latitude``, ``longitude``, ``time``)."""
-    from rillet.operators.cells import to_cells
-    winners = _winners(spark, root)
-    return to_cells(winners, F.col("row_key"), DEVICE_FAMILY,
-                    {q: F.col(q) for q in ("deviceID", "temperature", "latitude", "longitude", "time")})
+    return devices.as_cells(_winners(spark, root))
 
 
 def country_count_cells(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,17 @@ def test_device_reasons_and_fields(spark):
     assert flat[11].value_text == "�" + '{"data":{}}'
 
 
+def test_numbers_as_written_and_far_times(spark):
+    """Made-up documents: coordinates as numbers, and a time of 18 digits."""
+    docs = ['{"data":{"deviceId":"d","temperature":21.9999999999,"location":{"latitude":12.50,"longitude": 1E2},"time":"1"}}',
+            '{"latitude":9,"data":{"deviceId":"d","temperature":1,"location":{"longitude":-0.10,"latitude":7},"time":"999999999999999999"}}']
+    rows = spark.createDataFrame([(i, doc.encode()) for i, doc in enumerate(docs)], "offset int, value binary")
+    near, far = devices.flatten_readings(rows).orderBy("offset").collect()
+    assert (near.temperature, near.latitude, near.longitude) == (21, "12.50", "1E2")
+    assert (far.latitude, far.longitude) == ("7", "-0.10")
+    assert far.reason is None and far.row_key == "d-999999999999999999" and far.time is None and far.reading_time is None
+
+
 def test_latest_and_first_delivery(spark):
     doc = '{{"data":{{"deviceId":"d","temperature":{t},"location":{{}},"time":"5"}}}}'
     recs = _records(spark, [doc.format(t=t).encode() for t in (1, 2, 3)])
