@@ -73,15 +73,17 @@ def compact(records: DataFrame) -> DataFrame:
                     F.col("r.timestamp").alias("timestamp"), decode_utf8("r.value").alias("value_text")))
 
 
-def first_copies(records: DataFrame) -> DataFrame:
-    """One row per message (equal key and value bytes, NULL keys equal): the copy with the
+def earliest_copies(records: DataFrame) -> DataFrame:
+    """One record per message (equal key and value bytes, NULL keys equal): the copy with the
     smallest (timestamp, partition, offset)."""
-    order = F.struct("timestamp", "partition", "offset")
-    first = (records.groupBy("key", "value")
-             .agg(F.min_by(F.struct("partition", "offset", "timestamp"), order).alias("r")))
-    return first.select(F.col("r.partition").alias("partition"), F.col("r.offset").alias("offset"),
-                        F.col("r.timestamp").alias("timestamp"), decode_utf8("key").alias("key_text"),
-                        decode_utf8("value").alias("value_text"))
+    first = records.groupBy("key", "value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("r"))
+    return first.select("key", "value", "r.partition", "r.offset", "r.timestamp")
+
+
+def first_copies(records: DataFrame) -> DataFrame:
+    """``earliest_copies`` with key and value as text."""
+    return earliest_copies(records).select("partition", "offset", "timestamp", decode_utf8("key").alias("key_text"),
+                                           decode_utf8("value").alias("value_text"))
 
 
 def audit(produced: DataFrame, consumed: DataFrame) -> DataFrame:

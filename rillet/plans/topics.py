@@ -13,7 +13,7 @@ from rillet.operators import traffic
 from rillet.operators.geo import with_country
 from rillet.operators.weblogs import parse_access_log
 from rillet.session import prepare
-from rillet.sources.tables import read_records, read_table
+from rillet.sources.tables import RECORD_KEY, distinct_records, read_records, read_table
 
 LOG_TOPIC = "web_access"
 
@@ -25,9 +25,10 @@ def _records(spark: SparkSession, root: str, name: str = "log_records") -> DataF
 
 def department_traffic_tumbling(spark: SparkSession, root: str) -> DataFrame:
     """Visits per department in 20 s tumbling windows on the record timestamp."""
-    lines = _records(spark, root).select(decode_utf8("value").alias("value"), "timestamp")
-    visits = traffic.department_visits(lines, time=F.col("timestamp"))
-    return traffic.tumbling_counts(visits)
+    prepare(spark)
+    lines = read_table(spark, root, "log_records").select(*RECORD_KEY, decode_utf8("value").alias("value"), "timestamp")
+    visits = traffic.department_visits(lines, time=F.col("timestamp"), keep=RECORD_KEY)
+    return traffic.tumbling_counts(distinct_records(visits))  # copies go once the lines are parsed, so no line is shuffled
 
 
 def replay_topic_from_earliest(spark: SparkSession, root: str) -> DataFrame:
@@ -65,9 +66,9 @@ def produce_consume_audit(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     produced = read_table(spark, root, "access_lines").select(
         "host", rec.line_minute(F.col("value")).alias("minute"))
-    consumed = _records(spark, root).select(
-        decode_utf8("key").alias("host"), rec.line_minute(decode_utf8("value")).alias("minute"))
-    return rec.audit(produced, consumed)
+    consumed = read_table(spark, root, "log_records").select(
+        *RECORD_KEY, decode_utf8("key").alias("host"), rec.line_minute(decode_utf8("value")).alias("minute"))
+    return rec.audit(produced, distinct_records(consumed))
 
 
 def drop_redelivered_records(spark: SparkSession, root: str) -> DataFrame:
@@ -78,16 +79,17 @@ def drop_redelivered_records(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per host and hour of arrival: records, the largest delay and approximate delay percentiles."""
-    lines = _records(spark, root).select("key", "timestamp", decode_utf8("value").alias("value"))
-    parsed = parse_access_log(lines, keep=["key", "timestamp"])
+    prepare(spark)
+    lines = read_table(spark, root, "log_records").select(*RECORD_KEY, "key", "timestamp", decode_utf8("value").alias("value"))
+    parsed = parse_access_log(lines, keep=[*RECORD_KEY, "key", "timestamp"])
     # Unparsed lines get a NULL delay, which every aggregate skips; hours with none are dropped
     # afterwards rather than by a filter the optimizer would push below the parsing.
     delay = F.when(F.col("parsed"), seconds_between(F.col("timestamp"), F.col("event_time")))
-    delays = parsed.select(decode_utf8("key").alias("host"), F.date_trunc("hour", "timestamp").alias("hour"),
+    delays = parsed.select(*RECORD_KEY, decode_utf8("key").alias("host"), F.date_trunc("hour", "timestamp").alias("hour"),
                            delay.alias("delay"))
     # Rank error at most records / 1,000, a tenth of the 1% allowed.
     q = F.percentile_approx("delay", [0.5, 0.99], 1_000)
-    return (delays.groupBy("host", "hour")
+    return (distinct_records(delays).groupBy("host", "hour")
             .agg(F.count("delay").alias("records"), F.max("delay").alias("max_delay"), q.alias("_q"))
             .where(F.col("records") > 0)
             .select("host", "hour", "records", "max_delay",

@@ -59,3 +59,26 @@ def test_aggregates_combine_before_the_shuffle(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "partial_" in plan
+
+
+@pytest.mark.parametrize("job", [topics.department_traffic_tumbling, topics.produce_consume_audit, topics.ingest_delay_quantiles],
+                         ids=lambda j: j.__name__)
+def test_no_line_is_shuffled_to_remove_copies(spark, sf001, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffles = [node for node in _nodes(plan) if node.nodeName() == "Exchange"]
+    assert shuffles and not any(name.split("#")[0] == "value" for node in shuffles for name in _output(node))
+
+
+def _nodes(plan):
+    yield plan
+    children = plan.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
+def _output(node) -> list[str]:
+    return [node.output().apply(i).toString() for i in range(node.output().size())]
