@@ -9,6 +9,9 @@ table property. Creation is idempotent for both the database and the table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rillet.operators.cells import CELL, PUT, current_cells
 
 CHANGE_COLUMNS = "row_key STRING, family STRING, qualifier STRING, seq BIGINT, op STRING, value STRING"
 
@@ -45,6 +48,20 @@ def put_cells(cells: DataFrame, table: str) -> None:
     cells.select("row_key", "family", "qualifier", "seq", "op", "value").write.insertInto(table)
 
 
+def load_cells(cells: DataFrame, table: str) -> None:
+    """Put ``cells`` (row_key, family, qualifier, value) into the target, as one load.
+
+    Only cells whose value isn't stored yet are written, so loading the same cells again changes nothing.
+    """
+    spark = cells.sparkSession
+    require_table(spark, table)
+    last = spark.table(table).agg(F.max("seq")).first()[0] or 0
+    stored = current_cells(spark.table(table)).alias("stored")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in (*CELL, "value")]
+    new = cells.alias("new").join(stored, same, "left_anti")
+    put_cells(new.select(*CELL, F.lit(last + 1).cast("long").alias("seq"), F.lit(PUT).alias("op"), "value"), table)
+
+
 def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
     return spark.sql(f"SHOW TABLES IN `{namespace}`")
 

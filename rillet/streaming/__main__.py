@@ -9,6 +9,8 @@ input present has been processed).
     python -m rillet.streaming archive --logs /logs/rotated --archive /archive/logs --checkpoint /ckpt/archive
     python -m rillet.streaming log-country-counters --logs /logs/rotated --lookups /data/shop \\
         --table /tables/country --checkpoint /ckpt/flow --servers broker:9092
+    python -m rillet.streaming topic-department-traffic --servers broker:9092 --checkpoint /ckpt/topic-dept
+    python -m rillet.streaming replay --servers broker:9092 --topic web_access --output /replay --checkpoint /ckpt/replay
 """
 
 from __future__ import annotations
@@ -37,6 +39,18 @@ def _parser() -> argparse.ArgumentParser:
     dept.add_argument("--checkpoint", required=True)
     dept.add_argument("--changes", help="folder for each trigger's changed totals (default: console)")
 
+    topic = jobs.add_parser("topic-department-traffic", help="tumbling department counts from a topic of log lines")
+    topic.add_argument("--servers", required=True)
+    topic.add_argument("--topic", default="web_access")
+    topic.add_argument("--checkpoint", required=True)
+    topic.add_argument("--changes", help="folder for each trigger's changed totals (default: console)")
+
+    replay = jobs.add_parser("replay", help="write a topic's records from the earliest on, resuming after a stop")
+    replay.add_argument("--servers", required=True)
+    replay.add_argument("--topic", required=True)
+    replay.add_argument("--output", required=True)
+    replay.add_argument("--checkpoint", required=True)
+
     country = jobs.add_parser("country-counters", help="running visits per minute and country from a topic")
     country.add_argument("--servers", required=True)
     country.add_argument("--topic", default="web_access_enriched")
@@ -73,6 +87,13 @@ def start(args: argparse.Namespace, spark: SparkSession):
     if args.job == "department-traffic":
         sink = {"changes_path": args.changes} if args.changes else {}
         return pipelines.department_traffic(follow_logs(spark, args.logs), args.checkpoint, available_now=now, **sink)
+    if args.job == "topic-department-traffic":
+        sink = {"changes_path": args.changes} if args.changes else {}
+        records = kafka.subscribe(spark, args.servers, args.topic)
+        return pipelines.tumbling_department_traffic(records, args.checkpoint, available_now=now, dedup=None, **sink)
+    if args.job == "replay":
+        records = kafka.subscribe(spark, args.servers, args.topic, starting_offsets="earliest")
+        return pipelines.replay_topic(records, args.output, args.checkpoint, available_now=now)
     if args.job == "country-counters":
         records = kafka.subscribe(spark, args.servers, args.topic, starting_offsets="earliest")
         return pipelines.country_counters(records, CounterTable(args.table), args.checkpoint,

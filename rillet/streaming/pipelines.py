@@ -17,7 +17,7 @@ from rillet.functions.accesslog import parse_failure_reason
 from rillet.functions.text import decode_utf8
 from rillet.operators import countries, devices, records, traffic
 from rillet.operators.enrich import enrich, enriched_json
-from rillet.sources.catalog import require_table
+from rillet.sources.catalog import put_cells, require_table
 from rillet.sources.tables import RECORD_KEY
 from rillet.streaming.batches import write_batch
 from rillet.streaming.counters import CounterTable
@@ -180,12 +180,14 @@ def publish_enriched(lines: DataFrame, ranges: DataFrame, rules: list, servers:
 def device_upserts(topic_records: DataFrame, table: str, readings_path: str, checkpoint: str,
                    rejects_path: str | None = None, on_conflict: str = "overwrite",
                    trigger: str = DEVICE_TRIGGER, available_now: bool = False) -> StreamingQuery:
-    """Flatten device readings and store them under ``readings_path`` by batch; readers take
-    one reading per row key (``device_readings_view``). Each batch first checks that the
-    catalog table ``table`` exists and fails otherwise.
+    """Flatten device readings and put each into the catalog table ``table`` as text cells.
+
+    The table must exist, with ``devices.CHANGE_COLUMNS``; a batch fails otherwise. The readings are
+    also stored under ``readings_path`` by batch; ``device_readings_view`` takes one per row key.
 
     ``on_conflict='overwrite'`` keeps every accepted reading (the latest wins on read);
-    ``'ignore'`` writes only keys absent from earlier batches, so the first reading stays.
+    ``'ignore'`` writes only the first reading of keys absent from earlier batches. A batch that is
+    replayed after a crash repeats changes of the table, which leaves its cells as they are.
     """
     if on_conflict not in ("overwrite", "ignore"):
         raise ValueError("on_conflict must be 'overwrite' or 'ignore'")
@@ -200,7 +202,9 @@ def device_upserts(topic_records: DataFrame, table: str, readings_path: str, che
             earlier = _earlier_keys(spark, readings_path, batch_id)
             if earlier is not None:
                 accepted = accepted.join(earlier, "row_key", "left_anti")
+            accepted = devices.first_deliveries(accepted)
         write_batch(accepted, readings_path, batch_id)
+        put_cells(devices.as_changes(accepted), table)
         if rejects_path:
             write_batch(devices.rejected(batch), rejects_path, batch_id)
         batch.unpersist()
@@ -259,23 +263,32 @@ def fan_out(lines: DataFrame, archive_path: str, topic_sink, checkpoint: str, to
     return _start(lines.writeStream.foreachBatch(store), checkpoint, trigger, available_now)
 
 
-def drop_redelivered(topic_records: DataFrame, target: str, checkpoint: str, watermark: str | None = None,
-                     trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Write each message (equal key and value bytes) to ``target`` once, across restarts.
+def drop_redelivered(topic_records: DataFrame, target: str, checkpoint: str, trigger: str | None = None,
+                     available_now: bool = False) -> StreamingQuery:
+    """Store each batch's messages (equal key and value bytes) once under ``target``.
 
-    Without ``watermark`` the seen messages are kept in state for good; with one, copies
-    arriving more than ``watermark`` after the first are no longer recognised, and state
-    stays bounded.
+    A later batch may bring an earlier copy of a message, so ``delivered_messages`` chooses among the
+    batches' copies. No state is kept between batches.
     """
-    stream = topic_records
-    if watermark:
-        stream = stream.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(["key", "value"])
-    else:
-        stream = stream.dropDuplicates(["key", "value"])
-    out = stream.select("partition", "offset", "timestamp", decode_utf8("key").alias("key_text"),
-                        decode_utf8("value").alias("value_text"))
-    writer = out.writeStream.format("parquet").option("path", target)
-    return _start(writer, checkpoint, trigger, available_now)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(records.earliest_copies(batch), target, batch_id)
+
+    return _start(topic_records.writeStream.foreachBatch(store), checkpoint, trigger, available_now)
+
+
+def delivered_messages(spark, target: str) -> DataFrame:
+    """Each message that ``drop_redelivered`` stored, once: its earliest copy."""
+    return records.first_copies(spark.read.parquet(target))
+
+
+def replay_topic(topic_records: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
+                 available_now: bool = False) -> StreamingQuery:
+    """Write every record, decoded and described, to Parquet files under ``path``.
+
+    The checkpoint holds the position reached; a restart goes on from there.
+    """
+    described = records.describe(topic_records).drop("key", "value")
+    return _start(described.writeStream.format("parquet").option("path", path), checkpoint, trigger, available_now)
 
 
 def run_to_end(start: Callable[[], StreamingQuery]) -> None:

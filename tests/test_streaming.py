@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rillet.operators import traffic
 from rillet.plans import streams, telemetry, topics, weblogs
+from rillet.operators import devices
+from rillet.operators.cells import current_cells
 from rillet.sources.catalog import ensure_table
 from rillet.sources.tables import ACCESS_LINE_SCHEMA, TOPIC_RECORD_SCHEMA, read_table, stream_folder
 from rillet.streaming import pipelines
@@ -85,19 +87,23 @@ def test_device_upsert_stream_and_required_table(spark, sf001):
     with pytest.raises(Exception):
         pipelines.run_to_end(lambda: pipelines.device_upserts(records, "device_iot.missing_table", readings,
                                                               tempfile.mkdtemp(), available_now=True))
-    ensure_table(spark, "device_iot.device", ["data"], location=tempfile.mkdtemp(prefix="rillet-table-"))
-    ensure_table(spark, "device_iot.device", ["data"])
+    for table in ("device_iot.device", "device_iot.first"):
+        ensure_table(spark, table, ["data"], tempfile.mkdtemp(prefix="rillet-table-"), devices.CHANGE_COLUMNS)
     pipelines.run_to_end(lambda: pipelines.device_upserts(records, "device_iot.device", readings,
                                                           tempfile.mkdtemp(prefix="rillet-ckpt-"), available_now=True))
     view = pipelines.device_readings_view(spark, readings).collect()
     assert_same_rows(view, telemetry.device_upsert_latest(spark, sf001).collect(), "latest")
+    stored = current_cells(spark.table("device_iot.device")).drop("seq").collect()
+    assert_same_rows(stored, telemetry.device_cells(spark, sf001).collect(), "table")
 
     first = tempfile.mkdtemp(prefix="rillet-first-")
     records = stream_folder(spark, folder, TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
-    pipelines.run_to_end(lambda: pipelines.device_upserts(records, "device_iot.device", first, tempfile.mkdtemp(),
+    pipelines.run_to_end(lambda: pipelines.device_upserts(records, "device_iot.first", first, tempfile.mkdtemp(),
                                                           on_conflict="ignore", available_now=True))
     kept = pipelines.device_readings_view(spark, first, latest=False).collect()
     assert {r.row_key for r in kept} == {r.row_key for r in view}
+    stored = {(r.row_key, r.qualifier): r.value for r in current_cells(spark.table("device_iot.first")).collect()}
+    assert stored == {(r.row_key, q): str(r[q]) if r[q] is not None else None for r in kept for q in devices.READING_COLUMNS[1:]}
 
 
 def test_archive_files_hold_at_most_100_lines(spark, sf001):
@@ -153,9 +159,15 @@ def test_drop_redelivered_stream_keeps_each_message_once(spark, sf001):
     records = stream_folder(spark, folder, TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
     pipelines.run_to_end(lambda: pipelines.drop_redelivered(records, target, tempfile.mkdtemp(prefix="rillet-ckpt-"),
                                                             available_now=True))
-    got = Counter((r.key_text, r.value_text) for r in spark.read.parquet(target).collect())
-    batch = Counter((r.key_text, r.value_text) for r in topics.drop_redelivered_records(spark, sf001).collect())
-    assert got == batch
+    assert_same_rows(pipelines.delivered_messages(spark, target).collect(), topics.drop_redelivered_records(spark, sf001).collect())
+
+
+def test_replay_resumes_where_it_stopped(spark, sf001):
+    folder, out, checkpoint = _split(spark, sf001, "log_records", 2), tempfile.mkdtemp(), tempfile.mkdtemp(prefix="rillet-ckpt-")
+    records = stream_folder(spark, folder, TOPIC_RECORD_SCHEMA)
+    for _ in range(2):
+        pipelines.run_to_end(lambda: pipelines.replay_topic(records, out, checkpoint, available_now=True))
+        assert spark.read.parquet(out).count() == read_table(spark, sf001, "log_records").count()
 
 
 def test_country_counters_after_crash_between_write_and_commit(spark, sf001):
