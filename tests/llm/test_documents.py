@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from rillet.llm import byte_tokens, language_model, licenses, near_duplicates, packing, quality, quality_rules, spots, token_files
+from rillet.llm import byte_tokens, language_model, licenses, near_duplicates, packing, quality, quality_rules, spots, token_files, tokens
 from rillet.llm.words import shingle_set
 from rillet.session import new_run_dir
 
@@ -98,6 +98,19 @@ def test_token_files_round_trip(spark, documents, texts, none):
     assert token_files.read_token_files(spark, path + "-none").count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_special_tokens_in_a_text_are_plain_text(name):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer(name))
+    plain.encode_special_tokens = True
+    encoder = tokens.PieceEncoder(tokenizer(name))
+    # Made-up texts that spell special tokens, whole and in part.
+    texts = ["a <|endoftext|> b", "<|startoftext|>", "<|endoftext", "|> x", "", None, *(f"word{i} ." for i in range(500))]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
 def test_byte_tokens_round_trip(documents, texts, none):
     ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
     encoding = byte_tokens.load_encoding(ranks)
