@@ -2,18 +2,21 @@
 
 Training counts are rounded to powers of two. For a bigram of level q the filter holds the pairs
 (bigram, 1) to (bigram, q); a scorer asks for one level after another until one is missing. The
-filter is built in blocks by the cluster and broadcast. Word counts are exact: documents are held as
-chunks with a vocabulary of their own, for which each part of the word table returns the counts.
+filter is built in blocks by the cluster and grows with the text. It is broadcast in groups of blocks
+of bounded size, with one pass over the documents for each; a token is scored in the pass that holds
+its bigram's block. Word counts are exact: documents are held as chunks with a vocabulary of their
+own, for which each part of the word table returns the counts.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,15 +153,24 @@ def build_block(keys: np.ndarray, counts: np.ndarray, bits: float) -> np.ndarray
 
 
 class Filter:
-    """All blocks one after another; a key's hash names its block."""
+    """Neighbouring blocks of ``total``, from number ``first`` on; a key's hash names its block."""
 
-    def __init__(self, blocks: list[bytes]):
+    def __init__(self, blocks: list[bytes], first: int = 0, total: int | None = None):
+        self.first, self.total = first, total or len(blocks)
         self.starts = np.cumsum([0, *map(len, blocks)])
         self.data = np.frombuffer(b"".join(blocks), np.uint8)
 
+    def _block(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes % np.uint64(self.total)).astype(np.int64) - self.first
+
+    def held(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the bigrams whose block is here."""
+        block = self._block(hashes)
+        return np.flatnonzero((block >= 0) & (block < len(self.starts) - 1))
+
     def levels(self, hashes: np.ndarray) -> np.ndarray:
-        """The level of each bigram: how many probes in a row the filter confirms."""
-        block = (hashes % np.uint64(len(self.starts) - 1)).astype(np.int64)
+        """The level of each bigram held here: how many probes in a row the filter confirms."""
+        block = self._block(hashes)
         keys, start, size = short_keys(hashes), self.starts[block], (np.diff(self.starts)[block] * 8).astype(np.uint64)
         found, left = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
         while len(left):
@@ -176,12 +188,8 @@ def short_keys(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - 8 * KEY_BYTES)
 
 
-def build_filter(chunks: DataFrame, tokens: int, most_bytes: int) -> Filter:
-    """The filter of all training bigrams; never above ``most_bytes`` and a byte for each block.
-
-    A bigram has at most as many levels as occurrences, so ``tokens`` bounds the number of entries.
-    """
-    blocks, bits = tokens // BLOCK_KEYS + 1, min(BITS, 8 * most_bytes / max(tokens, 1))
+def build_filter(chunks: DataFrame, blocks: int) -> DataFrame:
+    """``block, data`` of the filter of all training bigrams, dealt into ``blocks`` by hash; empty blocks are missing."""
     sent = pa.schema([("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
     made = pa.schema([("block", pa.int64()), ("data", pa.binary())])
 
@@ -203,12 +211,24 @@ def build_filter(chunks: DataFrame, tokens: int, most_bytes: int) -> Filter:
         keys[:, :KEY_BYTES] = packed
         counts = np.concatenate([_unpack(x, "<u4") for x in table["counts"].to_pylist()])
         known, at = np.unique(keys.view("<u8").reshape(-1), return_inverse=True)
-        return _table(made, [(table["block"][0].as_py(), build_block(known, np.bincount(at, counts), bits).tobytes())])
+        return _table(made, [(table["block"][0].as_py(), build_block(known, np.bincount(at, counts), BITS).tobytes())])
+
+    return (chunks.mapInArrow(count, "block long, keys binary, counts binary").groupBy("block")
+            .applyInArrow(build, "block long, data binary"))
+
 
-    rows = (chunks.mapInArrow(count, "block long, keys binary, counts binary").groupBy("block")
-            .applyInArrow(build, "block long, data binary").toArrow())
-    data = dict(zip(rows["block"].to_pylist(), rows["data"].to_pylist()))
-    return Filter([data.get(block, b"\0") for block in range(blocks)])
+def filter_groups(built: DataFrame, blocks: int, most_bytes: int) -> Iterator[Filter]:
+    """The whole filter in runs of neighbouring blocks, each of at most ``most_bytes`` or one block."""
+    sizes = np.ones(blocks, np.int64)
+    known = built.select("block", F.length("data").alias("size")).toArrow()
+    sizes[known["block"].to_numpy()] = known["size"].to_numpy()
+    start = 0
+    while start < blocks:
+        end = start + max(int(np.searchsorted(np.cumsum(sizes[start:]), most_bytes, "right")), 1)
+        rows = built.where(F.col("block").between(start, end - 1)).toArrow()
+        data = dict(zip(rows["block"].to_pylist(), rows["data"].to_pylist()))
+        yield Filter([data.get(block, b"\0") for block in range(start, end)], start, blocks)
+        start = end
 
 
 def score_texts(docs: DataFrame, most_bytes: int = 2**28) -> DataFrame:
@@ -216,33 +236,52 @@ def score_texts(docs: DataFrame, most_bytes: int = 2**28) -> DataFrame:
 
     Reads ``doc_id, text, training`` (not null). Returns ``doc_id, training, n_tokens`` (words and one
     end), ``n_known`` (tokens seen in training), ``train_tokens, base_score`` (words alone) and ``score``
-    (the bigram model). Null and empty texts consist of their end. The broadcast filter takes a byte
-    for each training token up to ``most_bytes``; beyond that its entries share the bytes and
-    unseen bigrams are taken for seen ones more often. Give it what a worker can hold.
+    (the bigram model). Null and empty texts consist of their end. The filter takes up to a byte for
+    each training token. A worker holds at most ``most_bytes`` of it at a time; a larger filter takes
+    more passes over the documents, with the same scores.
     """
     chunks = materialize(chunk_documents(docs), "text-chunks")
     parts = max(chunks.count(), 16)
     counts = materialize(word_counts(chunks, parts), "word-counts")
     whole = counts.groupBy("part").agg(F.first("distinct").alias("distinct"), F.first("tokens").alias("tokens"))
     distinct, tokens = (int(n or 0) for n in whole.agg(F.sum("distinct"), F.sum("tokens")).first())
-    known = docs.sparkSession.sparkContext.broadcast(build_filter(chunks, tokens, most_bytes))
-    result = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            chunk = Chunk(row)
-            count = np.concatenate([_unpack(x["counts"], "<u8") for x in row["answers"]]).astype(float)
-            word = ((count + 0.5) / (tokens + 0.5 * (distinct + 1)))[chunk.words]
-            level = known.value.levels(chunk.bigrams())
-            history = count[chunk.before]
-            pairs = np.minimum(np.where(level > 0, 1.5 * 2.0 ** (level - 1) - 0.5, 0), history)
-            score = np.log10((pairs + SMOOTHING * word) / (history + SMOOTHING))
-            sums = [np.add.reduceat(x, chunk.starts) for x in ((count > 0)[chunk.words].astype(np.int64), np.log10(word), score)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, f.type) for x, f in zip((chunk.doc_ids, row["training"], chunk.lengths, sums[0], np.full(len(chunk.lengths), tokens), *sums[1:]), result)],
-                schema=result)
-
+    blocks = tokens // BLOCK_KEYS + 1
+    built = materialize(build_filter(chunks, blocks), "bigram-filter")
     answers = counts.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "counts"))).alias("answers"))
-    return chunks.join(answers, "chunk").mapInArrow(
-        run, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    counted = chunks.join(answers, "chunk")
+    result = pa.schema([("chunk", pa.int64()), ("place", pa.int64()), ("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()),
+                        ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+
+    def scored(known: Broadcast) -> DataFrame:
+        """Sums over those tokens of each document whose bigrams the filter group holds."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                chunk, n = Chunk(row), len(row["doc_ids"])
+                hashes = chunk.bigrams()
+                at = known.value.held(hashes)
+                count = np.concatenate([_unpack(x["counts"], "<u8") for x in row["answers"]]).astype(float)
+                chance = (count + 0.5) / (tokens + 0.5 * (distinct + 1))
+                words, level, history = chunk.words[at], known.value.levels(hashes[at]), count[chunk.before[at]]
+                pairs = np.minimum(np.where(level > 0, 1.5 * 2.0 ** (level - 1) - 0.5, 0), history)
+                score = np.log10((pairs + SMOOTHING * chance[words]) / (history + SMOOTHING))
+                doc = np.repeat(np.arange(n), chunk.lengths)[at]
+                seen, base, total = (np.bincount(doc, x, n) for x in ((count > 0)[words], np.log10(chance)[words], score))
+                columns = (np.full(n, row["chunk"]), np.arange(n), row["doc_ids"], row["training"], chunk.lengths, seen.astype(np.int64), base, total)
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, result, strict=True)], schema=result)
+
+        return counted.mapInArrow(run, "chunk long, place long, doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double")
+
+    context, passes = docs.sparkSession.sparkContext, []
+    for group in filter_groups(built, blocks, most_bytes):
+        known = context.broadcast(group)
+        if len(group.starts) - 1 == blocks:
+            sums = scored(known)
+            break
+        if not passes:
+            counted = materialize(counted, "counted-chunks")
+        passes.append(materialize(scored(known), "partial-scores"))
+        known.destroy()
+    else:
+        sums = reduce(DataFrame.unionByName, passes).groupBy("chunk", "place").agg(
+            *[F.max(c).alias(c) for c in ("doc_id", "training", "n_tokens")], *[F.sum(c).alias(c) for c in ("n_known", "base_score", "score")])
+    return sums.select("doc_id", "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

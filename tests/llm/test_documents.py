@@ -188,6 +188,15 @@ def test_likelihood_counts_words_exactly(documents, texts, none):
     assert language_model.score_texts(none.selectExpr("doc_id", "text", "true AS training")).count() == 0
 
 
+def test_scores_do_not_depend_on_the_size_of_filter_groups(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_KEYS", 2_000)
+    docs = documents.selectExpr("doc_id", "text", "doc_id % 2 = 1 AS training")
+    whole, parts = ({r.doc_id: r for r in language_model.score_texts(docs, size).collect()} for size in (2**28, 3_000))
+    assert whole.keys() == parts.keys()
+    for doc_id, row in whole.items():
+        assert parts[doc_id][:5] == row[:5] and parts[doc_id][5:] == pytest.approx(row[5:])
+
+
 def test_filter_never_underrates_a_count():
     hashes = np.random.default_rng(1).integers(0, 2**63, 20_000, np.uint64)
     counts = np.arange(len(hashes)) % 9 + 1
