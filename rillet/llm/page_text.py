@@ -1,22 +1,25 @@
 """Main text of web pages, found through the template that pages of one host share.
 
-Block elements of a page are told apart by their path of tags, ids and classes. Paths that occur
-equally often on each page of a host form an equivalence class; the class of the page root is the
-host's template, and the text between its elements fills its slots. The slot with the article is
-the innermost container of the template that holds nearly all text outside menus, adverts and the
-like. Everything in it is then taken from each page.
+Block elements of a page are told apart by their path of tags, ids and classes, and texts by their
+element and wording. Elements and texts that occur equally often on each page of a host form an
+equivalence class; classes with elements of most pages are the host's template. Texts of the
+template are left out, and what fills its slots is returned in page order. Menus, footers and the
+like are left out too, for their links may differ from page to page. What an article element holds
+is the page's own, even where pages share it.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from rillet.session import materialize
 
@@ -30,33 +33,44 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter output q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr input link meta param source track".split())
-CONTAINERS = frozenset("article body center div html main section table tbody td tr".split())
-# Elements and words in class names that mark text outside the article.
-ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav".split())
+# Elements outside the article.
+ASIDE_TAGS = frozenset("aside button dialog footer head header menu nav".split())
+# Words in class names that mark text outside the article, as a form does, unless the element holds most of the text.
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|form|header|login|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|respond|search|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-# Share of a host's article text that the article's container holds at least. Headings count more
-# than their length, for a short one above a long text belongs to the article.
-MOST, HEADING = 0.95, 20
+# Pages that a template takes at least, and the share of a host's pages that have its elements.
+LEAST_PAGES, MOST = 3, 0.5
 
 
-def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
-    """``path, aside, text`` of each run of text between block tags; empty runs mark elements."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, whether outside the article
+class Run(NamedTuple):
+    """Text between block tags, or the opening of an element."""
+
+    path: str
+    text: str
+    opens: bool
+    outside: bool  # in an element that is never part of an article
+    doubtful: tuple[str, ...]  # paths of the elements around it whose name or tag speaks against it
+    article: bool
+
+
+def blocks(html: str) -> Iterator[Run]:
+    """The openings of block elements and the texts between block tags, in page order."""
+    stack = [("", Run("", "", True, False, (), False))]
     held: list[str] = []
 
-    def flush() -> tuple[str, bool, str]:
+    def flush() -> Iterator[Run]:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
-        return stack[-1][1], stack[-1][2], text
+        if text:
+            yield stack[-1][1]._replace(text=text, opens=False)
 
     for found in _MARKUP.finditer(html):
         if found["text"]:
             held.append(found["text"])
         elif found["tag"] and (tag := found["tag"].lower()) not in INLINE:
-            yield flush()
+            yield from flush()
             if found["end"]:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
                 del stack[at or len(stack):]
@@ -64,79 +78,91 @@ def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
                 if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
                     stack.pop()
                 names = " ".join(sorted(name.strip("\"'") for name in _NAMES.findall(found["rest"])))
-                aside = stack[-1][2] or tag in ASIDE_TAGS or bool(ASIDE_WORDS.search(names))
-                stack.append((tag, f"{stack[-1][1]}/{tag}" + (f"[{names}]" if names else ""), aside))
-                yield stack[-1][1], aside, ""
-    yield flush()
-
-
-def _above(path: str) -> Iterator[str]:
-    """The path and those of the elements around it, up to the root."""
-    while path:
-        yield path
-        path = path[:path.rindex("/", 0, (path.rfind("[") if path.endswith("]") else len(path)))]
-    yield path
-
-
-def element_counts(html: str | None) -> Iterator[tuple[str, int, int]]:
-    """``path, count, chars`` for the root and each element path that is not outside the article."""
-    count, chars = Counter({"": 1}), Counter()
-    for path, aside, text in blocks(html or ""):
-        if not aside:
-            count[path] += bool(path) and not text
-            weight = len(text) * (HEADING if re.search(r"/h[1-3](?:\[[^/]*)?$", path) else 1)
-            for around in _above(path) if text else ():
-                chars[around] += weight
-    return ((path, count[path], chars[path]) for path in count)
-
-
-def article_text(html: str | None, container: str | None) -> str:
-    """Text of the container; without it that of an article or main element, or else of the page."""
-    runs = [(path, text) for path, aside, text in blocks(html or "") if not aside]
-    paths = {path for path, _ in runs}
-    if container not in paths:
-        container = min((p for p in paths if re.search(r"/(?:article|main)(?:\[[^/]*)?$", p)), key=len, default="")
-    return " ".join(text for path, text in runs if text and (path + "/").startswith((container + "/", container + "[") if container else ""))
-
-
-def host_containers(pages: DataFrame) -> DataFrame:
-    """``host, container``: the path of each host's article, from all of its pages."""
+                around = stack[-1][1]
+                path = f"{around.path}/{tag}" + (f"[{names}]" if names else "")
+                doubtful = (*around.doubtful, path) if tag == "form" or ASIDE_WORDS.search(names) else around.doubtful
+                stack.append((tag, Run(path, "", True, around.outside or tag in ASIDE_TAGS, doubtful, around.article or tag == "article")))
+                yield stack[-1][1]
+    yield from flush()
+
+
+def key(path: str, text: str = "") -> int:
+    """A signed 64-bit hash of an element, or of a text in it."""
+    return xxh3_64_intdigest(f"{path}\n{text}") - 2**63
+
+
+def page_parts(html: str | None) -> Iterator[tuple[int, str, int, int, int]]:
+    """``key, kind, n, chars, page_chars`` of what a page may share with others.
+
+    Kinds are ``element``, ``text`` (outside articles), and ``doubtful`` for elements whose name speaks
+    against them. The last two come with the characters they hold and those of the whole page.
+    """
+    elements, texts, chars, total = Counter(), Counter(), Counter(), 0
+    for run in blocks(html or ""):
+        total += len(run.text)
+        if run.opens:
+            elements[run.path] += 1
+        elif not run.outside:
+            if not run.article:
+                texts[run.path, run.text] += 1
+            for path in run.doubtful:
+                chars[path] += len(run.text)
+    yield from ((key(path), "element", n, 0, 0) for path, n in elements.items())
+    yield from ((key(*found), "text", n, n * len(found[1]), total) for found, n in texts.items())
+    yield from ((key(path), "doubtful", 1, n, total) for path, n in chars.items())
+
+
+def article_text(html: str | None, template: Container[int], main: Container[int]) -> str:
+    """Texts of the page but for those of the template and of asides; ``main`` are doubtful elements that count.
+
+    A page of nothing but template texts is returned whole, without its asides.
+    """
+    runs = [run for run in blocks(html or "") if run.text and not run.outside and all(key(path) in main for path in run.doubtful)]
+    own = [run.text for run in runs if run.article or key(run.path, run.text) not in template]
+    return " ".join(own or [run.text for run in runs])
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host, template, main``: keys of each host's template texts, and of named elements with most of the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(host, page, *found) for host, page, html in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                    for found in element_counts(html)]
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             names=["host", "page_id", "path", "n", "chars"])
-
-    seen = pages.select("host", F.col("page_id").cast("long"), "html").mapInArrow(run, "host string, page_id long, path string, n long, chars long")
-    # Equal sums of hashes stand for equal vectors of counts over the host's pages.
-    vector = F.sum(F.xxhash64("page_id", "n").cast("decimal(38,0)")).alias("vector")
-    paths = materialize(seen.groupBy("host", "path").agg(vector, F.sum("chars").alias("chars")), "page-elements")
-    root = paths.where("path = ''").select("host", "vector", F.col("chars").alias("all_chars"))
-    tag = F.regexp_extract("path", r"/([a-z][\w:-]*)(?:\[[^\]]*\])?$", 1)
-    named = tag.isin("article", "main") & (F.col("chars") >= 0.5 * F.col("all_chars"))
-    template = (paths.join(root, ["host", "vector"]).where(tag.isin(*CONTAINERS))
-                .where(named | (F.col("chars") >= MOST * F.col("all_chars"))))
-    # A named article is taken whole; otherwise the innermost container wins.
-    rank = F.struct(named, F.when(named, -F.length("path")).otherwise(F.length("path")), "path")
-    return template.groupBy("host").agg(F.max_by("path", rank).alias("container"))
+                    for found in page_parts(html)]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], names=list(kinds))
+
+    kinds = {"host": pa.string(), "page": pa.int64(), "key": pa.int64(), "kind": pa.string(), "n": pa.int64(), "chars": pa.int64(), "page_chars": pa.int64()}
+    seen = pages.select("host", F.xxhash64("page_id", "url").alias("page"), "html").mapInArrow(
+        run, "host string, page long, key long, kind string, n long, chars long, page_chars long")
+    # Equal sums of hashes stand for equal vectors of counts over the host's pages. What holds most of
+    # its pages' text is no boilerplate, whatever its name and however often it is repeated.
+    vector = F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector")
+    parts = materialize(seen.groupBy("host", "kind", "key").agg(
+        vector, F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("page_chars").alias("page_chars"))
+        .where(f"(kind = 'doubtful') = (chars > {MOST} * page_chars) AND (kind = 'doubtful' OR pages >= {LEAST_PAGES})"), "page-parts")
+    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
+    classes = (parts.where("kind = 'element'").join(sizes, "host").where(F.col("pages") >= MOST * F.col("all_pages"))
+               .select("host", "vector").distinct())
+    shared = parts.where("kind = 'text'").join(classes, ["host", "vector"], "left_semi")
+    return (shared.unionByName(parts.where("kind = 'doubtful'")).groupBy("host")
+            .agg(*[F.collect_list(F.when(F.col("kind") == kind, F.col("key"))).alias(name) for kind, name in (("text", "template"), ("doubtful", "main"))]))
 
 
 def page_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` with the article of every page, blocks joined by one space.
 
     Reads ``page_id, url, html``. A page without text, with null html included, has an empty one.
-    Pages without a host in their url share one template; rows may repeat a page_id.
+    Pages without a host in their url share one template; rows may repeat a page_id. Hosts with
+    fewer than ``LEAST_PAGES`` pages have no template, for two pages may be copies.
     """
     pages = pages.select("page_id", "url", "html", F.coalesce(F.regexp_extract(F.lower("url"), r"^\w+://([^/:?#]+)", 1), F.lit("")).alias("host"))
-    containers = materialize(host_containers(pages), "page-templates")
+    templates = materialize(host_templates(pages), "page-templates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [article_text(html.as_py(), path.as_py()) for html, path in zip(batch.column(2), batch.column(3), strict=True)]
+            texts = [article_text(html.as_py(), set(template.as_py() or ()), set(main.as_py() or ()))
+                     for html, template, main in zip(*batch.columns[2:], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    return (pages.join(containers, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "container")
+    return (pages.join(templates, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "template", "main")
             .mapInArrow(run, "page_id long, url string, text string"))

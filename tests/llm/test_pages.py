@@ -19,3 +19,16 @@ def test_articles_of_hosts(spark):
     assert [found[i] for i in range(5, 9)] == [f"Head {i} " + ("Long story. " * 40).strip() for i in range(5, 9)]
     assert (found[9], found[10], found[11]) == ("", "", "just text < here")
     assert page_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def texts_of(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"http://d.example/{i}", html) for i, html in enumerate(pages)]
+    return [r.text for r in page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_repeated_texts_are_left_out_and_slots_kept_in_order(spark):
+    page = "<body><div><p>All our shops</p></div><div><h2>Head {0}</h2><div>{1}</div><p>End {0}</p></div><div>Made by us</div></body>"
+    assert texts_of(spark, [page.format(i, f"Story {i}. " * 200) for i in range(4)]) == [
+        f"Head {i} " + f"Story {i}. " * 200 + f"End {i}" for i in range(4)]
+    long = PLAIN.replace("Long story. " * 40, "Long story {0}. " * 200)
+    assert texts_of(spark, [long.format(i) for i in range(4)]) == [f"Head {i} " + (f"Long story {i}. " * 200).strip() for i in range(4)]
