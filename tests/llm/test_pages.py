@@ -32,3 +32,11 @@ def test_repeated_texts_are_left_out_and_slots_kept_in_order(spark):
         f"Head {i} " + f"Story {i}. " * 200 + f"End {i}" for i in range(4)]
     long = PLAIN.replace("Long story. " * 40, "Long story {0}. " * 200)
     assert texts_of(spark, [long.format(i) for i in range(4)]) == [f"Head {i} " + (f"Long story {i}. " * 200).strip() for i in range(4)]
+
+
+def test_names_never_leave_out_most_of_a_page(spark):
+    body = "<h1>Head {0}</h1><p>" + "Story {0}. " * 20 + "</p>"
+    shapes = ['<body class="single right-sidebar">{}</body>', '<article class="post category-social">{}</article>',
+              '<div class="content no-sidebar">{}<div class="sidebar">Side</div></div>', "<form>{}</form>"]
+    for shape in shapes:
+        assert texts_of(spark, [shape.format(body).format(i) for i in range(4)]) == [f"Head {i} " + (f"Story {i}. " * 20).strip() for i in range(4)]
