@@ -13,20 +13,27 @@ from rillet.llm import packing, quality
 from rillet.llm.near_duplicates import near_duplicates
 from rillet.llm.queries import tokenizer
 from rillet.llm.quality_rules import quality_rules
-from rillet.session import new_run_dir
+from rillet.session import materialize, new_run_dir
 from rillet.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """``docs`` but for the ids that ``judged`` doesn't keep; rows without an id always stay."""
-    return docs.join(judged.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, for ids may repeat or be missing; written once, so that each row keeps its key."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """Keyed documents with their key as ``doc_id``, so that operators judge each row on its own."""
+    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
 
 
 def usual_statistics(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text statistics are outliers in their language and source."""
-    return _without(docs, quality_rules(docs))
+    rows = _keyed(docs)
+    rejected = quality_rules(_by_key(rows)).where("NOT kept").select(F.col("doc_id").alias("row_key"))
+    return rows.join(rejected, "row_key", "left_anti").select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +43,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs))
+    """Keep one document of each group of near duplicates and copies: that with the smallest doc_id."""
+    rows = _keyed(docs)
+    found = near_duplicates(_by_key(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).row_key
+    kept = rows.select("doc_id", "row_key").join(found, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
