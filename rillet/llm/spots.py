@@ -1,8 +1,9 @@
 """Document fingerprints from spot signatures: chains of content words after common words.
 
 Common words such as articles and prepositions run through prose but hardly through menus or lists.
-Each one anchors a signature, the next content words after it; a document's fingerprint is the set
-of its signatures, and the Jaccard similarity of two sets is the documents' likeness.
+Each one anchors a signature, the next content words after it. So does a fixed share of all content
+words, chosen by hash, for lists and other languages have no such common words. A document's
+fingerprint is the set of its signatures, and the Jaccard similarity of two sets is the documents' likeness.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ ANCHORS = ("a an and are as at be by for from in is it of on or that the this to
            "au aux ce dans du en est et la le les par pas pour que qui sur un une "
            "al con del el las lo los no para por se su y").split()
 CHAIN = 3
+# One in so many content words is an anchor too.
+HASHED = 4
 DOCS_PER_RANGE, MOST_RANGES = 5_000, 4_000
 
 
@@ -27,7 +30,16 @@ def signatures(text: Column) -> Column:
     # One match for each anchor: a repeated group would recurse once for each of thousands in a row.
     marked = F.regexp_replace(plain, f"(?<= )(?:{'|'.join(ANCHORS)}) ", "|")
     chains = F.regexp_extract_all(marked, F.lit(rf"\|(?=([^ |]+(?: \|*[^ |]+){{0,{CHAIN - 1}}}))"), F.lit(1))
-    return F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.hash(F.translate(chain, "|", "")))))
+    after_common = F.transform(chains, lambda chain: F.hash(F.translate(chain, "|", "")))
+
+    def after_hashed(words: Column) -> Column:
+        anchor = lambda word, i: (F.pmod(F.hash(word), F.lit(HASHED)) == 0) & (i < F.size(words) - 1)
+        found = F.transform(words, lambda word, i: F.when(anchor(word, i), F.hash(F.array_join(F.slice(words, i + 2, F.lit(CHAIN)), " "))))
+        return F.filter(found, lambda signature: signature.isNotNull())
+
+    # The words are bound once; named in the inner function they would be split again for each word.
+    words = F.split(F.trim(F.translate(marked, "|", "")), " ")
+    return F.array_sort(F.array_distinct(F.concat(after_common, F.flatten(F.transform(F.array(words), after_hashed)))))
 
 
 def likeness(left: Column, right: Column) -> Column:

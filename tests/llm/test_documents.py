@@ -218,6 +218,13 @@ def test_fingerprints_follow_the_next_document(documents, texts, none):
     assert spots.compare_with_next(none).count() == 0
 
 
+def test_fingerprints_cover_texts_without_common_words(spark):
+    start = "kolme suurta taloa "
+    texts = [start + " ".join(f"{name}{i}" for i in range(50)) for name in ("sana", "muu")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(len(r.found) > 5 and r.near_next < 0.2 for r in spots.compare_with_next(rows).collect())
+
+
 def test_ranges_join_up(documents, monkeypatch):
     expected = sorted(map(str, spots.compare_with_next(documents).collect()))
     monkeypatch.setattr(spots, "DOCS_PER_RANGE", 7)
