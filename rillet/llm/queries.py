@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import near_duplicates as sketching
-from rillet.llm import byte_tokens, language_model, licenses, packing, quality, spots, token_files
+from rillet.llm import byte_tokens, language_model, lexical_search, licenses, packing, quality, spots, token_files, toxicity
 from rillet.llm import page_text as article
 from rillet.llm import quality_rules as rules
 from rillet.session import new_run_dir
@@ -26,9 +26,9 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def fold(doc_id: str = "doc_id") -> F.Column:
-    """One of five parts of the documents, by the checksum of their id."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5
+def fold(doc_id: str = "doc_id", parts: int = 5) -> F.Column:
+    """One of a few parts of the documents, by the checksum of their id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,3 +111,17 @@ def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return licenses.find_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt without the labels of a third of the documents."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    index = toxicity.train(docs.where(fold(parts=3) != 1), read_table(spark, sf_dir, "labels").where(fold(parts=3) != 1))
+    scored = toxicity.score_toxicity(docs, index)
+    return scored.select("doc_id", F.coalesce(fold(parts=3) == 1, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "toxic_like")
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -130,6 +130,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     table = _table(spark, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared_encoder.cache_clear()  # the pieces remembered by this worker are of no more use
         part, first, doc_ids, texts, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block() -> pa.RecordBatch:

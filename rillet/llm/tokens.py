@@ -1,23 +1,27 @@
-"""Token ids of whole texts from a tokenizer file, with the ids of recent pieces remembered.
+"""Token ids of whole texts from a tokenizer file, with the ids of recent words remembered.
 
-A text is cut before the last white space ahead of a word, and between a letter or digit and the
-punctuation after it. Byte-level and word-end vocabularies alike start a new token there, so the
-pieces' ids, joined, are the text's ids. Most pieces are words seen before, which makes this several
-times faster than encoding whole texts.
+A text is cut at single spaces and line ends ahead of a word. Byte-level and word-end vocabularies alike
+start a new token there, so the pieces' ids, joined, are the text's ids. Most pieces are words seen
+before, which makes this several times faster than encoding whole texts.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
-from itertools import chain
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 
-_CUT = re.compile(r"(?=[ \n]\S)|(?<=[^\W_])(?=[.,:;!?|*#$%&])")
+# Before the last white space ahead of a word, for texts with wider gaps.
+_CUT = re.compile(r"(?=[ \n]\S)")
+_TAIL = ".,:;!?|*#$%&"
+# Byte-level models write each byte as one visible character: those that Latin-1 can't show follow U+00FF.
+_BYTES = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
 # Pieces to remember at most; the memory is emptied when it holds more.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 
 
 class PieceEncoder:
@@ -28,20 +32,54 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        # Plain words can go straight to the model, in a third of the time. The file decides how a
+        # space ahead of them is marked there.
+        probes = ["a", "the", "words", "unlikelyish", "façade", "über"]
+        self.mark = next((mark for mark in ("", " ") if [self._model(mark + w) for w in probes] == self._encode([" " + w for w in probes])), None)
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
+
+    def _model(self, word: str) -> bytes:
+        visible = word if word.isascii() and word[:1] != " " else word.encode().decode("latin-1").translate(_BYTES)
+        return self._pack([token.id for token in self.model.tokenize(visible)])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, self.dtype).tobytes()
-                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [self._pack(found.ids) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of new pieces. Punctuation at a piece's end is encoded on its own, unless the
+        letter before it turns into more than a letter in another spelling."""
+        known, ended, rest = self.known, [], set()
+        for piece in pieces:
+            stem = piece.rstrip(_TAIL)
+            if len(stem) < len(piece):
+                last = stem[-1:]
+                if len(stem) > 1 and last.isalnum() and (last.isascii() or normalize("NFC", last.lower()).isalpha()):
+                    ended.append((piece, stem, piece[len(stem):]))
+                    rest.add(piece[len(stem):])
+                    piece = stem
+                if piece in known:
+                    continue
+            if self.mark is not None and piece[:1] == " " and piece[1:].isalpha() and piece.islower() and is_normalized("NFC", piece):
+                known[piece] = self._model(self.mark + piece[1:])
+            else:
+                rest.add(piece)
+        new = [piece for piece in rest if piece not in known]
+        known.update(zip(new, self._encode(new), strict=True))
+        for piece, stem, tail in ended:
+            known[piece] = known[stem] + known[tail]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, without special tokens; a null text has none."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        known = self.known
         cut = [_CUT.split(text or "") for text in texts]
-        new = list(set(chain.from_iterable(cut)) - self.known.keys())
-        self.known.update(zip(new, self._encode(new), strict=True))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.dtype) for pieces in cut]
+        self._learn({piece for pieces in cut for piece in pieces if piece not in known})
+        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), self.dtype) for pieces in cut]
 
 
 @cache
