@@ -176,7 +176,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners = table.owners()
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):  # one block in memory at a time
                 ids = decode_block(np.frombuffer(row["states"], "<u8").reshape(SEGMENTS, LANES), np.array(row["places"]),
                                    np.frombuffer(row["stream"], "<u4"), sum(row["lengths"]), table, owners).astype("<u4")
                 if crc32(ids.tobytes()) != row["checksum"]:

@@ -1,12 +1,14 @@
-"""Token ids of whole texts from a tokenizer file, with the ids of recent words remembered.
+"""Token ids of whole texts from a tokenizer file.
 
-A text is cut at single spaces and line ends ahead of a word. Byte-level and word-end vocabularies alike
+Files that merge plain bytes are read into the tiktoken library, which gives the same ids several times
+faster. For others the ids of recent words are remembered. A text is cut at single spaces and line ends ahead of a word. Byte-level and word-end vocabularies alike
 start a new token there, so the pieces' ids, joined, are the text's ids. Most pieces are words seen
 before, which makes this several times faster than encoding whole texts.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -15,6 +17,8 @@ from unicodedata import is_normalized, normalize
 
 import numpy as np
 
+from rillet.llm.byte_tokens import PATTERN, parts
+
 # Before the last white space ahead of a word, for texts with wider gaps.
 _CUT = re.compile(r"(?=[ \n]\S)")
 _TAIL = ".,:;!?|*#$%&"
@@ -24,6 +28,27 @@ _BYTES = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
 REMEMBERED = 400_000
 
 
+def byte_encoding(path: str):
+    """The file's vocabulary as a tiktoken encoding; None if it does more than merge bytes by rank."""
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        rules = json.load(file)
+    model, split = rules["model"], rules["pre_tokenizer"] or {}
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
+    if rules["normalizer"] or not plain or model["type"] != "BPE" or any(model.get(k) for k in ("end_of_word_suffix", "continuing_subword_prefix", "ignore_merges")):
+        return None
+    vocabulary = model["vocab"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    merged = [vocabulary[left + right] for left, right in pairs]
+    if merged != sorted(merged):  # tiktoken merges by ascending id
+        return None
+    visible = {number: byte for byte, number in _BYTES.items()}
+    special = {token["content"] for token in rules["added_tokens"]}
+    ranks = {word.translate(visible).encode("latin-1"): number for word, number in vocabulary.items() if word not in special}
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class PieceEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -33,6 +58,7 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
         self.model = self.tokenizer.model
+        self.bytes = byte_encoding(path)
         self.known: dict[str, bytes] = {}
         # Plain words can go straight to the model, in a third of the time. The file decides how a
         # space ahead of them is marked there.
@@ -74,6 +100,8 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, without special tokens; a null text has none."""
+        if self.bytes is not None:
+            return [np.array([i for part in parts(text or "") for i in self.bytes.encode_ordinary(part)], self.dtype) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known = self.known

@@ -244,3 +244,13 @@ def test_checksums_guard_blocks():
     states, places, stream = token_files.encode_block(ids, table)
     decoded = token_files.decode_block(states, places, stream, len(ids), table, table.owners())
     assert zlib.crc32(decoded.astype("<u4").tobytes()) == zlib.crc32(ids.astype("<u4").tobytes())
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_any_letter_before_punctuation(name):
+    encoder = tokens.PieceEncoder(tokenizer(name))
+    texts = [f"x{chr(c)}. 3{chr(c)}, {chr(c)}!a {chr(c)}\n{chr(c)}?" for c in range(33, 0x3000) if chr(c).isprintable()]
+    for at in range(0, len(texts), 500):
+        part = texts[at:at + 500]
+        whole = encoder.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+        assert [ids.tolist() for ids in encoder.encode(part)] == [found.ids for found in whole]
