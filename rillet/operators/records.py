@@ -13,6 +13,7 @@ from rillet.operators.numbering import global_row_number
 
 DEAD_LETTER_SUFFIX = "_invalid"
 US_PARTITION = 2
+PLACE = ["topic", "partition"]
 
 
 def decoded(records: DataFrame) -> DataFrame:
@@ -36,21 +37,66 @@ def partition_replay(records: DataFrame, topic: str, partition: int) -> DataFram
     return global_row_number(decoded(one), ["offset"], "position")
 
 
-def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """How far each group trails every partition of the topics it reads.
+def latest_commits(commits: DataFrame) -> DataFrame:
+    """Each group's position per partition: its latest commit, even if an earlier one was higher."""
+    return commits.groupBy("group_id", *PLACE).agg(
+        F.max_by("committed_offset", F.struct("commit_time", "committed_offset")).alias("committed_offset"))
+
 
-    The latest commit of a partition holds, even if an earlier one was higher. A partition is known
-    from a record or from any group's commit. Without a commit a group starts at the earliest record.
+def group_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Where each group stands in every partition of the topics it reads: ``committed_offset``, and the
+    partition's ``newest_offset`` and ``oldest_offset``.
+
+    A partition is known from a record or from any group's commit.
     """
-    place = ["topic", "partition"]
-    latest = commits.groupBy("group_id", *place).agg(
-        F.max_by("committed_offset", F.struct("commit_time", "committed_offset")).alias("committed_offset"))
-    ends = records.groupBy(*place).agg(F.max("offset").alias("newest_offset"), F.min("offset").alias("_oldest"))
-    partitions = ends.select(*place).union(latest.select(*place)).distinct()
+    latest = latest_commits(commits)
+    ends = records.groupBy(*PLACE).agg(F.max("offset").alias("newest_offset"), F.min("offset").alias("oldest_offset"))
+    partitions = ends.select(*PLACE).union(latest.select(*PLACE)).distinct()
     read = latest.select("group_id", "topic").distinct().join(partitions, "topic")
-    known = read.join(latest, ["group_id", *place], "left").join(ends, place, "left")
-    lag = F.col("newest_offset") + 1 - F.coalesce("committed_offset", "_oldest")
-    return known.select("group_id", *place, "committed_offset", "newest_offset", lag.alias("lag"))
+    return read.join(latest, ["group_id", *PLACE], "left").join(ends, PLACE, "left")
+
+
+def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """How far each group trails every partition of the topics it reads. Without a commit a group starts
+    at the earliest record."""
+    lag = F.col("newest_offset") + 1 - F.coalesce("committed_offset", "oldest_offset")
+    return group_positions(commits, records).select("group_id", *PLACE, "committed_offset", "newest_offset", lag.alias("lag"))
+
+
+def unread(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """``group_id`` and the record's columns for every record a group has not read yet, each once.
+
+    A partition's offsets are cut into blocks of 65,536, and each position is listed under the blocks it has still to
+    read. So records are dealt by partition and block: a busy partition fills many tasks, and records that
+    every group has read meet no position. One shuffle serves both the removal of repeated rows and the join.
+    """
+    def block(offset: Column | str) -> Column:
+        return F.shiftright(offset, 16)
+
+    start = F.coalesce("committed_offset", "oldest_offset")
+    behind = (group_positions(commits, records.select(*PLACE, "offset")).where(start <= F.col("newest_offset"))
+              .select("group_id", *PLACE, start.alias("_start"),
+                      F.explode(F.sequence(block(F.greatest(start, "oldest_offset")), block("newest_offset"))).alias("_block")))
+    dealt = records.withColumn("_block", block("offset")).repartition(*PLACE, "_block")
+    once = dealt.dropDuplicates([*PLACE, "_block", "offset"])
+    return (once.join(behind, [*PLACE, "_block"]).where(F.col("offset") >= F.col("_start"))
+            .select("group_id", *records.columns))
+
+
+def message_digest(key: Column | str, value: Column | str) -> Column:
+    """SHA-256 of a message's key and value bytes, kept apart by the key's length; NULL if either is NULL."""
+    key, value = (F.col(c) if isinstance(c, str) else c for c in (key, value))
+    return F.sha2(F.concat(F.octet_length(key).cast("string").cast("binary"), F.lit(b":"), key.cast("binary"), value.cast("binary")), 256)
+
+
+def lost_lines(lines: DataFrame, records: DataFrame, key: str = "host", value: str = "value") -> DataFrame:
+    """The lines that no record holds: none has the line's ``key`` and ``value`` as its bytes.
+
+    Records are reduced to distinct digests before the shuffle, so none of their text travels. A record
+    without a key proves no line's arrival.
+    """
+    arrived = records.select(message_digest("key", "value").alias("_digest")).where("_digest IS NOT NULL").distinct()
+    return lines.withColumn("_digest", message_digest(key, value)).join(arrived, "_digest", "left_anti").drop("_digest")
 
 
 def poll_summary(records: DataFrame) -> DataFrame:

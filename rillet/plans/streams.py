@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.events import EVENT_COLUMNS, typed_events
 from rillet.operators.records import origin_from_headers
 from rillet.session import new_run_dir, prepare
-from rillet.sources.tables import ACCESS_LINE_SCHEMA, stream_table
+from rillet.sources.tables import ACCESS_LINE_SCHEMA, TOPIC_RECORD_SCHEMA, read_table, stream_table
 from rillet.streaming import pipelines
 from rillet.streaming.sinks import TableTopicSink
 
@@ -61,6 +62,18 @@ def fan_out_archive_and_topic(spark: SparkSession, root: str) -> DataFrame:
     return topic.unionByName(index.select(F.lit("archive").alias("sink"), "file_name", "line_no", "value"))
 
 
+def enriched_events_table(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched-event topic as a typed table by day, each record once. Records that are not a JSON object
+    are set aside beside it."""
+    prepare(spark)
+    run = new_run_dir(spark, "enriched-events")
+    table, checkpoint, rejects = (os.path.join(run, name) for name in ("table", "checkpoint", "rejects"))
+    pipelines.run_to_end(lambda: pipelines.enriched_events(
+        stream_table(spark, root, "enriched_events", TOPIC_RECORD_SCHEMA), table, checkpoint, rejects, available_now=True))
+    schema = typed_events(read_table(spark, root, "enriched_events")).select(*EVENT_COLUMNS).schema
+    return spark.read.schema(schema).parquet(table).select(*EVENT_COLUMNS)
+
+
 def watermarked_department_counts(spark: SparkSession, root: str, lateness: str = "10 minutes") -> DataFrame:
     """Sliding department counts with a lateness bound, as emitted in append mode: only windows
     the watermark has closed, each once."""
@@ -69,3 +82,37 @@ def watermarked_department_counts(spark: SparkSession, root: str, lateness: str
     pipelines.run_to_end(lambda: pipelines.watermarked_department_counts(
         _lines(spark, root), out, checkpoint, lateness=lateness, available_now=True))
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _json_text(path: str) -> str:
+    return f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' THEN json_extract_string(j, '{path}') END"
+
+
+ENRICHED_EVENTS_TABLE_SQL = f"""
+WITH rec AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", decode(value) AS text FROM enriched_events
+),
+d AS (SELECT *, CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN text::JSON END AS j FROM rec),
+t AS (
+  SELECT *, {_json_text('$."@timestamp"')} AS at_text,
+         CASE WHEN json_type(j, '$.geoip') = 'OBJECT' THEN j -> '$.geoip' END AS g
+  FROM d WHERE j IS NOT NULL
+),
+u AS (
+  SELECT *, CASE WHEN regexp_full_match(at_text, '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d\\.\\d{{3}}Z')
+                 THEN try_strptime(at_text, '%Y-%m-%dT%H:%M:%S.%gZ') END AS at_time
+  FROM t
+)
+SELECT topic, "partition", "offset", at_time::DATE AS day, at_time AS ingest_time,
+       {', '.join(f"{_json_text(f'$.{c}')} AS {c}" for c in ('rounded_timestamp', 'host', 'clientip', 'verb', 'request'))},
+       CASE WHEN json_type(j, '$.response') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.response' AS INTEGER) END AS response,
+       CASE WHEN json_type(j, '$.bytes') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.bytes' AS BIGINT) END AS bytes,
+       {_json_text('$.agent')} AS agent,
+       CASE WHEN json_type(g, '$.country_name') = 'VARCHAR' THEN g ->> '$.country_name' END AS country_name,
+       CASE WHEN json_type(g, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (g ->> '$.latitude')::DOUBLE END AS latitude,
+       CASE WHEN json_type(g, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (g ->> '$.longitude')::DOUBLE END AS longitude,
+       {_json_text('$.message')} AS message
+FROM u
+"""

@@ -12,8 +12,10 @@ from rillet.operators import records as rec
 from rillet.operators import traffic
 from rillet.operators.geo import with_country
 from rillet.operators.weblogs import parse_access_log
-from rillet.session import prepare
+from rillet.session import new_run_dir, prepare
 from rillet.sources.tables import RECORD_KEY, distinct_records, read_records, read_table
+from rillet.streaming.groups import GroupReader
+from rillet.streaming.sinks import TableTopicSink
 
 LOG_TOPIC = "web_access"
 
@@ -48,11 +50,49 @@ def poll_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     return rec.poll_summary(_records(spark, root))
 
 
+def _all_topics(spark: SparkSession, root: str) -> DataFrame:
+    logs, events, readings = (read_table(spark, root, name) for name in ("log_records", "enriched_events", "device_records"))
+    return logs.unionByName(events).unionByName(readings)
+
+
 def consumer_lag_per_partition(spark: SparkSession, root: str) -> DataFrame:
     """Each consumer group's distance from the newest record of every partition it reads."""
     prepare(spark)
-    topics = [read_table(spark, root, name).select("topic", "partition", "offset") for name in ("log_records", "enriched_events", "device_records")]
-    return rec.consumer_lag(read_table(spark, root, "consumer_offsets"), topics[0].union(topics[1]).union(topics[2]))
+    return rec.consumer_lag(read_table(spark, root, "consumer_offsets"), _all_topics(spark, root).select("topic", "partition", "offset"))
+
+
+def resume_group_reads(spark: SparkSession, root: str) -> DataFrame:
+    """The records each consumer group had not read when it stopped, delivered from its saved positions on.
+
+    The groups' new positions are saved beside the delivery, in a new folder under ``spark.checkpoint.dir``.
+    """
+    prepare(spark)
+    reader = GroupReader(new_run_dir(spark, "group-reads"))
+    reader.start_from(read_table(spark, root, "consumer_offsets"))
+    delivered = rec.decoded(reader.deliver(_all_topics(spark, root)))
+    return delivered.select("group_id", *RECORD_KEY, "timestamp", "key_text", "value_text")
+
+
+def republish_lost_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Log lines that never reached the topic, as sent to it again, keyed by their host.
+
+    They go to a topic folder under ``spark.checkpoint.dir``; ``republish`` sends them to any other sink.
+    """
+    prepare(spark)
+    sink = TableTopicSink(new_run_dir(spark, "republished"))
+    republish(read_table(spark, root, "access_lines"), read_table(spark, root, "log_records"), sink)
+    sent = rec.origin_from_headers(sink.records(spark))
+    return sent.select("file_name", F.col("line_no").cast("long").alias("line_no"), F.col("key").alias("key_text"), F.col("value").alias("value_text"))
+
+
+def republish(lines: DataFrame, topic_records: DataFrame, sink, run: int = 0) -> None:
+    """Send the lines (host, file_name, line_no, value) missing from ``topic_records`` to ``sink``, keyed by host.
+
+    A run that is done again under its number replaces its own records where the sink can. A later run
+    must get the records sent so far as part of ``topic_records``; it then sends nothing twice.
+    """
+    lost = rec.lost_lines(lines, topic_records)
+    sink.write(rec.with_origin_headers(lost.select(F.lit(LOG_TOPIC).alias("topic"), F.col("host").alias("key"), "value", "file_name", "line_no")), run)
 
 
 def topic_compaction_latest_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -173,6 +213,12 @@ FROM (SELECT DISTINCT group_id, topic FROM c) g JOIN p USING (topic)
 LEFT JOIN c USING (group_id, topic, "partition") LEFT JOIN r USING (topic, "partition")
 """
 
+REPUBLISH_LOST_LINES_SQL = """
+SELECT file_name, line_no, host AS key_text, value AS value_text
+FROM access_lines l
+WHERE NOT EXISTS (SELECT 1 FROM log_records r WHERE r.key = encode(l.host) AND r.value = encode(l.value))
+"""
+
 PRODUCE_CONSUME_AUDIT_SQL = f"""
 WITH {_RECORDS_SQL},
 p AS (

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -25,6 +26,23 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", *
     writer.save(batch_path(root, batch_id))
 
 
+def write_batch_by(df: DataFrame, root: str, batch_id: int, column: str) -> None:
+    """Write (or rewrite) one batch's rows under ``root/<column>=<value>/batch_id=<id>``.
+
+    Readers that filter on ``column`` touch its folders only. A replayed batch has the same rows, so it
+    replaces exactly the folders that it wrote before.
+    """
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column, "batch_id").parquet(root))
+
+
+def finished_batches(spark: SparkSession, root: str, name: str = "batch_id") -> list[int]:
+    """Numbers of the folders ``root/<name>=<number>`` whose write has ended, in ascending order."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"{name}=*", "_SUCCESS"))
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(int(status.getPath().getParent().getName().partition("=")[2]) for status in found or [])
+
+
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """All batches written under ``root``, with their ``batch_id`` column."""
     reader = spark.read

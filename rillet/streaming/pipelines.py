@@ -15,11 +15,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillet.functions.accesslog import parse_failure_reason
 from rillet.functions.text import decode_utf8
-from rillet.operators import countries, devices, records, traffic
+from rillet.operators import countries, devices, events, records, traffic
 from rillet.operators.enrich import enrich, enriched_json
 from rillet.sources.catalog import put_cells, require_table
 from rillet.sources.tables import RECORD_KEY
-from rillet.streaming.batches import write_batch
+from rillet.streaming.batches import write_batch, write_batch_by
 from rillet.streaming.counters import CounterTable
 
 DEPARTMENT_TRIGGER = "20 seconds"
@@ -140,6 +140,25 @@ def country_counters(topic_records: DataFrame, table: CounterTable, checkpoint:
     return _start(classified.writeStream.foreachBatch(store), checkpoint, trigger, available_now)
 
 
+def enriched_events(topic_records: DataFrame, path: str, checkpoint: str, rejects_path: str | None = None,
+                    trigger: str = COUNTRY_TRIGGER, available_now: bool = False, dedup: str | None = "exact") -> StreamingQuery:
+    """Land the enriched-event topic in a typed Parquet table under ``path``, partitioned by day.
+
+    Each record is added once, also when a batch is replayed; a record's repeated rows are dropped as
+    ``dedup_records`` describes. Records that are not a JSON object go to ``rejects_path``.
+    """
+    typed = dedup_records(events.typed_events(topic_records), dedup)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch_by(batch.where("value_text IS NULL").select(*events.EVENT_COLUMNS), path, batch_id, "day")
+        if rejects_path:
+            write_batch(batch.where("value_text IS NOT NULL").select(*RECORD_KEY, "value_text"), rejects_path, batch_id)
+        batch.unpersist()
+
+    return _start(typed.writeStream.foreachBatch(store), checkpoint, trigger, available_now)
+
+
 def log_country_counters(lines: DataFrame, ranges: DataFrame, rules: list, table: CounterTable, checkpoint: str,
                          topic_sink=None, rejects_path: str | None = None, topic: str = "web_access_enriched",
                          trigger: str = COUNTRY_TRIGGER, available_now: bool = False) -> StreamingQuery:

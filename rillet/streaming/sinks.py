@@ -7,7 +7,7 @@ overwrites them; Kafka itself is at-least-once, and consumers drop redelivered c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.sources import kafka
@@ -30,3 +30,7 @@ class TableTopicSink:
 
     def write(self, records: DataFrame, batch_id: int) -> None:
         write_batch(records.withColumn("key", F.col("key").cast("string")), self.path, batch_id)
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        """Everything sent so far."""
+        return spark.read.parquet(self.path)

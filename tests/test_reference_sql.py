@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from rillet.plans import tables, telemetry, topics, weblogs
+from rillet.plans import streams, tables, telemetry, topics, weblogs
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
-MODULES = [weblogs, topics, telemetry, tables]
+MODULES = [weblogs, topics, telemetry, tables, streams]
 
 
 def _pairs():
