@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 CELL = ["row_key", "family", "qualifier"]
 PUT = "put"
 DELETE = "delete"
+WIDEST_RANGE = 100_000
 
 
 def current_cells(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -75,12 +76,23 @@ def rows_view(cells: DataFrame, key: str = "row_key", name: Column | None = None
 def first_rows(changes: DataFrame, limit: int = 10) -> DataFrame:
     """All live cells of the first ``limit`` row keys in byte order, with each key's ``row_rank``.
 
-    The limit counts rows, not cells. The top keys come from a per-task top-k merge. The (at most
-    ``limit``) chosen keys are broadcast back to the changes, so only those rows' values are aggregated.
+    The limit counts rows, not cells. Only live rows count, so the table is searched from its start in growing
+    ranges of keys until enough of them are live. A range reads operations only; the values of the (at most
+    ``limit``) chosen rows are read last.
     """
-    keys = current_cells(changes).select("row_key").distinct().orderBy("row_key").limit(limit)
-    ranked = keys.withColumn("row_rank", F.row_number().over(Window.orderBy("row_key")).cast("int"))
-    chosen = changes.join(F.broadcast(ranked), "row_key")
+    live, rest, size = [], changes, 4 * limit
+    while len(live) < limit:
+        ahead = rest.select("row_key").distinct().orderBy("row_key").limit(size)
+        last = ahead.agg(F.max("row_key")).first()[0] if size < WIDEST_RANGE else None  # few rows are live: search all the rest
+        span = rest if last is None else rest.where(F.col("row_key") <= F.lit(last))
+        found = (span.groupBy(*CELL).agg(F.max_by("op", "seq").alias("op")).where(F.col("op") == F.lit(PUT))
+                 .select("row_key").distinct().orderBy("row_key").limit(limit - len(live)))
+        live += [row.row_key for row in found.collect()]
+        if last is None:
+            break
+        rest, size = changes.where(F.col("row_key") > F.lit(last)), 4 * size
+    rank = F.array_position(F.array(*map(F.lit, live)).cast("array<string>"), F.col("row_key")).cast("int")
+    chosen = changes.where(F.col("row_key").isin(live)).withColumn("row_rank", rank)
     return current_cells(chosen, keep=("row_rank",)).select("row_rank", *CELL, "value")
 
 

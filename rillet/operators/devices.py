@@ -91,6 +91,13 @@ def as_changes(readings: DataFrame) -> DataFrame:
     return as_cells(readings.withColumn("seq", F.struct(*RECORD_ORDER)), keep=("seq",)).withColumn("op", F.lit(PUT))
 
 
+def key_slot(row_key: str = "row_key"):
+    """The hour of the reading that a row key names, as one of 8,192 slots. Keys of readings taken about
+    the same time share few slots, so a search for their keys can leave out most of a stored table."""
+    hour = F.floor(F.substring_index(row_key, "-", -1).try_cast("long") / 3_600_000)
+    return F.pmod(F.coalesce(hour, F.lit(0)), F.lit(8192)).cast("int")
+
+
 def first_deliveries(readings: DataFrame) -> DataFrame:
     """The first record of each row key, with all its columns."""
     first = readings.groupBy("row_key").agg(F.min_by(F.struct(*readings.columns), F.struct(*RECORD_ORDER)).alias("r"))

@@ -10,6 +10,7 @@ from rillet.functions.ip import country_partition
 from rillet.functions.text import decode_utf8, describe_record, first_token, token
 from rillet.functions.time import log_time
 from rillet.operators.numbering import global_row_number
+from rillet.session import materialize
 
 DEAD_LETTER_SUFFIX = "_invalid"
 US_PARTITION = 2
@@ -100,11 +101,16 @@ def lost_lines(lines: DataFrame, records: DataFrame, key: str = "host", value: s
 
 
 def poll_summary(records: DataFrame) -> DataFrame:
-    """Per (topic, partition): records read, the highest offset and its value."""
-    return (records.groupBy("topic", "partition")
-            .agg(F.count("*").alias("records"), F.max("offset").alias("last_offset"),
-                 F.max_by("value", "offset").alias("_last"))
-            .select("topic", "partition", "records", "last_offset", decode_utf8("_last").alias("last_value")))
+    """Per (topic, partition): records read, the highest offset and its value. A record's repeated rows count once.
+
+    Counting needs the records' places only. The counts are written first: a row for each partition, which Spark
+    then sends to the second pass, where only each partition's last record keeps its value.
+    """
+    counted = materialize(records.select(*PLACE, "offset").distinct().groupBy(*PLACE)
+                          .agg(F.count("*").alias("records"), F.max("offset").alias("last_offset")), "poll-counts")
+    last = records.select(*PLACE, F.col("offset").alias("last_offset"), "value").join(counted, [*PLACE, "last_offset"])
+    return (last.groupBy(*PLACE, "records", "last_offset").agg(F.first("value").alias("_last"))
+            .select(*PLACE, "records", "last_offset", decode_utf8("_last").alias("last_value")))
 
 
 def compact(records: DataFrame) -> DataFrame:
@@ -121,9 +127,21 @@ def compact(records: DataFrame) -> DataFrame:
 
 def earliest_copies(records: DataFrame) -> DataFrame:
     """One record per message (equal key and value bytes, NULL keys equal): the copy with the
-    smallest (timestamp, partition, offset)."""
-    first = records.groupBy("key", "value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("r"))
-    return first.select("key", "value", "r.partition", "r.offset", "r.timestamp")
+    smallest (timestamp, partition, offset).
+
+    Digests show which messages occur more than once. Only those are grouped by their bytes; all others are
+    passed on as they are read, as long as the list of repeated digests is small enough for Spark to send
+    it to every task.
+    """
+    place = ["key", "value", "partition", "offset", "timestamp"]
+    digest = F.sha2(F.concat(F.coalesce(F.octet_length("key"), F.lit(-1)).cast("string").cast("binary"), F.lit(b":"),
+                             F.coalesce("key", F.lit(b"")), F.coalesce("value", F.lit(b"")), F.coalesce(F.octet_length("value"), F.lit(-1)).cast("string").cast("binary")), 256)
+    marked = records.select(*place, digest.alias("_digest"))
+    repeated = materialize(marked.groupBy("_digest").agg(F.count("*").alias("_n")).where("_n > 1").select("_digest"), "repeated-messages")
+    first = (marked.join(repeated, "_digest", "left_semi").groupBy("key", "value")
+             .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("r")))
+    return (marked.join(repeated, "_digest", "left_anti").select(*place)
+            .unionByName(first.select("key", "value", "r.partition", "r.offset", "r.timestamp")))
 
 
 def first_copies(records: DataFrame) -> DataFrame:

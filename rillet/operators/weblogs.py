@@ -75,6 +75,19 @@ def sessions(rows: DataFrame, client: str = "clientip", time: str = "event_time"
                  F.count_distinct(request).alias("distinct_requests")))
 
 
+def closed_sessions(rows: DataFrame, lateness: str = "10 minutes", client: str = "clientip", time: str = "event_time",
+                    gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of a stream: ``client, session_start, session_end, hits``, each sent once, when no row can join it any more.
+
+    A row may come up to ``lateness`` after later ones. A pause of exactly ``gap_seconds`` continues a session
+    and log times are whole seconds, so Spark's window, which is open at its end, is a second longer.
+    """
+    window = F.session_window(F.col(time), f"{gap_seconds + 1} seconds")
+    return (rows.withWatermark(time, lateness).groupBy(client, window.alias("_window"))
+            .agg(F.min(time).alias("session_start"), F.max(time).alias("session_end"), F.count("*").alias("hits"))
+            .select(client, "session_start", "session_end", "hits"))
+
+
 def page_transitions(rows: DataFrame, client: str = "clientip", time: str = "event_time",
                      request: str = "request", order: tuple[str, ...] = ("file_name", "line_no"),
                      gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -104,6 +117,77 @@ def page_transitions(rows: DataFrame, client: str = "clientip", time: str = "eve
             .agg(F.count("*").alias("transitions")))
 
 
+def request_path(request: str = "request") -> Column:
+    """The request before its first question mark."""
+    return F.substring_index(request, "?", 1)
+
+
+def purchase_steps(rows: DataFrame, client: str = "clientip", time: str = "event_time", request: str = "request",
+                   gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per session with how far it came: ``viewed`` a product, then ``carted`` one, then ``paid``.
+    Each step must lie at or after the first time of the one before.
+
+    Log times are whole seconds, so a client's minute holds at most 60 times of each kind. What a minute
+    adds to a visit follows from those alone; the order across minutes is settled on the minute table.
+    """
+    path, at = request_path(request), F.col(time)
+    minutes = (rows.groupBy(client, F.date_trunc("minute", time).alias("minute"))
+               .agg(F.min(time).alias("first_t"), F.max(time).alias("last_t"),
+                    F.collect_set(F.when(path.startswith("/product/"), at)).alias("views"),
+                    F.collect_set(F.when(path.startswith("/add_to_cart/"), at)).alias("carts"),
+                    F.collect_set(F.when(path == "/checkout", at)).alias("payments"))
+               .where(F.col("first_t").isNotNull()))
+    view, cart, last_payment = F.array_min("views"), F.array_min("carts"), F.array_max("payments")
+    cart_after_view = F.array_min(F.filter("carts", lambda t: t >= F.array_min("views")))
+    steps = minutes.select(client, "minute", "first_t", "last_t", view.isNotNull().alias("view"), cart.isNotNull().alias("cart"),
+                           last_payment.isNotNull().alias("payment"), cart_after_view.isNotNull().alias("view_cart"),
+                           (last_payment >= cart).alias("cart_payment"), (last_payment >= cart_after_view).alias("view_cart_payment"))
+    minute, session = F.col("minute"), Window.partitionBy(client, "session_start")
+    viewed = minute_sessions(steps, client, gap_seconds).withColumn("_viewed", F.min(F.when(F.col("view"), minute)).over(session))
+    in_cart = (minute > F.col("_viewed")) & F.col("cart") | (minute == F.col("_viewed")) & F.col("view_cart")
+    carted = viewed.withColumn("_carted", F.min(F.when(in_cart, minute)).over(session))
+    same_minute = F.when(F.col("_carted") == F.col("_viewed"), F.col("view_cart_payment")).otherwise(F.col("cart_payment"))
+    paid = (minute > F.col("_carted")) & F.col("payment") | (minute == F.col("_carted")) & same_minute
+    return carted.groupBy(client, "session_start").agg(
+        (F.count("_viewed") > 0).alias("viewed"), (F.count("_carted") > 0).alias("carted"), F.coalesce(F.bool_or(paid), F.lit(False)).alias("paid"))
+
+
+def session_items(rows: DataFrame, item: Column, left_out: Column, client: str = "clientip", time: str = "event_time",
+                  gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``client, session_start, item``: the distinct items of each session, without the sessions that have
+    a row for which ``left_out`` is true."""
+    per_item = materialize(
+        rows.groupBy(client, F.date_trunc("minute", time).alias("minute"), item.alias("item"))
+        .agg(F.min(time).alias("first_t"), F.max(time).alias("last_t"), F.coalesce(F.bool_or(left_out), F.lit(False)).alias("left_out")),
+        "session-items").where("minute IS NOT NULL")
+    minutes = (per_item.groupBy(client, "minute")
+               .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.bool_or("left_out").alias("left_out")))
+    session = Window.partitionBy(client, "session_start")
+    kept = (minute_sessions(minutes, client, gap_seconds).withColumn("_left_out", F.bool_or("left_out").over(session))
+            .where("NOT _left_out").select(client, "minute", "session_start"))
+    return per_item.where("item IS NOT NULL").join(kept, [client, "minute"]).select(client, "session_start", "item").distinct()
+
+
+def related_items(sets: DataFrame, group: list[str], k: int = 10, block: int = 256) -> DataFrame:
+    """``item, rank, related_item, groups``: for each item, the ``k`` others found most often in the same group;
+    ties by the other item in byte order. ``sets`` has each ``item`` of a group once.
+
+    The items of a large group are dealt over blocks of about ``block``, and each pair of blocks is a join key
+    of its own, so one long visit fills many tasks instead of one.
+    """
+    sets = materialize(sets, "item-sets")
+    blocks = sets.groupBy(*group).agg(F.count("*").alias("_n")).where("_n > 1").select(*group, F.ceil(F.col("_n") / block).cast("int").alias("_blocks"))
+    dealt = sets.join(blocks, group).withColumn("_own", F.pmod(F.xxhash64("item"), F.col("_blocks")).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    left = dealt.select(*group, "item", F.col("_own").alias("_left"), others.alias("_right"))
+    right = dealt.select(*group, F.col("item").alias("related_item"), others.alias("_left"), F.col("_own").alias("_right"))
+    pairs = (left.join(right, [*group, "_left", "_right"]).where("item < related_item")
+             .groupBy("item", "related_item").agg(F.count("*").alias("groups")))
+    both = pairs.unionByName(pairs.select(F.col("related_item").alias("item"), F.col("item").alias("related_item"), "groups"))
+    ranked = top_k(both, ["item"], [F.desc("groups"), F.asc("related_item")], k)
+    return ranked.select("item", F.col("rank").cast("int").alias("rank"), "related_item", "groups")
+
+
 # ---------------------------------------------------------------- per-line aggregates
 
 def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, rank: str = "rank") -> DataFrame:

@@ -39,27 +39,25 @@ def archive_rolled_text(spark: SparkSession, root: str) -> DataFrame:
 def fan_out_archive_and_topic(spark: SparkSession, root: str) -> DataFrame:
     """Copy every line to the text archive and the topic from one read; one row per line and sink.
 
-    Topic rows are read back from the topic records. Archive rows are the batch index, after
-    checking that the archived text holds exactly the indexed lines of every batch.
+    Both are read back from the topic, whose records name each line's origin, once the archive is found to hold
+    the same lines: their number and the sums of two hashes, which don't depend on the order, must agree.
     """
     run = new_run_dir(spark, "fan-out")
-    paths = {name: os.path.join(run, name) for name in ("archive", "index", "topic", "checkpoint")}
+    paths = {name: os.path.join(run, name) for name in ("archive", "topic", "checkpoint")}
     sink = TableTopicSink(paths["topic"])
     pipelines.run_to_end(lambda: pipelines.fan_out(_lines(spark, root), paths["archive"], sink, paths["checkpoint"],
-                                                   topic=LOG_TOPIC, index_path=paths["index"], available_now=True))
-    index = spark.read.parquet(paths["index"])
-    archived = (spark.read.option("lineSep", "\n").text(paths["archive"])
-                .select(F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("long").alias("batch_id"),
-                        "value"))
-    expected = index.groupBy("batch_id", "value").agg(F.count("*").alias("n"))
-    found = archived.groupBy("batch_id", "value").agg(F.count("*").alias("n"))
-    differ = expected.join(found, ["batch_id", "value"], "full_outer").where(
-        ~F.coalesce(expected["n"] == found["n"], F.lit(False)))
-    if differ.limit(1).count():
-        raise RuntimeError("the text archive does not hold exactly the indexed lines")
-    topic = (origin_from_headers(spark.read.parquet(paths["topic"]))
-             .select(F.lit("topic").alias("sink"), "file_name", F.col("line_no").cast("long"), "value"))
-    return topic.unionByName(index.select(F.lit("archive").alias("sink"), "file_name", "line_no", "value"))
+                                                   topic=LOG_TOPIC, available_now=True))
+    topic = sink.records(spark)
+    if _checksum(topic) != _checksum(spark.read.option("lineSep", "\n").text(paths["archive"])):
+        raise RuntimeError("the text archive and the topic do not hold the same lines")
+    return origin_from_headers(topic).select(F.explode(F.array(F.lit("archive"), F.lit("topic"))).alias("sink"), "file_name",
+                                             F.col("line_no").cast("long").alias("line_no"), "value")
+
+
+def _checksum(lines: DataFrame) -> tuple:
+    """The number of lines and order-free sums of two hashes of them."""
+    sums = [F.sum(h.cast("decimal(38,0)")) for h in (F.xxhash64("value"), F.xxhash64(F.lit(1), "value"))]
+    return tuple(lines.agg(F.count("*"), *sums).first())
 
 
 def enriched_events_table(spark: SparkSession, root: str) -> DataFrame:

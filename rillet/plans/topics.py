@@ -47,7 +47,8 @@ def replay_single_partition(spark: SparkSession, root: str, topic: str = LOG_TOP
 
 def poll_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: records read, last offset and last value."""
-    return rec.poll_summary(_records(spark, root))
+    prepare(spark)
+    return rec.poll_summary(read_table(spark, root, "log_records"))
 
 
 def _all_topics(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from rillet.functions.text import first_token
 from rillet.functions.time import minute_stamp
 from rillet.operators import enrich as enrich_ops
 from rillet.operators import traffic, weblogs
+from rillet.operators.countries import UNKNOWN_COUNTRY
 from rillet.operators.geo import with_country
 from rillet.operators.useragent import browser_major, classify, load_rules
 from rillet.session import materialize, prepare
@@ -109,6 +110,27 @@ def page_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     return weblogs.page_transitions(_parsed(spark, root))
 
 
+def purchase_funnel_by_country_day(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per day and country, and how many of them view a product, then fill the cart, then check out."""
+    visits = weblogs.purchase_steps(_parsed(spark, root)).withColumn("ip_number", ipv4_number(F.col("clientip")))
+    located = with_country(visits, "ip_number", read_table(spark, root, "ip_ranges"))
+    return (located.groupBy(F.to_date("session_start").alias("day"), F.coalesce("country_name", F.lit(UNKNOWN_COUNTRY)).alias("country"))
+            .agg(F.count("*").alias("sessions"), F.count_if("viewed").alias("viewed_product"),
+                 F.count_if("carted").alias("added_to_cart"), F.count_if("paid").alias("checked_out")))
+
+
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the ten others most often viewed in the same visit; crawlers' visits don't count."""
+    rules = load_rules(read_table(spark, root, "ua_rules"))
+    path = weblogs.request_path()
+    name = F.substring(path, len("/product/") + 1, 2**31 - 1)
+    product = F.when(path.startswith("/product/") & (name != "") & ~name.contains("/"), name)
+    crawler = classify(F.col("agent"), rules, "browser") == "Crawler"
+    seen = weblogs.session_items(_parsed(spark, root), product, crawler)
+    related = weblogs.related_items(seen, ["clientip", "session_start"])
+    return related.select(F.col("item").alias("product"), "rank", F.col("related_item").alias("related_product"), F.col("groups").alias("sessions"))
+
+
 def distinct_visitors_per_department_day(spark: SparkSession, root: str) -> DataFrame:
     """Visits and distinct client addresses per department and UTC day."""
     # Other requests fall into the NULL-name group with no visits and no visitors, and their
@@ -373,6 +395,39 @@ pairs AS (
 SELECT from_request, to_request, count(*) AS transitions FROM pairs WHERE from_request IS NOT NULL GROUP BY ALL
 """
 
+PURCHASE_FUNNEL_BY_COUNTRY_DAY_SQL = f"""
+WITH {PARSED_LINES_SQL}, {_SESSIONS_SQL}, {_LOCATED_SQL},
+e AS (SELECT clientip, session_no, event_time, split_part(request, '?', 1) AS path FROM numbered),
+s AS (SELECT clientip, session_no, min(event_time) AS session_start,
+             min(event_time) FILTER (WHERE path LIKE '/product/%') AS t1 FROM e GROUP BY ALL),
+s2 AS (SELECT s.*, (SELECT min(event_time) FROM e WHERE e.clientip = s.clientip AND e.session_no = s.session_no
+                    AND starts_with(path, '/add_to_cart/') AND event_time >= t1) AS t2 FROM s),
+s3 AS (SELECT s2.*, (SELECT min(event_time) FROM e WHERE e.clientip = s2.clientip AND e.session_no = s2.session_no
+                     AND path = '/checkout' AND event_time >= t2) AS t3 FROM s2),
+c AS (SELECT clientip, coalesce(any_value(country_name), 'ALIEN') AS country FROM located GROUP BY clientip)
+SELECT session_start::DATE AS day, country, count(*) AS sessions, count(t1) AS viewed_product,
+       count(t2) AS added_to_cart, count(t3) AS checked_out
+FROM s3 JOIN c USING (clientip) GROUP BY ALL
+"""
+
+RELATED_PRODUCTS_SQL = f"""
+WITH {PARSED_LINES_SQL}, {_UA_SQL},
+p2 AS (SELECT p.*, ua.browser FROM parsed p LEFT JOIN ua ON ua.agent = p.agent),
+{_SESSIONS_SQL.replace("SELECT clientip,", "SELECT browser, clientip,", 1).replace("FROM parsed", "FROM p2")},
+people AS (SELECT clientip, session_no FROM numbered GROUP BY ALL HAVING count(*) FILTER (WHERE browser = 'Crawler') = 0),
+v AS (
+  SELECT DISTINCT clientip, session_no, regexp_extract(split_part(request, '?', 1), '^/product/([^/]+)$', 1) AS product
+  FROM numbered JOIN people USING (clientip, session_no)
+),
+pairs AS (
+  SELECT a.product, b.product AS related_product, count(*) AS sessions
+  FROM v a JOIN v b ON a.clientip = b.clientip AND a.session_no = b.session_no AND a.product != b.product
+  WHERE a.product != '' AND b.product != '' GROUP BY ALL
+)
+SELECT product, row_number() OVER (PARTITION BY product ORDER BY sessions DESC, encode(related_product)) AS rank, related_product, sessions
+FROM pairs QUALIFY rank <= 10
+"""
+
 DISTINCT_VISITORS_PER_DEPARTMENT_DAY_SQL = f"""
 WITH {PARSED_LINES_SQL}
 SELECT event_time::DATE AS day, string_split(request, '/')[3] AS department_name,

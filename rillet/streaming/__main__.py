@@ -58,6 +58,18 @@ def _parser() -> argparse.ArgumentParser:
     country.add_argument("--checkpoint", required=True)
     country.add_argument("--rejects")
 
+    events = jobs.add_parser("enriched-events", help="land a topic of enriched events in a typed table by day")
+    events.add_argument("--servers", required=True)
+    events.add_argument("--topic", default="web_access_enriched")
+    events.add_argument("--table", required=True)
+    events.add_argument("--checkpoint", required=True)
+    events.add_argument("--rejects")
+
+    visits = jobs.add_parser("closed-visits", help="write each visitor's session once it is over, from rotated log files")
+    visits.add_argument("--logs", required=True)
+    visits.add_argument("--output", required=True)
+    visits.add_argument("--checkpoint", required=True)
+
     device = jobs.add_parser("device-upserts", help="flatten device readings from a topic and upsert them")
     device.add_argument("--servers", required=True)
     device.add_argument("--topic", default="device_readings")
@@ -98,6 +110,11 @@ def start(args: argparse.Namespace, spark: SparkSession):
         records = kafka.subscribe(spark, args.servers, args.topic, starting_offsets="earliest")
         return pipelines.country_counters(records, CounterTable(args.table), args.checkpoint,
                                           rejects_path=args.rejects, available_now=now, dedup=None)
+    if args.job == "enriched-events":
+        records = kafka.subscribe(spark, args.servers, args.topic, starting_offsets="earliest")
+        return pipelines.enriched_events(records, args.table, args.checkpoint, args.rejects, available_now=now, dedup=None)
+    if args.job == "closed-visits":
+        return pipelines.closed_visits(follow_logs(spark, args.logs), args.output, args.checkpoint, available_now=now)
     if args.job == "device-upserts":
         records = kafka.subscribe(spark, args.servers, args.topic, starting_offsets="earliest")
         return pipelines.device_upserts(records, args.target, args.readings, args.checkpoint,

@@ -18,9 +18,9 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", **options: str) -> None:
-    """Write (or rewrite) one batch's rows under ``root/batch_id=<id>``."""
-    writer = df.write.mode("overwrite").format(fmt)
+def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", by: tuple[str, ...] = (), **options: str) -> None:
+    """Write (or rewrite) one batch's rows under ``root/batch_id=<id>``, in folders of the columns ``by``."""
+    writer = df.write.mode("overwrite").format(fmt).partitionBy(*by)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(batch_path(root, batch_id))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillet.functions.accesslog import parse_failure_reason
 from rillet.functions.text import decode_utf8
-from rillet.operators import countries, devices, events, records, traffic
+from rillet.operators import countries, devices, events, records, traffic, weblogs
 from rillet.operators.enrich import enrich, enriched_json
 from rillet.sources.catalog import put_cells, require_table
 from rillet.sources.tables import RECORD_KEY
@@ -117,6 +117,15 @@ def watermarked_department_counts(lines: DataFrame, path: str, checkpoint: str,
     return _start(writer, checkpoint, trigger, available_now)
 
 
+def closed_visits(lines: DataFrame, path: str, checkpoint: str, lateness: str = "10 minutes",
+                  trigger: str = DEPARTMENT_TRIGGER, available_now: bool = False) -> StreamingQuery:
+    """Visitors' sessions in append mode: each is written once, to Parquet files under ``path``, when the
+    watermark has passed its end and the pause after it; its state is then freed."""
+    visits = weblogs.closed_sessions(weblogs.parsed_lines(lines, keep=[]), lateness)
+    writer = visits.writeStream.outputMode("append").format("parquet").option("path", path)
+    return _start(writer, checkpoint, trigger, available_now)
+
+
 # ---------------------------------------------------------------- country counters
 
 def country_counters(topic_records: DataFrame, table: CounterTable, checkpoint: str, rejects_path: str | None = None,
@@ -205,7 +214,8 @@ def device_upserts(topic_records: DataFrame, table: str, readings_path: str, che
     also stored under ``readings_path`` by batch; ``device_readings_view`` takes one per row key.
 
     ``on_conflict='overwrite'`` keeps every accepted reading (the latest wins on read);
-    ``'ignore'`` writes only the first reading of keys absent from earlier batches. A batch that is
+    ``'ignore'`` writes only the first reading of keys absent from earlier batches. Stored readings lie in folders
+    by the hour their key names, and a trigger looks for its keys in their hours' folders only. A batch that is
     replayed after a crash repeats changes of the table, which leaves its cells as they are.
     """
     if on_conflict not in ("overwrite", "ignore"):
@@ -218,11 +228,12 @@ def device_upserts(topic_records: DataFrame, table: str, readings_path: str, che
         batch.persist()
         accepted = devices.accepted(batch).drop("value_text")
         if on_conflict == "ignore":
-            earlier = _earlier_keys(spark, readings_path, batch_id)
+            slots = [row[0] for row in accepted.select(devices.key_slot()).distinct().collect()]
+            earlier = _earlier_keys(spark, readings_path, batch_id, slots)
             if earlier is not None:
                 accepted = accepted.join(earlier, "row_key", "left_anti")
             accepted = devices.first_deliveries(accepted)
-        write_batch(accepted, readings_path, batch_id)
+        write_batch(accepted.withColumn("key_slot", devices.key_slot()), readings_path, batch_id, by=("key_slot",))
         put_cells(devices.as_changes(accepted), table)
         if rejects_path:
             write_batch(devices.rejected(batch), rejects_path, batch_id)
@@ -231,13 +242,14 @@ def device_upserts(topic_records: DataFrame, table: str, readings_path: str, che
     return _start(flat.writeStream.foreachBatch(store), checkpoint, trigger, available_now)
 
 
-def _earlier_keys(spark, path: str, batch_id: int) -> DataFrame | None:
-    """Row keys stored by earlier batches; None before the first batch has written."""
+def _earlier_keys(spark, path: str, batch_id: int, slots: list[int]) -> DataFrame | None:
+    """Row keys in ``slots`` stored by earlier batches, read from those slots' folders only; None before the
+    first batch has written."""
     try:
         stored = spark.read.parquet(path)
     except AnalysisException:
         return None
-    return stored.where(F.col("batch_id") < F.lit(batch_id)).select("row_key").distinct()
+    return stored.where((F.col("batch_id") < F.lit(batch_id)) & F.col("key_slot").isin(slots)).select("row_key").distinct()
 
 
 def device_readings_view(spark, readings_path: str, latest: bool = True) -> DataFrame:
@@ -261,20 +273,17 @@ def archive_text(lines: DataFrame, path: str, checkpoint: str, max_rows: int = A
 
 
 def fan_out(lines: DataFrame, archive_path: str, topic_sink, checkpoint: str, topic: str = "web_access",
-            index_path: str | None = None, max_rows: int = ARCHIVE_MAX_ROWS, trigger: str | None = None,
+            max_rows: int = ARCHIVE_MAX_ROWS, trigger: str | None = None,
             available_now: bool = False) -> StreamingQuery:
     """Read each batch once and write it to both the text archive and the topic.
 
     The batch is persisted so both writes share one read; both outputs are keyed by batch id,
-    so a replayed batch rewrites them. ``index_path`` records which (file, line) rows each
-    batch archived.
+    so a replayed batch rewrites them.
     """
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_batch(batch.select("value"), archive_path, batch_id, fmt="text",
                     maxRecordsPerFile=str(max_rows), lineSep="\n")
-        if index_path:
-            write_batch(batch.select("file_name", "line_no", "value"), index_path, batch_id)
         topic_sink.write(records.with_origin_headers(records.unkeyed(batch, topic, keep=["file_name", "line_no"])),
                          batch_id)
         batch.unpersist()
@@ -290,7 +299,9 @@ def drop_redelivered(topic_records: DataFrame, target: str, checkpoint: str, tri
     batches' copies. No state is kept between batches.
     """
     def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_batch(records.earliest_copies(batch), target, batch_id)
+        batch.unpersist()
 
     return _start(topic_records.writeStream.foreachBatch(store), checkpoint, trigger, available_now)
 

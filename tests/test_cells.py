@@ -57,3 +57,11 @@ def test_global_numbering_across_partitions(spark):
     numbered = global_row_number(df.repartition(9), ["f", "n"], "rn", partitions=6).collect()
     ordered = sorted(numbered, key=lambda r: (r.f, r.n))
     assert [r.rn for r in ordered] == list(range(1, 5001))
+
+
+def test_first_rows_beyond_many_deleted_ones(spark):
+    rows = [(f"{i:05}", "f", "q", i, "put", str(i)) for i in range(3000)] + [(f"{i:05}", "f", "q", 10_000 + i, "delete", None) for i in range(2990)]
+    changes = spark.createDataFrame(rows, "row_key string, family string, qualifier string, seq long, op string, value string")
+    assert [(r.row_rank, r.value) for r in cells.first_rows(changes, 3).orderBy("row_rank").collect()] == [(1, "2990"), (2, "2991"), (3, "2992")]
+    assert cells.first_rows(changes, 50).count() == 10
+    assert cells.first_rows(changes.limit(0), 3).count() == 0

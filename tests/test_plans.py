@@ -82,3 +82,18 @@ def _nodes(plan):
 
 def _output(node) -> list[str]:
     return [node.output().apply(i).toString() for i in range(node.output().size())]
+
+
+@pytest.mark.parametrize("job", [topics.poll_batch_summary, topics.drop_redelivered_records], ids=lambda j: j.__name__)
+def test_unique_values_are_not_shuffled(spark, sf001, job):
+    """Values meet the list of wanted records by broadcast; only the chosen ones are grouped."""
+    plan = _plan(job(spark, sf001))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_unread_records_are_dealt_by_offset(spark, sf001):
+    from rillet.operators.records import unread
+    from rillet.sources.tables import read_table
+
+    plan = _plan(unread(read_table(spark, sf001, "consumer_offsets"), read_table(spark, sf001, "log_records")))
+    assert "hashpartitioning(topic" in plan and "_block" in plan

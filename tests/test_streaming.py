@@ -254,3 +254,95 @@ def test_streams_read_tables_of_several_files(spark, sf001, tmp_path):
     assert streams.fan_out_archive_and_topic(spark, str(tmp_path)).count() == 2 * lines.count()
     departments = [{r.department_name for r in streams.watermarked_department_counts(spark, root).collect()} for root in (sf001, str(tmp_path))]
     assert departments[0] == departments[1]
+
+
+def test_counter_snapshots_take_in_old_deltas(spark, monkeypatch):
+    from rillet.streaming import counters
+
+    def batch(i):
+        return spark.createDataFrame([("m", "A", i), ("m", f"B{i}", 1)], "rounded_timestamp string, country string, visits int")
+
+    def total(table):
+        return {r.country: r.visits for r in table.totals(spark).collect()}
+
+    table = CounterTable(tempfile.mkdtemp(prefix="rillet-counters-"), snapshot_every=3)
+    for i in range(8):
+        table.add_batch(batch(i), i)
+        expected = {"A": sum(range(i + 1)), **{f"B{k}": 1 for k in range(i + 1)}}
+        assert total(table) == expected
+        table.add_batch(batch(i), i)  # the last batch again, as after a stop
+        assert total(table) == expected
+    read = "".join(table.totals(spark).inputFiles())
+    assert "batch_id=5/" in read.replace("%3D", "=") and "_snapshots" in read
+    assert not any(f"batch_id={i}/" in read.replace("%3D", "=").replace("_snapshots/batch_id=5/", "") for i in range(6))
+
+    # A stop while the snapshot is being written leaves the older one and the deltas in use.
+    whole = counters.write_batch
+
+    def stops(df, root, batch_id, **options):
+        whole(df, root, batch_id, **options)
+        if root == table.snapshots:
+            os.remove(os.path.join(root, f"batch_id={batch_id}", "_SUCCESS"))
+            raise OSError("stopped")
+
+    table.add_batch(batch(8), 8)
+    with monkeypatch.context() as m:
+        m.setattr(counters, "write_batch", stops)
+        with pytest.raises(OSError):
+            table.add_batch(batch(9), 9)
+    for _ in range(2):
+        assert total(table)["A"] == sum(range(10))
+        table.add_batch(batch(9), 9)
+
+
+def test_first_readings_are_kept_and_only_their_hours_are_read(spark, sf001, capsys):
+    folder = _split(spark, sf001, "device_records", 4)
+    readings, table = tempfile.mkdtemp(prefix="rillet-readings-"), "device_iot.kept"
+    ensure_table(spark, table, ["data"], tempfile.mkdtemp(prefix="rillet-table-"), devices.CHANGE_COLUMNS)
+    records = stream_folder(spark, folder, TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
+    pipelines.run_to_end(lambda: pipelines.device_upserts(records, table, readings, tempfile.mkdtemp(prefix="rillet-ckpt-"), on_conflict="ignore", available_now=True))
+    stored = pipelines.device_readings_view(spark, readings, latest=False)
+    assert stored.count() == spark.read.parquet(readings).count() == telemetry.device_insert_if_absent(spark, sf001).count()
+
+    some = spark.read.parquet(readings).where("batch_id = 3").select("key_slot").first()[0]
+    earlier = pipelines._earlier_keys(spark, readings, 3, [some])
+    earlier.explain()
+    assert "(key_slot#" in capsys.readouterr().out.partition("PartitionFilters: [")[2].partition("]")[0]
+    files = {r[0] for r in spark.read.parquet(readings).where((F.col("batch_id") < 3) & (F.col("key_slot") == some)).select("_metadata.file_path").distinct().collect()}
+    assert len(files) < len(spark.read.parquet(readings).inputFiles())
+
+
+def test_enriched_events_after_crash_between_write_and_commit(spark, sf001):
+    folder = _split(spark, sf001, "enriched_events", 3)
+    table, rejects, checkpoint = (tempfile.mkdtemp(prefix=f"rillet-{name}-") for name in ("events", "rejects", "ckpt"))
+
+    def run():
+        records = stream_folder(spark, folder, TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
+        pipelines.run_to_end(lambda: pipelines.enriched_events(records, table, checkpoint, rejects, available_now=True))
+
+    run()
+    expected = streams.enriched_events_table(spark, sf001)
+    rows = expected.collect()
+    assert_same_rows(spark.read.parquet(table).select(*expected.columns).collect(), rows)
+    assert any(name.startswith("day=2024-03-") for name in os.listdir(table))
+    # The last batch was written, but the stop came before Spark recorded it as done.
+    last = max((n for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(checkpoint, "commits", name)):
+            os.remove(os.path.join(checkpoint, "commits", name))
+    run()
+    assert_same_rows(spark.read.parquet(table).select(*expected.columns).collect(), rows)
+    both = spark.read.parquet(rejects).count() + len(rows)
+    assert both == read_table(spark, sf001, "enriched_events").dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_closed_visits_equal_batch_sessions(spark, sf001):
+    """A made-up request a month later closes every visit; its own stays open."""
+    folder = _split(spark, sf001, "access_lines", 1, "file_name")
+    late = 'zz - - [20/Apr/2024:00:00:00 +0000] "GET / HTTP/1.1" 200 1'
+    spark.createDataFrame([("h", "z", 1, late)], ACCESS_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    out = tempfile.mkdtemp(prefix="rillet-visits-")
+    lines = stream_folder(spark, folder, ACCESS_LINE_SCHEMA)
+    pipelines.run_to_end(lambda: pipelines.closed_visits(lines, out, tempfile.mkdtemp(prefix="rillet-ckpt-"), available_now=True))
+    expected = weblogs.visitor_sessions(spark, sf001).select("clientip", "session_start", "session_end", "hits")
+    assert_same_rows(spark.read.parquet(out).collect(), expected.collect())
