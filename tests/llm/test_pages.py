@@ -40,3 +40,19 @@ def test_names_never_leave_out_most_of_a_page(spark):
               '<div class="content no-sidebar">{}<div class="sidebar">Side</div></div>', "<form>{}</form>"]
     for shape in shapes:
         assert texts_of(spark, [shape.format(body).format(i) for i in range(4)]) == [f"Head {i} " + (f"Story {i}. " * 20).strip() for i in range(4)]
+
+
+def test_names_and_headers_within_an_article(spark):
+    body = ('<body><header><h1>Site</h1></header><article><header><h1>Head {0}</h1><p>By A. Writer</p></header>{1}<p>' + "Story {0}. " * 40
+            + '</p><div class="share">Tell friends {0}</div></article><div class="sidebar">Side {0}</div></body>')
+    own = ['<h1 class="page-header">Part</h1>', '<section id="related-work">Works</section>', '<h2 id="search">Search</h2>',
+           '<svg viewBox="0 0 1 1"/><p>Drawn</p>', "<svg><text>No</text></svg><p>Drawn</p>"]
+    assert texts_of(spark, [body.format(i, part) for i, part in enumerate(own)]) == [
+        f"Head {i} {word} " + (f"Story {i}. " * 40).strip() for i, word in enumerate(["Part", "Works", "Search", "Drawn", "Drawn"])]
+
+
+def test_links_are_told_by_what_they_hold(spark):
+    """No name says which part is the menu and which the article."""
+    page = ('<body><div class="a1"><ul><li><a href="/1">Goods {0}</a><li><a href="/2">Prices {0}</a></ul></div><div class="a2"><h1>Head {0}</h1><p>'
+            + 'Story <a href="/3">{0}</a>. ' * 30 + '</p></div><div class="a3">Weather {0}</div></body>')
+    assert texts_of(spark, [page.format(i) for i in range(5)]) == [f"Head {i} " + (f"Story {i}. " * 30).strip() for i in range(5)]
