@@ -238,6 +238,24 @@ def test_license_notices(spark, documents, none):
     assert licenses.find_licenses(none).count() == 0
 
 
+def test_wrapped_license_notices(spark, documents):
+    """The usual headers of source files, wrapped and behind comment marks, and made-up text about licences."""
+    headers = {
+        "MIT": "/*\n * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation "
+               'files (the "Software"), to deal\n * in the Software without restriction, including without limitation the rights\n * to use, copy, modify, '
+               "merge, publish, distribute, sublicense, and/or sell\n * copies of the Software, and to permit persons to whom the Software is\n"
+               " * furnished to do so, subject to the following conditions:\n */",
+        "GPL": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+               "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+        "BSD": "// Redistribution and use in source and binary forms, with or without\n// modification, are permitted provided that the following conditions are met:\n",
+        "Apache": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.',
+    }
+    plain = ["She got her driving licence last year.", "no licence\n" * 3]
+    rows = [(1000 + i, text, "en", "web", "") for i, text in enumerate([*headers.values(), *plain])]
+    found = licenses.find_licenses(documents.unionByName(spark.createDataFrame(rows, SCHEMA))).where("family != 'unknown'")
+    assert sorted((r.doc_id, r.family) for r in found.collect()) == [(1000 + i, family) for i, family in enumerate(headers)]
+
+
 def test_checksums_guard_blocks():
     ids = np.random.default_rng(2).zipf(1.5, 70_000) % 1000
     table = token_files.Frequencies(*np.unique(ids, return_counts=True))
