@@ -38,6 +38,26 @@ def as_of(changes: DataFrame, seq: int) -> DataFrame:
     return current_cells(changes.where(F.col("seq") <= F.lit(seq)))
 
 
+def changed_since(changes: DataFrame, seq: int) -> DataFrame:
+    """What brings a copy of the table as of ``seq`` up to date: ``row_key, family, qualifier, op, value`` for each
+    cell that differs, a put of its current value or a delete.
+
+    Both states come from one pass: a cell's last change up to ``seq`` and its last change of all.
+    """
+    def state(upto: Column) -> Column:
+        return F.max_by(F.when(upto & (F.col("op") == PUT), F.struct("value")), F.when(upto, F.col("seq")))
+
+    both = changes.groupBy(*CELL).agg(state(F.col("seq") <= F.lit(seq)).alias("old"), state(F.lit(True)).alias("new"))
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *CELL, F.when(F.col("new").isNull(), F.lit(DELETE)).otherwise(F.lit(PUT)).alias("op"), F.col("new.value").alias("value"))
+
+
+def apply_changes(cells: DataFrame, sent: DataFrame) -> DataFrame:
+    """A copy's cells (row_key, family, qualifier, value) after the rows of ``changed_since``."""
+    kept = cells.join(sent.select(*CELL), CELL, "left_anti")
+    return kept.select(*CELL, "value").unionByName(sent.where(F.col("op") == PUT).select(*CELL, "value"))
+
+
 def cell_versions(changes: DataFrame, n: int = 3) -> DataFrame:
     """Up to ``n`` newest live versions of each cell: puts newer than the cell's last delete.
 

@@ -48,6 +48,7 @@ def seasonal_forecast(hourly: DataFrame, cutoff: datetime, horizon_hours: int =
 
 
 def next_hour_after(hourly: DataFrame) -> datetime:
-    """The hour boundary right after the latest hour with visits (one scalar to the driver)."""
-    last = hourly.agg(F.max("hour")).first()[0]
+    """The hour boundary right after the latest hour with visits (one scalar to the driver); without any
+    visits that after 1970 began, from which nothing is forecast."""
+    last = hourly.agg(F.max("hour")).first()[0] or datetime(1970, 1, 1)
     return last + timedelta(hours=1)

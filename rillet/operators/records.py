@@ -3,7 +3,7 @@ the record shapes for publishing log lines (unkeyed, keyed by client, routed by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.ip import country_partition
@@ -84,6 +84,38 @@ def unread(commits: DataFrame, records: DataFrame) -> DataFrame:
             .select("group_id", *records.columns))
 
 
+def reading_delays(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """``group_id, topic, hour, records, unread, mean_delay, max_delay``: how long after their timestamps each group
+    had read the records of an hour, in seconds.
+
+    A group has read a record once it has committed a higher offset; setting it back later changes nothing. Each
+    commit that goes beyond all earlier ones thus covers a span of offsets, and what lies behind the last one is
+    unread. Records find their span by partition and block of offsets, as in ``unread``.
+    """
+    def block(offset: Column | str) -> Column:
+        return F.shiftright(offset, 16)
+
+    places = ["group_id", *PLACE]
+    known = group_positions(commits, records.select(*PLACE, "offset")).where("newest_offset IS NOT NULL").select(*places, "oldest_offset", "newest_offset")
+    by_time = Window.partitionBy(*places).orderBy("commit_time", "committed_offset").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (commits.select(*places, "commit_time", "committed_offset").distinct()
+             .withColumn("_from", F.max("committed_offset").over(by_time)).where("_from IS NULL OR committed_offset > _from"))
+    read = steps.join(known, places).select(*places, F.coalesce("_from", "oldest_offset").alias("_from"), F.col("committed_offset").alias("_to"),
+                                            F.col("commit_time").alias("read_at"), "oldest_offset", "newest_offset")
+    furthest = commits.groupBy(*places).agg(F.max("committed_offset").alias("_from"))
+    unread_ = known.join(furthest, places, "left").select(*places, F.coalesce("_from", "oldest_offset").alias("_from"), (F.col("newest_offset") + 1).alias("_to"),
+                                                          F.lit(None).cast("timestamp").alias("read_at"), "oldest_offset", "newest_offset")
+    first, last = F.greatest("_from", "oldest_offset"), F.least(F.col("_to") - 1, F.col("newest_offset"))
+    spans = (read.unionByName(unread_).where(first <= last)
+             .select(*places, first.alias("_first"), last.alias("_last"), "read_at", F.explode(F.sequence(block(first), block(last))).alias("_block")))
+    once = records.select(*PLACE, "offset", "timestamp").dropDuplicates([*PLACE, "offset"]).withColumn("_block", block("offset"))
+    found = once.join(spans, [*PLACE, "_block"]).where(F.col("offset").between(F.col("_first"), F.col("_last")))
+    delay = F.unix_micros("read_at") - F.unix_micros("timestamp")
+    return found.groupBy("group_id", "topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count("*").alias("records"), F.count_if(F.col("read_at").isNull()).alias("unread"), (F.sum(delay) / F.count(delay) / 1e6).alias("mean_delay"),
+        (F.max(delay) / 1e6).alias("max_delay"))
+
+
 def message_digest(key: Column | str, value: Column | str) -> Column:
     """SHA-256 of a message's key and value bytes, kept apart by the key's length; NULL if either is NULL."""
     key, value = (F.col(c) if isinstance(c, str) else c for c in (key, value))

@@ -152,20 +152,27 @@ def purchase_steps(rows: DataFrame, client: str = "clientip", time: str = "event
         (F.count("_viewed") > 0).alias("viewed"), (F.count("_carted") > 0).alias("carted"), F.coalesce(F.bool_or(paid), F.lit(False)).alias("paid"))
 
 
-def session_items(rows: DataFrame, item: Column, left_out: Column, client: str = "clientip", time: str = "event_time",
-                  gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """``client, session_start, item``: the distinct items of each session, without the sessions that have
-    a row for which ``left_out`` is true."""
-    per_item = materialize(
-        rows.groupBy(client, F.date_trunc("minute", time).alias("minute"), item.alias("item"))
-        .agg(F.min(time).alias("first_t"), F.max(time).alias("last_t"), F.coalesce(F.bool_or(left_out), F.lit(False)).alias("left_out")),
-        "session-items").where("minute IS NOT NULL")
-    minutes = (per_item.groupBy(client, "minute")
+def visit_parts(rows: DataFrame, by: dict[str, Column], left_out: Column, sums: dict[str, Column] | None = None,
+                client: str = "clientip", time: str = "event_time", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each session's rows summed up by the columns ``by``, without the sessions that have a row for which
+    ``left_out`` is true: ``client, session_start``, the columns ``by`` and the ``sums``."""
+    added = [F.sum(c).alias(name) for name, c in (sums or {}).items()]
+    parts = materialize(
+        rows.groupBy(client, F.date_trunc("minute", time).alias("minute"), *[c.alias(name) for name, c in by.items()])
+        .agg(F.min(time).alias("first_t"), F.max(time).alias("last_t"), F.coalesce(F.bool_or(left_out), F.lit(False)).alias("left_out"), *added),
+        "visit-parts").where("minute IS NOT NULL")
+    minutes = (parts.groupBy(client, "minute")
                .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.bool_or("left_out").alias("left_out")))
     session = Window.partitionBy(client, "session_start")
     kept = (minute_sessions(minutes, client, gap_seconds).withColumn("_left_out", F.bool_or("left_out").over(session))
             .where("NOT _left_out").select(client, "minute", "session_start"))
-    return per_item.where("item IS NOT NULL").join(kept, [client, "minute"]).select(client, "session_start", "item").distinct()
+    return (parts.join(kept, [client, "minute"]).groupBy(client, "session_start", *by)
+            .agg(F.max("last_t").alias("last_t"), *[F.sum(name).alias(name) for name in sums or {}]).drop("last_t"))
+
+
+def session_items(rows: DataFrame, item: Column, left_out: Column, **names) -> DataFrame:
+    """``client, session_start, item``: the distinct items of each session that ``visit_parts`` keeps."""
+    return visit_parts(rows, {"item": item}, left_out, **names).where("item IS NOT NULL")
 
 
 def related_items(sets: DataFrame, group: list[str], k: int = 10, block: int = 256) -> DataFrame:

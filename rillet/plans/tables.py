@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from rillet.operators import cells, stocks
 from rillet.operators.numbering import global_row_number
-from rillet.session import prepare
+from rillet.session import new_run_dir, prepare
 from rillet.sources.tables import read_table
+from rillet.streaming.copies import CellCopy
 
 OHLCV_FAMILY = "data"
 
@@ -87,6 +88,17 @@ def cells_as_of_seq(spark: SparkSession, root: str, seq: int = 100_000) -> DataF
     return cells.as_of(_changes(spark, root), seq)
 
 
+def cells_changed_since_sync(spark: SparkSession, root: str, synced: int = 1000) -> DataFrame:
+    """The cells sent to a copy of the table that was last synchronised at change ``synced``.
+
+    The copy and the change it has reached are kept in a new folder under ``spark.checkpoint.dir``.
+    """
+    changes = _changes(spark, root)
+    copy = CellCopy(new_run_dir(spark, "table-copy"))
+    copy.start_from(changes, synced)
+    return copy.synchronise(changes).select(*cells.CELL, "op", "value")
+
+
 def _eod(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return stocks.read_eod(read_table(spark, root, "stock_eod_lines"))
@@ -228,6 +240,18 @@ SELECT row_key, family, qualifier, value FROM current
 WHERE qualifier >= 'c1' AND qualifier < 'c2' AND starts_with(value, 'v1')
 """
 
+CELLS_CHANGED_SINCE_SYNC_SQL = f"""
+WITH {_CURRENT_SQL},
+earlier AS (
+  SELECT row_key, family, qualifier, arg_max(struct_pack(op := op, value := value), seq) AS w
+  FROM cell_changes WHERE seq <= 1000 GROUP BY ALL
+),
+copy AS (SELECT row_key, family, qualifier, w.value AS value FROM earlier WHERE w.op = 'put')
+SELECT row_key, family, qualifier, CASE WHEN n.seq IS NULL THEN 'delete' ELSE 'put' END AS op, n.value
+FROM current n FULL JOIN copy c USING (row_key, family, qualifier)
+WHERE n.seq IS NULL OR c.row_key IS NULL OR n.value IS DISTINCT FROM c.value
+"""
+
 CELLS_AS_OF_SEQ_SQL = """
 WITH c AS (SELECT DISTINCT ON (seq) * FROM cell_changes WHERE seq <= 100000),
 last AS (

@@ -62,6 +62,12 @@ def consumer_lag_per_partition(spark: SparkSession, root: str) -> DataFrame:
     return rec.consumer_lag(read_table(spark, root, "consumer_offsets"), _all_topics(spark, root).select("topic", "partition", "offset"))
 
 
+def consumer_delay_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """How long each consumer group took to read the records of an hour, and how many it has still to read."""
+    prepare(spark)
+    return rec.reading_delays(read_table(spark, root, "consumer_offsets"), _all_topics(spark, root))
+
+
 def resume_group_reads(spark: SparkSession, root: str) -> DataFrame:
     """The records each consumer group had not read when it stopped, delivered from its saved positions on.
 
@@ -214,6 +220,24 @@ FROM (SELECT DISTINCT group_id, topic FROM c) g JOIN p USING (topic)
 LEFT JOIN c USING (group_id, topic, "partition") LEFT JOIN r USING (topic, "partition")
 """
 
+CONSUMER_DELAY_BY_HOUR_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM (
+    SELECT topic, "partition", "offset", "timestamp" FROM log_records UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM enriched_events
+    UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM device_records)
+),
+g AS (SELECT DISTINCT group_id, topic FROM consumer_offsets),
+d AS (
+  SELECT g.group_id, r.topic, r."partition", r."offset", any_value(r."timestamp") AS t, min(c.commit_time) AS read_at
+  FROM r JOIN g USING (topic)
+  LEFT JOIN consumer_offsets c ON c.group_id = g.group_id AND c.topic = r.topic AND c."partition" = r."partition" AND c.committed_offset > r."offset"
+  GROUP BY ALL
+)
+SELECT group_id, topic, date_trunc('hour', timezone('UTC', t)) AS hour, count(*) AS records, count(*) - count(read_at) AS unread,
+       sum(epoch_us(read_at) - epoch_us(t))::DOUBLE / count(read_at) / 1e6 AS mean_delay, max((epoch_us(read_at) - epoch_us(t)) / 1e6) AS max_delay
+FROM d GROUP BY ALL
+"""
+
 REPUBLISH_LOST_LINES_SQL = """
 SELECT file_name, line_no, host AS key_text, value AS value_text
 FROM access_lines l

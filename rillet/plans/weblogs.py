@@ -119,6 +119,23 @@ def purchase_funnel_by_country_day(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if("carted").alias("added_to_cart"), F.count_if("paid").alias("checked_out")))
 
 
+def traffic_report_with_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, visitors, visits, errors and bytes by day, country and device with every subtotal, crawlers' visits left out.
+
+    A column that a row isn't grouped by is NULL. Rows are summed up per visit first, so the eight groupings
+    work on those sums instead of the lines.
+    """
+    rules = load_rules(read_table(spark, root, "ua_rules"))
+    agent = F.col("agent")
+    parts = weblogs.visit_parts(
+        _parsed(spark, root), {"day": F.to_date("event_time"), "device": classify(agent, rules, "device")}, classify(agent, rules, "browser") == "Crawler",
+        {"requests": F.lit(1), "errors": (F.col("response") >= 500).cast("int"), "bytes": F.coalesce("bytes", F.lit(0))})
+    located = with_country(parts.withColumn("ip_number", ipv4_number(F.col("clientip"))), "ip_number", read_table(spark, root, "ip_ranges"))
+    return (located.withColumn("country", F.coalesce("country_name", F.lit(UNKNOWN_COUNTRY))).cube("day", "country", "device")
+            .agg(F.sum("requests").alias("requests"), F.count_distinct("clientip").alias("visitors"),
+                 F.count_distinct("clientip", "session_start").alias("visits"), F.coalesce(F.sum("errors"), F.lit(0)).alias("errors"), F.sum("bytes").alias("bytes")))
+
+
 def related_products(spark: SparkSession, root: str) -> DataFrame:
     """For each product, the ten others most often viewed in the same visit; crawlers' visits don't count."""
     rules = load_rules(read_table(spark, root, "ua_rules"))
@@ -410,6 +427,18 @@ SELECT session_start::DATE AS day, country, count(*) AS sessions, count(t1) AS v
 FROM s3 JOIN c USING (clientip) GROUP BY ALL
 """
 
+TRAFFIC_REPORT_WITH_SUBTOTALS_SQL = f"""
+WITH {PARSED_LINES_SQL}, {_UA_SQL}, {_LOCATED_SQL},
+p2 AS (SELECT p.*, ua.browser, ua.device FROM located p LEFT JOIN ua ON ua.agent = p.agent),
+{_SESSIONS_SQL.replace("SELECT clientip,", "SELECT browser, device, country_name, response, bytes, clientip,", 1).replace("FROM parsed", "FROM p2")},
+people AS (SELECT clientip, session_no FROM numbered GROUP BY ALL HAVING count(*) FILTER (WHERE browser = 'Crawler') = 0),
+n AS (SELECT event_time::DATE AS day, coalesce(country_name, 'ALIEN') AS country, coalesce(device, 'Other') AS device, * EXCLUDE (device)
+      FROM numbered JOIN people USING (clientip, session_no))
+SELECT day, country, device, count(*) AS requests, count(DISTINCT clientip) AS visitors,
+       count(DISTINCT (clientip, session_no)) AS visits, count(*) FILTER (WHERE response >= 500) AS errors, sum(coalesce(bytes, 0)) AS bytes
+FROM n GROUP BY CUBE (day, country, device) HAVING count(*) > 0
+"""
+
 RELATED_PRODUCTS_SQL = f"""
 WITH {PARSED_LINES_SQL}, {_UA_SQL},
 p2 AS (SELECT p.*, ua.browser FROM parsed p LEFT JOIN ua ON ua.agent = p.agent),

@@ -65,3 +65,23 @@ def test_first_rows_beyond_many_deleted_ones(spark):
     assert [(r.row_rank, r.value) for r in cells.first_rows(changes, 3).orderBy("row_rank").collect()] == [(1, "2990"), (2, "2991"), (3, "2992")]
     assert cells.first_rows(changes, 50).count() == 10
     assert cells.first_rows(changes.limit(0), 3).count() == 0
+
+
+def test_a_copy_gets_the_cells_that_differ(spark):
+    from rillet.session import new_run_dir
+    from rillet.streaming.copies import CellCopy
+
+    schema = "row_key string, family string, qualifier string, seq long, op string, value string"
+    rows = [("same", "f", "q", 1, "put", "a"), ("gone", "f", "q", 2, "put", "a"), ("empty", "f", "q", 3, "put", None), ("back", "f", "q", 4, "put", "a"),
+            ("same", "f", "q", 11, "put", "a"), ("gone", "f", "q", 12, "delete", None), ("empty", "f", "q", 13, "put", ""), ("brief", "f", "q", 14, "put", "a"),
+            ("brief", "f", "q", 15, "delete", None), ("new", "f", "q", 16, "put", None), ("back", "f", "q", 17, "delete", None), ("back", "f", "q", 18, "put", "a")]
+    changes = spark.createDataFrame(rows + rows[:6], schema)
+    copy = CellCopy(new_run_dir(spark, "copy"))
+    copy.start_from(changes, 10)
+    sent = {(r.row_key, r.op, r.value) for r in copy.synchronise(changes).collect()}
+    assert sent == {("gone", "delete", None), ("empty", "put", ""), ("new", "put", None)}
+    now = {(r.row_key, r.value) for r in cells.current_cells(changes).collect()}
+    assert {(r.row_key, r.value) for r in copy.cells(spark).collect()} == now and copy.reached(spark) == 18
+    assert copy.synchronise(changes).count() == 0
+    more = changes.unionByName(spark.createDataFrame([("new", "f", "q", 20, "delete", None)], schema))
+    assert [(r.row_key, r.op) for r in copy.synchronise(more).collect()] == [("new", "delete")]

@@ -47,3 +47,18 @@ def test_record_text_and_keys(spark):
     assert got == ["Received message: (null, v) from 2 at offset 7", "Received message: (k, v) from 0 at offset 1"]
     keys = df.select(compose_key(F.col("k"), F.col("v"), sep="-").alias("key")).collect()
     assert [r.key for r in keys] == [None, "k-v"]
+
+
+def test_log_times_take_english_months_in_any_case(spark):
+    from rillet.functions.time import log_time
+
+    times = ["[04/Mar/2024:04:47:19", "04/Mar/2024:04:47:19", "04/MAR/2024:04:47:19", "04/mar/2024:04:47:19", "04/Mär/2024:04:47:19", "", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in times], "t string").select(log_time("t")).collect()]
+    assert [t is not None for t in got] == [True, True, True, True, False, False, False]
+
+
+def test_forecast_without_traffic(spark):
+    from rillet.operators.forecast import next_hour_after, seasonal_forecast
+
+    none = spark.createDataFrame([], "department_name string, hour timestamp, visits long")
+    assert seasonal_forecast(none, next_hour_after(none)).count() == 0

@@ -346,3 +346,14 @@ def test_closed_visits_equal_batch_sessions(spark, sf001):
     pipelines.run_to_end(lambda: pipelines.closed_visits(lines, out, tempfile.mkdtemp(prefix="rillet-ckpt-"), available_now=True))
     expected = weblogs.visitor_sessions(spark, sf001).select("clientip", "session_start", "session_end", "hits")
     assert_same_rows(spark.read.parquet(out).collect(), expected.collect())
+
+
+def test_whole_counts_in_memory_and_on_the_console(spark, sf001):
+    """The whole result on each trigger. The console run need only end well."""
+    expected = {(r.window_start, r.department_name, r.department_count) for r in weblogs.department_traffic_sliding(spark, sf001).collect()}
+    for sink in ("memory", "console"):
+        lines = stream_folder(spark, os.path.join(sf001, "access_lines.parque[t]"), ACCESS_LINE_SCHEMA)
+        pipelines.run_to_end(lambda: pipelines.department_traffic(
+            lines, tempfile.mkdtemp(prefix="rillet-ckpt-"), sink=sink, available_now=True, query_name=f"{sink}_counts", output_mode="complete"))
+    table = spark.table("memory_counts").collect()
+    assert {(r.window_start, r.department_name, r.department_count) for r in table} == expected
