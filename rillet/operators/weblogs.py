@@ -152,6 +152,54 @@ def purchase_steps(rows: DataFrame, client: str = "clientip", time: str = "event
         (F.count("_viewed") > 0).alias("viewed"), (F.count("_carted") > 0).alias("carted"), F.coalesce(F.bool_or(paid), F.lit(False)).alias("paid"))
 
 
+def search_term(request: str = "request") -> Column:
+    """What a request searches for: NULL if it isn't a search, ``''`` for an empty term.
+
+    A search has the path ``/search`` and a part ``q=`` in its query. The term is decoded (left as it is where that
+    fails), in lower case, with single spaces and none at its ends.
+    """
+    query = F.when(F.col(request).contains("?"), F.substring(F.col(request), F.length(request_path(request)) + 2, F.length(request)))
+    parts = F.filter(F.split(query, "&"), lambda part: part.startswith("q="))
+    written = F.replace(F.substring(F.get(parts, F.lit(0)), 3, 2**31 - 1), F.lit("+"), F.lit(" "))
+    # Decoding takes a plus for a space, and replaces invalid bytes by a mark that no valid text gains.
+    decoded = F.try_url_decode(F.replace(written, F.lit("+"), F.lit("%2B")))
+    mark = "\ufffd"
+    sound = decoded.isNotNull() & (~decoded.contains(mark) | F.upper(written).contains("%EF%BF%BD") | written.contains(mark))
+    return F.when(request_path(request) == "/search", F.trim(F.regexp_replace(F.lower(F.when(sound, decoded).otherwise(written)), " +", " ")))
+
+
+def search_outcomes(rows: DataFrame, term: Column, client: str = "clientip", time: str = "event_time", request: str = "request",
+                    order: tuple[str, ...] = ("file_name", "line_no"), gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``term, searches, viewed, carted``: how often each term is searched for, and how often a product view or a
+    cart request follows in the session before the next search.
+
+    Rows are put in order within a client's minute only. A minute's last search also owns what comes before the first
+    search of later minutes, up to the next minute with one; that is settled on the minute table.
+    """
+    path = request_path(request)
+    timed = materialize(rows.select(client, time, *order, F.date_trunc("minute", time).alias("minute"), term.alias("term"),
+                                    path.startswith("/product/").alias("view"), path.startswith("/add_to_cart/").alias("cart")), "search-rows").where(F.col(time).isNotNull())
+    in_minute = Window.partitionBy(client, "minute").orderBy(time, *order).rowsBetween(Window.unboundedPreceding, 0)
+    # Each search and the rows after it within the minute; number 0 is what comes before the first one.
+    parts = (timed.withColumn("_no", F.count("term").over(in_minute)).groupBy(client, "minute", "_no")
+             .agg(F.max("term").alias("term"), F.bool_or("view").alias("view"), F.bool_or("cart").alias("cart"), F.min(time).alias("first_t"), F.max(time).alias("last_t")))
+    parts = materialize(parts, "search-parts")
+    minutes = parts.groupBy(client, "minute").agg(
+        F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.max("_no").alias("_last"),
+        F.coalesce(F.bool_or(F.when(F.col("_no") == 0, F.col("view"))), F.lit(False)).alias("head_view"),
+        F.coalesce(F.bool_or(F.when(F.col("_no") == 0, F.col("cart"))), F.lit(False)).alias("head_cart"))
+    visit = Window.partitionBy(client, "session_start").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    # How many minutes with a search the visit has had, with this one and before it.
+    known = minute_sessions(minutes, client, gap_seconds).withColumn("_upto", F.count_if(F.col("_last") > 0).over(visit))
+    later = (known.withColumn("_before", F.col("_upto") - (F.col("_last") > 0).cast("int")).groupBy(client, "session_start", F.col("_before").alias("_upto"))
+             .agg(F.bool_or("head_view").alias("later_view"), F.bool_or("head_cart").alias("later_cart")))
+    tails = (known.where("_last > 0").join(later, [client, "session_start", "_upto"], "left")
+             .select(client, "minute", F.col("_last").alias("_no"), "later_view", "later_cart"))
+    searches = parts.where("_no > 0 AND term != ''").join(tails, [client, "minute", "_no"], "left")
+    return searches.groupBy("term").agg(F.count("*").alias("searches"), F.count_if(F.col("view") | F.coalesce("later_view", F.lit(False))).alias("viewed"),
+                                        F.count_if(F.col("cart") | F.coalesce("later_cart", F.lit(False))).alias("carted"))
+
+
 def visit_parts(rows: DataFrame, by: dict[str, Column], left_out: Column, sums: dict[str, Column] | None = None,
                 client: str = "clientip", time: str = "event_time", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each session's rows summed up by the columns ``by``, without the sessions that have a row for which

@@ -119,6 +119,11 @@ def purchase_funnel_by_country_day(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if("carted").alias("added_to_cart"), F.count_if("paid").alias("checked_out")))
 
 
+def search_term_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What customers search for, and how often a product view or a full cart follows before the next search."""
+    return weblogs.search_outcomes(_parsed(spark, root), weblogs.search_term())
+
+
 def traffic_report_with_subtotals(spark: SparkSession, root: str) -> DataFrame:
     """Requests, visitors, visits, errors and bytes by day, country and device with every subtotal, crawlers' visits left out.
 

@@ -59,3 +59,41 @@ def test_items_of_crawled_visits_are_left_out(spark):
                                  "clientip string, event_time timestamp, request string")
     seen = weblogs.session_items(rows, F.col("request"), F.col("request") == "bot")
     assert sorted((r.clientip, r["item"]) for r in seen.collect()) == [("a", "x"), ("a", "y"), ("b", "z")]
+
+
+def test_search_terms(spark):
+    terms = {"/search?q=Red++Shoes+": "red shoes", "/search?a=1&q=caf%C3%A9&q=x": "café", "/search?q=": "", "/search?q=100%": "100%", "/search?q=%FF+b": "%ff b",
+             "/search?q=a%2Bb": "a+b", "/search?q=a%EF%BF%BD": "a�", "/search": None, "/search?p=1": None, "/search/?q=a": None, "/Search?q=a": None, "/search?q=a?b": "a?b"}
+    found = spark.createDataFrame([(r,) for r in terms], "request string").select("request", weblogs.search_term().alias("t")).collect()
+    assert {r.request: r.t for r in found} == terms
+
+
+def brute_outcomes(rows: list[tuple], term) -> dict:
+    found: dict = {}
+    for client in {r[0] for r in rows}:
+        current, last = None, None
+        for _, t, request, _, _ in sorted((r for r in rows if r[0] == client), key=lambda r: (r[1], r[3], r[4])):
+            if last is not None and (t - last).total_seconds() > 1800:
+                current = None
+            last = t
+            if (word := term(request)) is not None:
+                current = [word, False, False]
+                found.setdefault(word, []).append(current)
+            elif current:
+                current[1] |= request.startswith("/product/")
+                current[2] |= request.startswith("/add_to_cart/")
+    return {w: (len(s), sum(x[1] for x in s), sum(x[2] for x in s)) for w, s in found.items() if w}
+
+
+def test_search_outcomes_match_brute_force(spark):
+    import random
+
+    draw = random.Random(3)
+    pages = ["/", "/product/1", "/add_to_cart/1", "/search?q=a", "/search?q=b", "/search?q=c", "/search?q=", "/x", "/x", "/x"]
+    rows, at = [], START
+    for i in range(3000):
+        at += datetime.timedelta(seconds=draw.choice([0, 0, 1, 20, 70, 400, 1800, 1801]))
+        rows.append((f"c{draw.randrange(2)}", at, draw.choice(pages), "f", draw.randrange(10**6)))
+    df = spark.createDataFrame(rows, "clientip string, event_time timestamp, request string, file_name string, line_no long")
+    got = {r.term: (r.searches, r.viewed, r.carted) for r in weblogs.search_outcomes(df, weblogs.search_term()).collect()}
+    assert got == brute_outcomes(rows, lambda r: r.partition("?q=")[2] if r.startswith("/search?q=") else None)
