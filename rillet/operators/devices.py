@@ -164,6 +164,38 @@ def temperature_anomalies(readings: DataFrame, sigmas: float = 3.0) -> DataFrame
         "row_key", "deviceID", "reading_time", "temperature_raw", "device_mean", "device_sd")
 
 
+EARTH_KM = 6371.0
+
+
+def neighbour_check(readings: DataFrame, near_km: float = 250.0) -> DataFrame:
+    """``deviceID, hour, mean_temp, neighbours, neighbour_temp, deviation``: each device's hourly mean temperature against
+    the mean of the devices at most ``near_km`` away with a reading in the same hour.
+
+    A device's place is that of its latest reading; devices without a valid one are left out. Places lie in cubes
+    of ``near_km`` around the earth's centre. Near ones are in the same or a touching cube, at the poles and across
+    the 180th meridian too, so each place is compared with those of 27 cubes.
+    """
+    def degrees(name: str, most: int):
+        return F.when(F.col(name).rlike(r"^-?[0-9]+(\.[0-9]+)?\z") & (F.abs(F.col(name).try_cast("double")) <= most), F.radians(F.col(name).try_cast("double")))
+
+    placed = latest_state(readings).select("deviceID", degrees("latitude", 90).alias("lat"), degrees("longitude", 180).alias("lon")).where("lat IS NOT NULL AND lon IS NOT NULL")
+    axes = {"x": F.cos("lat") * F.cos("lon"), "y": F.cos("lat") * F.sin("lon"), "z": F.sin("lat")}
+    cubes = placed.select("*", *[F.floor(v * EARTH_KM / near_km).alias(axis) for axis, v in axes.items()])
+    around = F.sequence(F.lit(-1), F.lit(1))
+    spread = cubes
+    for axis in axes:
+        spread = spread.withColumn("_step", F.explode(around)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
+    others = spread.select(F.col("deviceID").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *axes)
+    arc = F.pow(F.sin((F.col("lat2") - F.col("lat")) / 2), 2) + F.cos("lat") * F.cos("lat2") * F.pow(F.sin((F.col("lon2") - F.col("lon")) / 2), 2)
+    near = cubes.join(others, list(axes)).where((F.col("deviceID") != F.col("other")) & (2 * EARTH_KM * F.asin(F.sqrt(F.least(arc, F.lit(1.0)))) <= near_km))
+    hourly = (readings.where("reading_time IS NOT NULL").groupBy("deviceID", F.date_trunc("hour", "reading_time").alias("hour"))
+              .agg(F.avg("temperature_raw").alias("mean_temp")))
+    beside = hourly.select(F.col("deviceID").alias("other"), "hour", F.col("mean_temp").alias("other_temp"))
+    compared = (hourly.join(near.select("deviceID", "other"), "deviceID").join(beside, ["other", "hour"])
+                .groupBy("deviceID", "hour", "mean_temp").agg(F.count("*").alias("neighbours"), F.avg("other_temp").alias("neighbour_temp")))
+    return compared.withColumn("deviation", F.col("mean_temp") - F.col("neighbour_temp"))
+
+
 def reading_gaps(readings: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     """Consecutive readings of a device more than ``gap_seconds`` apart.
 

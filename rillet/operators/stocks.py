@@ -120,6 +120,24 @@ def moving_average(prices: DataFrame, days: int = 20) -> DataFrame:
                          F.count("close").over(w).cast("int").alias("n_days"))
 
 
+def correlated(changes: DataFrame, k: int = 5, least_days: int = 60) -> DataFrame:
+    """``ticker, rank, other_ticker, days, correlation``: for each ticker, the ``k`` others whose ``pct_change`` has
+    the highest Pearson correlation with its own, over the days that both have.
+
+    A pair needs ``least_days`` days and a change in both series. Pairs meet by day and are summed up per task, so
+    the shuffle holds pairs of tickers, not of prices.
+    """
+    days = changes.where("pct_change IS NOT NULL").select("ticker", "trade_date", F.col("pct_change").alias("a"))
+    others = days.select(F.col("ticker").alias("other_ticker"), "trade_date", F.col("a").alias("b"))
+    pairs = (days.join(others, "trade_date").where("ticker < other_ticker").groupBy("ticker", "other_ticker")
+             .agg(F.count("*").alias("days"), F.corr("a", "b").alias("correlation"), ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("_vary"))
+             .where((F.col("days") >= least_days) & F.col("_vary")).drop("_vary"))
+    both = pairs.unionByName(pairs.select(F.col("other_ticker").alias("ticker"), F.col("ticker").alias("other_ticker"), "days", "correlation"))
+    order = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "other_ticker")
+    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("ticker", "rank", "other_ticker", "days", "correlation")
+
+
 def read_ohlcv(lines: DataFrame) -> DataFrame:
     """Single-ticker OHLCV lines: header lines (first field ``Date``) dropped wherever they
     occur; lines of exactly six fields accepted with their fields as text."""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.accesslog import access_log_fields
+from rillet.functions.ip import ipv4_number
 from rillet.functions.time import seconds_between
 from rillet.session import materialize
 
@@ -33,6 +34,19 @@ def parsed_lines(lines: DataFrame, value: str = "value", keep: list[str] | None
     return parse_access_log(lines, value, keep).where(F.col("parsed"))
 
 
+def shareable(parsed: DataFrame, key: str, value: str = "value") -> DataFrame:
+    """Parsed lines (with their text ``value``) fit to be passed on, and a pseudonym ``visitor`` for each client.
+
+    An IPv4 address gets 0 as its last number, any other client becomes ``-`` and a user name ``user``; all else
+    stays. Pseudonyms are SHA-256 keyed twice: who lacks ``key`` can't find them from a list of addresses.
+    """
+    client = F.when(ipv4_number(F.col("clientip")).isNotNull(), F.concat(F.substring_index("clientip", ".", 3), F.lit(".0"))).otherwise("-")
+    auth = F.when(F.col("auth") == "-", "-").otherwise("user")
+    rest = F.substring(F.col(value), F.length("clientip") + F.length("ident") + F.length("auth") + 3, F.length(value))
+    visitor = F.sha2(F.concat(F.lit(key), F.sha2(F.concat(F.lit(key), F.lit(":"), "clientip").cast("binary"), 256)).cast("binary"), 256)
+    return parsed.withColumns({value: F.concat(client, F.lit(" "), "ident", F.lit(" "), auth, rest), "visitor": visitor})
+
+
 # ---------------------------------------------------------------- sessions and transitions
 
 def minute_sessions(minutes: DataFrame, client: str = "clientip", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

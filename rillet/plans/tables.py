@@ -148,6 +148,11 @@ def stock_daily_change(spark: SparkSession, root: str) -> DataFrame:
     return stocks.daily_change(_prices(spark, root))
 
 
+def correlated_stocks(spark: SparkSession, root: str) -> DataFrame:
+    """For each stock, the five others whose daily changes have followed its own most closely."""
+    return stocks.correlated(stock_daily_change(spark, root))
+
+
 def stock_moving_average_20d(spark: SparkSession, root: str) -> DataFrame:
     """Twenty-trading-day moving average of the close per ticker."""
     return stocks.moving_average(_prices(spark, root), 20)
@@ -335,6 +340,17 @@ SELECT ticker, trade_date, "close", prev_close, ("close" - prev_close)::DECIMAL(
 FROM l
 """
 
+CORRELATED_STOCKS_SQL = f"""
+WITH c AS ({STOCK_DAILY_CHANGE_SQL}),
+p AS (
+  SELECT a.ticker, b.ticker AS other_ticker, count(*) AS days, corr(a.pct_change, b.pct_change) AS correlation
+  FROM c a JOIN c b ON a.trade_date = b.trade_date AND a.ticker != b.ticker AND a.pct_change IS NOT NULL AND b.pct_change IS NOT NULL
+  GROUP BY ALL HAVING count(*) >= 60 AND min(a.pct_change) < max(a.pct_change) AND min(b.pct_change) < max(b.pct_change)
+)
+SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, encode(other_ticker)) AS rank, other_ticker, days, correlation
+FROM p QUALIFY rank <= 5
+"""
+
 STOCK_MOVING_AVERAGE_20D_SQL = f"""
 WITH {_EOD_SQL}
 SELECT ticker, trade_date, "close",

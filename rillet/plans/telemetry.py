@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import countries, devices
-from rillet.session import prepare
+from rillet.session import materialize, prepare
 from rillet.sources.tables import distinct_records, read_table
 
 
@@ -74,6 +74,11 @@ def device_minute_stats(spark: SparkSession, root: str) -> DataFrame:
     return devices.minute_stats(devices.known_devices(_winners(spark, root)))
 
 
+def device_neighbour_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's hourly mean temperature against that of the devices within 250 km, to find sensors that measure wrongly."""
+    return devices.neighbour_check(materialize(devices.known_devices(_winners(spark, root)), "readings"))
+
+
 def device_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Each device's reading with the latest reading time."""
     return devices.latest_state(devices.known_devices(_winners(spark, root)))
@@ -214,6 +219,19 @@ SELECT "deviceID", date_trunc('minute', reading_time) AS minute, count(*) AS rea
 FROM known GROUP BY ALL
 """
 
+DEVICE_NEIGHBOUR_CHECK_SQL = f"""
+WITH {_READINGS_SQL},
+l AS (SELECT "deviceID", arg_max(known, (reading_time, row_key)) AS r FROM known GROUP BY ALL),
+d AS (SELECT "deviceID" AS d, radians(r.latitude::DOUBLE) AS lat, radians(r.longitude::DOUBLE) AS lon FROM l
+      WHERE regexp_full_match(r.latitude, '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(r.longitude, '-?[0-9]+(\\.[0-9]+)?')
+        AND abs(try_cast(r.latitude AS DOUBLE)) <= 90 AND abs(try_cast(r.longitude AS DOUBLE)) <= 180),
+near AS (SELECT a.d, b.d AS other FROM d a JOIN d b ON a.d != b.d
+         AND 12742 * asin(sqrt(least(1, pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) <= 250),
+h AS (SELECT "deviceID" AS d, date_trunc('hour', reading_time) AS hour, avg(temperature_raw) AS t FROM known WHERE reading_time IS NOT NULL GROUP BY ALL)
+SELECT h.d AS "deviceID", h.hour, h.t AS mean_temp, count(*) AS neighbours, avg(o.t) AS neighbour_temp, h.t - avg(o.t) AS deviation
+FROM h JOIN near ON near.d = h.d JOIN h o ON o.d = near.other AND o.hour = h.hour GROUP BY h.d, h.hour, h.t
+"""
+
 DEVICE_LATEST_STATE_SQL = f"""
 WITH {_READINGS_SQL},
 l AS (SELECT "deviceID", arg_max(known, (reading_time, row_key)) AS r FROM known GROUP BY ALL)

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,6 +121,17 @@ def purchase_funnel_by_country_day(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if("carted").alias("added_to_cart"), F.count_if("paid").alias("checked_out")))
 
 
+def shareable_access_log(spark: SparkSession, root: str) -> DataFrame:
+    """A copy of the access logs that may be passed on, without lines that match no format.
+
+    The pseudonyms' secret key is read from the setting ``spark.rillet.visitorKey``. Without one a new key is made
+    up, so visitors can be told apart within this copy only.
+    """
+    key = spark.conf.get("spark.rillet.visitorKey", None) or secrets.token_hex(32)
+    shared = weblogs.shareable(weblogs.parsed_lines(_lines(spark, root), keep=[*LINE_KEY, "value"]), key)
+    return shared.select(*LINE_KEY, "value", "visitor")
+
+
 def search_term_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """What customers search for, and how often a product view or a full cart follows before the next search."""
     return weblogs.search_outcomes(_parsed(spark, root), weblogs.search_term())

@@ -79,3 +79,24 @@ def test_sliding_windows_half_open(spark):
     # The offset is ignored: both times are read as written, in UTC.
     assert starts == [("00:00:20", 2), ("00:00:40", 2), ("00:01:00", 2)]
     assert sum(r.department_count for r in rows) == 3 * 2
+
+
+def test_shareable_lines_keep_all_but_clients_and_users(spark, sf001):
+    from rillet.operators import weblogs as ops
+    from rillet.plans import weblogs
+    from rillet.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "access_lines")
+    shared = ops.shareable(ops.parsed_lines(lines, keep=["file_name", "line_no", "value"]), "a key made up for this test")
+    again = {(r.file_name, r.line_no): r for r in ops.parse_access_log(shared.select("file_name", "line_no", "value")).collect()}
+    visitors = {}
+    for r in shared.collect():
+        after = again[r.file_name, r.line_no]
+        parts = r.clientip.split(".")
+        ipv4 = len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) <= 3 and int(p) <= 255 for p in parts)
+        assert after.parsed and after.clientip == (".".join(parts[:3]) + ".0" if ipv4 else "-")
+        assert after.auth == ("-" if r.auth == "-" else "user")
+        assert all(after[c] == r[c] for c in ops.PARSED_COLUMNS if c not in ("clientip", "auth"))
+        assert visitors.setdefault(r.clientip, r.visitor) == r.visitor
+    assert len(set(visitors.values())) == len(visitors)
+    assert weblogs.shareable_access_log(spark, sf001).count() == len(again)
