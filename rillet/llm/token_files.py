@@ -119,7 +119,7 @@ def _table(spark: SparkSession, path: str) -> Frequencies:
     return Frequencies(rows["id"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, part_bytes: int = 2**26) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, part_bytes: int = 2**24) -> None:
     """Write all documents' ids to the new folder ``path``, by ascending doc_id (nulls first).
 
     A null or empty text is ``end_id`` alone. Rows that repeat a doc_id follow one another.
