@@ -16,7 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log, log1p
+from math import log
 
 import numpy as np
 import pyarrow as pa
