@@ -119,11 +119,14 @@ def tiles(rows: DataFrame, size: int) -> DataFrame:
 
 def _meet(anchors: DataFrame, candidates: DataFrame, lanes: int, same_label: bool) -> DataFrame:
     """Every pair of an anchor tile and a candidate tile that can hold wanted rows. Candidates are dealt
-    over lanes; anchor tiles, a small part of the rows, go to all of them."""
+    over lanes; anchor tiles, a small part of the rows, go to all of them.
+
+    The copies of a tile compress to almost nothing, so by size alone the join would send all of them
+    through the driver. Merged by lane, they stay on the executors, each tile's pairs in a row."""
     to_all = anchors.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     dealt = candidates.select(F.pmod(F.xxhash64("tile"), F.lit(lanes)).cast("int").alias("lane"),
                               *[F.col(c).alias(f"other_{c}") for c in ("low", "high", "ids", "labels", "vectors")])
-    pairs = to_all.join(dealt, "lane")
+    pairs = to_all.hint("merge").join(dealt.hint("merge"), "lane")
     if same_label:
         return pairs.where("low <= other_high AND other_low <= high")
     return pairs.where("low != high OR other_low != other_high OR low != other_low")

@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 
 from rillet.llm import lexical_search, toxicity
-from rillet.llm.hard_negatives import hard_negatives, multiply
+from rillet.llm.hard_negatives import _meet, hard_negatives, multiply, tiles
+from rillet.session import materialize
 
 VECTORS = "vec_id long, embedding array<double>, label int, rank string"
 
@@ -54,6 +55,16 @@ def test_hard_negatives_match_brute_force(spark):
     assert hard_negatives(spark.createDataFrame([], VECTORS), "vec_id % 5 = 0").count() == 0
 
 
+def test_vectors_do_not_pass_through_the_driver(spark):
+    rows = materialize(spark.range(300).selectExpr("id", "cast(id % 3 as int) AS label", "array(id, 1L) AS vector"), "rows")
+    found = _meet(tiles(rows.where("id % 10 = 0"), 8), tiles(rows, 8), 4, True)
+    assert found.count() > 0
+    pairs = found.select("tile", "vectors", "other_vectors")
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan and "Broadcast" not in plan
+
+
 def brute_search(docs: list[tuple], items: dict) -> set[tuple]:
     def terms(text):
         lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
