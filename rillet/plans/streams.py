@@ -17,6 +17,7 @@ from rillet.operators.records import origin_from_headers
 from rillet.session import new_run_dir, prepare
 from rillet.sources.tables import ACCESS_LINE_SCHEMA, TOPIC_RECORD_SCHEMA, read_table, stream_table
 from rillet.streaming import pipelines
+from rillet.streaming.archive import read_lines
 from rillet.streaming.sinks import TableTopicSink
 
 LOG_TOPIC = "web_access"
@@ -32,8 +33,7 @@ def archive_rolled_text(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "archive")
     archive, checkpoint = os.path.join(run, "archive"), os.path.join(run, "checkpoint")
     pipelines.run_to_end(lambda: pipelines.archive_text(_lines(spark, root), archive, checkpoint, available_now=True))
-    return (spark.read.option("lineSep", "\n").text(archive)
-            .select(F.col("_metadata.file_path").alias("archive_file"), "value"))
+    return read_lines(spark, archive)
 
 
 def fan_out_archive_and_topic(spark: SparkSession, root: str) -> DataFrame:

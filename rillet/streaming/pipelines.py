@@ -19,6 +19,7 @@ from rillet.operators import countries, devices, events, records, traffic, weblo
 from rillet.operators.enrich import enrich, enriched_json
 from rillet.sources.catalog import put_cells, require_table
 from rillet.sources.tables import RECORD_KEY
+from rillet.streaming.archive import write_lines
 from rillet.streaming.batches import write_batch, write_batch_by
 from rillet.streaming.counters import CounterTable
 
@@ -265,11 +266,12 @@ def device_readings_view(spark, readings_path: str, latest: bool = True) -> Data
 def archive_text(lines: DataFrame, path: str, checkpoint: str, max_rows: int = ARCHIVE_MAX_ROWS,
                  roll_seconds: int = ARCHIVE_ROLL_SECONDS, available_now: bool = False) -> StreamingQuery:
     """Plain-text archive, one line per event: a file closes after ``max_rows`` lines, and every
-    trigger (``roll_seconds``) starts new files. The file sink's commit log makes a restart
-    neither lose nor repeat lines."""
-    writer = (lines.select("value").writeStream.format("text").option("path", path)
-              .option("maxRecordsPerFile", str(max_rows)))
-    return _start(writer, checkpoint, f"{roll_seconds} seconds", available_now)
+    trigger (``roll_seconds``) starts new files. A batch that is replayed after a stop replaces its
+    files, so a restart neither loses nor repeats lines."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_lines(batch, path, batch_id, max_rows)
+
+    return _start(lines.writeStream.foreachBatch(store), checkpoint, f"{roll_seconds} seconds", available_now)
 
 
 def fan_out(lines: DataFrame, archive_path: str, topic_sink, checkpoint: str, topic: str = "web_access",

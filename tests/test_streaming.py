@@ -16,6 +16,7 @@ from rillet.operators.cells import current_cells
 from rillet.sources.catalog import ensure_table
 from rillet.sources.tables import ACCESS_LINE_SCHEMA, TOPIC_RECORD_SCHEMA, read_table, stream_folder
 from rillet.streaming import pipelines
+from rillet.streaming.archive import read_lines, write_lines
 from rillet.streaming.counters import CounterTable
 from tests.helpers import assert_same_rows
 
@@ -114,6 +115,25 @@ def test_archive_files_hold_at_most_100_lines(spark, sf001):
     assert Counter(r.value for r in rows) == Counter(r.value for r in source)
 
 
+def test_archive_of_many_files_is_read_by_folder(spark, tmp_path):
+    incoming, archive = str(tmp_path / "incoming"), str(tmp_path / "archive")
+    lines = ["", "a\r", " b ", "\u00e9", None] + [str(i) for i in range(2500)]
+    rows = spark.createDataFrame([("h", "f", i, v) for i, v in enumerate(lines)], ACCESS_LINE_SCHEMA)
+    for expected in (1, 2):  # the second run goes on after the first one's lines
+        rows.coalesce(1).write.mode("append").parquet(incoming)
+        stream = stream_folder(spark, incoming, ACCESS_LINE_SCHEMA)
+        pipelines.run_to_end(lambda: pipelines.archive_text(stream, archive, str(tmp_path / "checkpoint"), max_rows=2, available_now=True))
+        found = read_lines(spark, archive)
+        got = found.collect()
+        assert Counter(r.value for r in got) == Counter({v or "": expected for v in lines if v} | {"": 2 * expected})
+        assert max(Counter(r.archive_file for r in got).values()) == 2
+        assert found.rdd.getNumPartitions() == 2 * expected
+    assert max(len(files) for _, _, files in os.walk(archive)) <= 1000
+    write_lines(rows.limit(3), archive, 1, 100)  # a batch that is written again replaces its lines
+    assert read_lines(spark, archive).count() == len(lines) + 3
+    assert spark.read.option("lineSep", "\n").text(archive).count() == len(lines) + 3
+
+
 def test_fan_out_writes_every_line_to_both_sinks(spark, sf001):
     root = os.path.join(os.path.dirname(sf001), "sf0.001")
     rows = streams.fan_out_archive_and_topic(spark, root).collect()
