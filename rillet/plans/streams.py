@@ -48,7 +48,7 @@ def fan_out_archive_and_topic(spark: SparkSession, root: str) -> DataFrame:
     pipelines.run_to_end(lambda: pipelines.fan_out(_lines(spark, root), paths["archive"], sink, paths["checkpoint"],
                                                    topic=LOG_TOPIC, available_now=True))
     topic = sink.records(spark)
-    if _checksum(topic) != _checksum(spark.read.option("lineSep", "\n").text(paths["archive"])):
+    if _checksum(topic) != _checksum(read_lines(spark, paths["archive"])):
         raise RuntimeError("the text archive and the topic do not hold the same lines")
     return origin_from_headers(topic).select(F.explode(F.array(F.lit("archive"), F.lit("topic"))).alias("sink"), "file_name",
                                              F.col("line_no").cast("long").alias("line_no"), "value")

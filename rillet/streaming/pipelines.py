@@ -284,8 +284,7 @@ def fan_out(lines: DataFrame, archive_path: str, topic_sink, checkpoint: str, to
     """
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch.select("value"), archive_path, batch_id, fmt="text",
-                    maxRecordsPerFile=str(max_rows), lineSep="\n")
+        write_lines(batch, archive_path, batch_id, max_rows)
         topic_sink.write(records.with_origin_headers(records.unkeyed(batch, topic, keep=["file_name", "line_no"])),
                          batch_id)
         batch.unpersist()

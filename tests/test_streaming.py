@@ -142,6 +142,19 @@ def test_fan_out_writes_every_line_to_both_sinks(spark, sf001):
         assert Counter((r.file_name, r.line_no, r.value) for r in rows if r.sink == sink) == source
 
 
+def test_fan_out_keeps_its_archive_in_folders(spark, tmp_path):
+    from rillet.streaming.sinks import TableTopicSink
+
+    rows = spark.createDataFrame([("h", "f", i, str(i)) for i in range(1500)], ACCESS_LINE_SCHEMA)
+    rows.coalesce(1).write.parquet(str(tmp_path / "incoming"))
+    archive = str(tmp_path / "archive")
+    stream = stream_folder(spark, str(tmp_path / "incoming"), ACCESS_LINE_SCHEMA)
+    pipelines.run_to_end(lambda: pipelines.fan_out(stream, archive, TableTopicSink(str(tmp_path / "topic")), str(tmp_path / "checkpoint"),
+                                                   max_rows=1, available_now=True))
+    assert sorted(int(r.value) for r in read_lines(spark, archive).collect()) == list(range(1500))
+    assert max(len(files) for _, _, files in os.walk(archive)) <= 1000
+
+
 def test_watermarked_counts_emit_closed_windows_only(spark, sf001):
     root = os.path.join(os.path.dirname(sf001), "sf0.001")
     closed = {(r.window_start, r.department_name): r.department_count
