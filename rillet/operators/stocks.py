@@ -9,10 +9,14 @@ wins all five cells of that day.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.cells import to_cells
+from rillet.operators.correlation import best_in_blocks
+from rillet.session import materialize
 
 # A field with the comma before it: wholly in double quotes, or else up to the next comma.
 CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
@@ -22,6 +26,7 @@ EOD_QUALIFIERS = {"op": "open", "hp": "high", "lp": "low", "cp": "close", "v": "
 OHLCV_QUALIFIERS = ["date", "open", "high", "low", "close", "volume"]
 STOCK_FAMILY = "sd"
 PRICE = "decimal(18,4)"
+BLOCK_TICKERS = 512  # compared at once by one task
 
 
 def csv_fields(value: Column | str) -> Column:
@@ -124,17 +129,22 @@ def correlated(changes: DataFrame, k: int = 5, least_days: int = 60) -> DataFram
     """``ticker, rank, other_ticker, days, correlation``: for each ticker, the ``k`` others whose ``pct_change`` has
     the highest Pearson correlation with its own, over the days that both have.
 
-    A pair needs ``least_days`` days and a change in both series. Pairs meet by day and are summed up per task, so
-    the shuffle holds pairs of tickers, not of prices.
+    A pair needs ``least_days`` days and a change in both series. Tickers are dealt into blocks, and each pair of
+    blocks is compared by matrix products, which leave only the ``k`` best of a block for each ticker. Correlations
+    that agree to twelve places, which is as far as they are exact, rank by ``other_ticker``.
     """
-    days = changes.where("pct_change IS NOT NULL").select("ticker", "trade_date", F.col("pct_change").alias("a"))
-    others = days.select(F.col("ticker").alias("other_ticker"), "trade_date", F.col("a").alias("b"))
-    pairs = (days.join(others, "trade_date").where("ticker < other_ticker").groupBy("ticker", "other_ticker")
-             .agg(F.count("*").alias("days"), F.corr("a", "b").alias("correlation"), ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("_vary"))
-             .where((F.col("days") >= least_days) & F.col("_vary")).drop("_vary"))
-    both = pairs.unionByName(pairs.select(F.col("other_ticker").alias("ticker"), F.col("ticker").alias("other_ticker"), "days", "correlation"))
-    order = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "other_ticker")
-    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    day = F.struct(F.col("trade_date").cast("int").alias("day"), F.col("pct_change").alias("change"))
+    series = (changes.where("pct_change IS NOT NULL").groupBy("ticker").agg(F.sort_array(F.collect_list(day)).alias("s"))
+              .where(F.size("s") >= least_days).select("ticker", F.col("s.day").alias("days"), F.col("s.change").alias("changes")))
+    series = materialize(series, "price-changes")
+    blocks = math.ceil(max(series.count(), 1) / BLOCK_TICKERS)
+    block = F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")
+    met = series.withColumn("block", block).withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    pairs = met.select("*", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high")).drop("_other")
+    best = pairs.groupBy("low", "high").applyInArrow(
+        lambda table: best_in_blocks(table, k, least_days), "ticker string, other_ticker string, days long, correlation double")
+    order = Window.partitionBy("ticker").orderBy(F.desc(F.round("correlation", 12)), "other_ticker")
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("ticker", "rank", "other_ticker", "days", "correlation")
 
 
