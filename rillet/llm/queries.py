@@ -70,14 +70,8 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents' ids to token files and list the documents as read back from them."""
     path = new_run_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, sf_dir, "documents"), path, tokenizer("word_bpe_49k.json"), end_id=1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids").to_pylist()
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                                              pa.array(map(crc32, ids), pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return token_files.read_token_files(spark, path).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_files.read_token_files(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                                            F.crc32("ids").alias("ids_crc32"))
 
 
 def byte_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -72,17 +72,19 @@ def decode_block(states: np.ndarray, places: np.ndarray, stream: np.ndarray, cou
                  owners: np.ndarray) -> np.ndarray:
     """The ``count`` ids of a block, all segments side by side."""
     steps = -(-count // (SEGMENTS * LANES))
-    found = np.empty((SEGMENTS, steps, LANES), np.uint32)
-    state, place = states.copy(), places.copy()
+    found = np.empty((steps, SEGMENTS * LANES), np.uint32)
+    state, place = states.flatten(), places.copy()
+    borders = np.arange(0, SEGMENTS * LANES + 1, LANES)
     for step in range(steps):
         slot = state & np.uint64(2**SCALE - 1)
-        ids = found[:, step] = owners[slot]
+        ids = found[step] = owners[slot]
         state = table.share[ids] * (state >> _SCALE) + slot - table.before[ids]
-        move = state < LOW
-        at = place[:, None] + np.cumsum(move, axis=1) - 1
-        state[move] = (state[move] << _32) | stream[at[move]]
-        place += move.sum(axis=1)
-    return found.reshape(-1)[:count]
+        low = np.flatnonzero(state < LOW)
+        ends = np.searchsorted(low, borders)
+        moved = np.diff(ends)
+        state[low] = (state[low] << _32) | stream[np.arange(len(low)) + np.repeat(place - ends[:-1], moved)]
+        place += moved
+    return found.reshape(steps, SEGMENTS, LANES).swapaxes(0, 1).reshape(-1)[:count]
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:

@@ -272,3 +272,18 @@ def test_any_letter_before_punctuation(name):
         part = texts[at:at + 500]
         whole = encoder.tokenizer.encode_batch_fast(part, add_special_tokens=False)
         assert [ids.tolist() for ids in encoder.encode(part)] == [found.ids for found in whole]
+
+
+def test_spellings_of_a_word_are_learnt_once():
+    encoder = tokens.PieceEncoder(tokenizer("word_bpe_49k.json"))
+    text = "Été words, Words\tété. WORDS\n\nwords!"
+    assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(piece.decode() for piece in encoder.known) == ["!", ",", ".", "words", "Été", "été"]
+
+
+def test_accents_after_capitals():
+    encoder = tokens.PieceEncoder(tokenizer("word_bpe_49k.json"))
+    # Made-up texts: a small j and this accent are one character, a capital J and the accent are two.
+    texts = ["J̌A ǰa", "T̈, ẗ", "ΟΔΟΣ ΟΔΟΣ, οδος", "İ.Ö. É À\x1cB"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
