traffic_report_with_subtotals: shuffle a client's visits once, not once per subtotal

Symptom: The report shuffled 246 MB for 1.3 million log lines (0.04 GB of input), most of it in the step that makes the subtotals.
Evidence: Two distinct counts in a cube of three columns made 24 copies of each visit row; that one shuffle carried 105 MB and 3.2 million rows.
Fix: Visit rows go once to their client's task. There each visitor and visit is marked in its first row of each group, so the cube only adds up marks and sends on one row per group and task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 647 s, shuffle 2.74 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 549 -> 218 MB; at 6 GB of input CPU 4076 -> 2456 s, shuffle 13.86 -> 9.56 GB, spill 3.19 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 64 -> 50 s, peak JVM execution memory of a task 2051 -> 604 MB; with hot keys, at 1 GB of input CPU 799 -> 630 s, shuffle 2.74 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 549 -> 218 MB.

@@ -232,6 +232,30 @@ def visit_parts(rows: DataFrame, by: dict[str, Column], left_out: Column, sums:
             .agg(F.max("last_t").alias("last_t"), *[F.sum(name).alias(name) for name in sums or {}]).drop("last_t"))
 
 
+def visit_subtotals(parts: DataFrame, day: str, kind: str, place: str, sums: list[str], client: str = "clientip") -> DataFrame:
+    """Rows of ``visit_parts`` summed up by ``day``, ``kind`` and ``place``, with every subtotal: these columns, the
+    ``sums``, ``visitors`` and ``visits``. A column that a row isn't grouped by is NULL.
+
+    Each visitor and visit is marked in its first row of a group and the marks are summed. So the rows are shuffled
+    once, by client, and not once for each grouping and distinct count. This needs one ``place`` per client, and
+    visits that follow each other in time: then ``day`` never falls from one row to the next.
+    """
+    marked = parts
+    for by, rows in [("", Window.partitionBy(client).orderBy("session_start", day, kind)),
+                     ("_kind", Window.partitionBy(client, kind).orderBy("session_start", day))]:
+        visit_before, day_before = F.lag("session_start").over(rows), F.lag(day).over(rows)
+        new_visit, new_day = ~F.col("session_start").eqNullSafe(visit_before), ~F.col(day).eqNullSafe(day_before)
+        marked = marked.withColumns({f"_visitors{by}": visit_before.isNull(), f"_visitors_day{by}": new_day,
+                                     f"_visits{by}": new_visit, f"_visits_day{by}": new_visit | new_day})
+    by_day, by_kind = F.grouping(day) == 0, F.grouping(kind) == 0
+
+    def total(mark: str) -> Column:
+        return (F.when(by_day & by_kind, F.count_if(f"{mark}_day_kind")).when(by_day, F.count_if(f"{mark}_day"))
+                .when(by_kind, F.count_if(f"{mark}_kind")).otherwise(F.count_if(mark)))
+
+    return marked.cube(day, kind, place).agg(*[F.sum(c).alias(c) for c in sums], total("_visitors").alias("visitors"), total("_visits").alias("visits"))
+
+
 def session_items(rows: DataFrame, item: Column, left_out: Column, **names) -> DataFrame:
     """``client, session_start, item``: the distinct items of each session that ``visit_parts`` keeps."""
     return visit_parts(rows, {"item": item}, left_out, **names).where("item IS NOT NULL")

@@ -149,9 +149,9 @@ def traffic_report_with_subtotals(spark: SparkSession, root: str) -> DataFrame:
         _parsed(spark, root), {"day": F.to_date("event_time"), "device": classify(agent, rules, "device")}, classify(agent, rules, "browser") == "Crawler",
         {"requests": F.lit(1), "errors": (F.col("response") >= 500).cast("int"), "bytes": F.coalesce("bytes", F.lit(0))})
     located = with_country(parts.withColumn("ip_number", ipv4_number(F.col("clientip"))), "ip_number", read_table(spark, root, "ip_ranges"))
-    return (located.withColumn("country", F.coalesce("country_name", F.lit(UNKNOWN_COUNTRY))).cube("day", "country", "device")
-            .agg(F.sum("requests").alias("requests"), F.count_distinct("clientip").alias("visitors"),
-                 F.count_distinct("clientip", "session_start").alias("visits"), F.coalesce(F.sum("errors"), F.lit(0)).alias("errors"), F.sum("bytes").alias("bytes")))
+    report = weblogs.visit_subtotals(located.withColumn("country", F.coalesce("country_name", F.lit(UNKNOWN_COUNTRY))),
+                                     "day", "device", "country", ["requests", "errors", "bytes"])
+    return report.select("day", "country", "device", "requests", "visitors", "visits", F.coalesce("errors", F.lit(0)).alias("errors"), "bytes")
 
 
 def related_products(spark: SparkSession, root: str) -> DataFrame:

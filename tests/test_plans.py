@@ -84,6 +84,18 @@ def _output(node) -> list[str]:
     return [node.output().apply(i).toString() for i in range(node.output().size())]
 
 
+def test_subtotals_are_shuffled_without_their_visitors(spark, sf001):
+    """Clients are counted before the shuffle by group, so it carries one row per group and task."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = weblogs.traffic_report_with_subtotals(spark, sf001)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffled = [{name.split("#")[0] for name in _output(node)} for node in _nodes(plan) if node.nodeName() == "Exchange"]
+    by_group = [names for names in shuffled if "spark_grouping_id" in names]
+    assert by_group and not any("clientip" in names for names in by_group)
+
+
 @pytest.mark.parametrize("job", [topics.poll_batch_summary, topics.drop_redelivered_records], ids=lambda j: j.__name__)
 def test_unique_values_are_not_shuffled(spark, sf001, job):
     """Values meet the list of wanted records by broadcast; only the chosen ones are grouped."""

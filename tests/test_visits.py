@@ -61,6 +61,36 @@ def test_items_of_crawled_visits_are_left_out(spark):
     assert sorted((r.clientip, r["item"]) for r in seen.collect()) == [("a", "x"), ("a", "y"), ("b", "z")]
 
 
+def test_subtotals_match_brute_force(spark):
+    """Visits over midnight, with several devices, by clients that come again on the same day, and repeated rows."""
+    import itertools
+    import random
+
+    draw = random.Random(5)
+    rows, at = [], START
+    for _ in range(1500):
+        at += datetime.timedelta(seconds=draw.choice([0, 1, 30, 300, 900, 1800, 1801, 5000]))
+        client = draw.choice("abcd")
+        rows += [(client, at, draw.choice(["Desktop", "Mobile", "Other"]), {"a": "France", "b": "France"}.get(client, "ALIEN"))] * draw.choice([1, 1, 2])
+    rows.append((None, START, "Other", "ALIEN"))
+    df = spark.createDataFrame(rows, "clientip string, event_time timestamp, device string, country string")
+    parts = weblogs.visit_parts(df, {"day": F.to_date("event_time"), "device": F.col("device"), "country": F.col("country")}, F.lit(False), {"requests": F.lit(1)})
+    found = {(r.day, r.device, r.country): (r.requests, r.visitors, r.visits)
+             for r in weblogs.visit_subtotals(parts, "day", "device", "country", ["requests"]).collect()}
+
+    expected: dict = {}
+    for client in "abcd":
+        visit, last = 0, None
+        for _, t, *columns in sorted(r for r in rows if r[0] == client):
+            visit += last is not None and (t - last).total_seconds() > 1800
+            last = t
+            for shown in itertools.product([True, False], repeat=3):
+                group = tuple(c if s else None for c, s in zip([t.date(), *columns], shown, strict=True))
+                expected.setdefault(group, []).append((client, visit))
+    assert found == {g: (len(seen), len({c for c, _ in seen}), len(set(seen))) for g, seen in expected.items()}
+    assert weblogs.visit_subtotals(parts.where("false"), "day", "device", "country", ["requests"]).count() == 0
+
+
 def test_search_terms(spark):
     terms = {"/search?q=Red++Shoes+": "red shoes", "/search?a=1&q=caf%C3%A9&q=x": "café", "/search?q=": "", "/search?q=100%": "100%", "/search?q=%FF+b": "%ff b",
              "/search?q=a%2Bb": "a+b", "/search?q=a%EF%BF%BD": "a�", "/search": None, "/search?p=1": None, "/search/?q=a": None, "/Search?q=a": None, "/search?q=a?b": "a?b"}
