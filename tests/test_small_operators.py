@@ -62,3 +62,23 @@ def test_forecast_without_traffic(spark):
 
     none = spark.createDataFrame([], "department_name string, hour timestamp, visits long")
     assert seasonal_forecast(none, next_hour_after(none)).count() == 0
+
+
+def test_rules_agree_with_their_patterns(spark):
+    """Choices, groups, repeats, anchors and escapes, on agents that hold all, a part or nothing of each."""
+    from rillet.operators.useragent import matches
+
+    patterns = ["Windows NT|Macintosh|X11", "(?:[Bb]ot|[Ss]pider)/(\\d+)", "iPhone|Android.*Mobile", "(?:ab|cd)+e", "(?:ab|cd)e|fg", "[a|b]cd", "ab\\|cd", "(?i)BOT|spider",
+                "^curl|wget$", "abc|", "[Bb]?ot/", "[Bb]+ot/", "x|y", "a{2}|b", "(a|b)c\\1"]
+    agents = ["", "Windows NT", "macintosh X1", "X11;", "Bot/1", "bot/", "ot/2", "Spider/7", "Robot/3", "iPhone", "Android 13 Mobile", "Mobile Android", "abcde", "cde", "abe", "fg", "e", "bcd", "|cd",
+              "ab|cd", "a curl", "curl/8", "wget", "wget/1", "BBot/", "xyz", "aa", "aca", "acb", "SPIDER", None]
+    df = spark.createDataFrame([(a,) for a in agents], "agent string")
+    for row in df.select(*[F.struct(matches(F.col("agent"), p).alias("quick"), F.col("agent").rlike(p).alias("exact")) for p in patterns]).collect():
+        assert [r.quick for r in row] == [r.exact for r in row]
+
+
+def test_rules_of_plain_texts_need_no_regular_expression(spark):
+    from rillet.operators.useragent import matches
+
+    plan = spark.range(1).select(F.col("id").cast("string").alias("agent")).where(matches(F.col("agent"), "Windows NT|Macintosh|X11"))._jdf.queryExecution().toString()
+    assert "Contains" in plan and "RLIKE" not in plan
